@@ -8,7 +8,7 @@ the same text stay separate statements.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadsift.functions.terms import graph_of, has_graph, is_quad, render_line, triple_of
@@ -82,3 +82,18 @@ def quarantine_malformed(lines: DataFrame) -> DataFrame:
         "line_id", "file_id", "line_no", malformed_reason("line").alias("reason"), "line"
     )
     return once_per_line_id(bad)
+
+
+def unique_quad_columns(lines: DataFrame, columns: dict, where: Column | None = None) -> DataFrame:
+    """Each quad once per ``line_id``, projected to ``line_id`` and derived ``columns``.
+
+    ``columns`` maps output names to expressions over ``graph`` and ``triple``
+    (and the table's own columns).  Only those columns are carried through the
+    deduplicating shuffle, never the whole statement text unless asked for.
+    """
+    parts = lines.where(is_quad("line")).select(
+        "*", graph_of("line").alias("graph"), triple_of("line").alias("triple"))
+    if where is not None:
+        parts = parts.where(where)
+    projected = parts.select("line_id", *[expr.alias(name) for name, expr in columns.items()])
+    return once_per_line_id(projected)
