@@ -11,9 +11,10 @@ import os
 import pytest
 
 from conftest import assert_same_rows, data_root, duck_for, rows_of, sql_rows
+from quadsift.jobs import checks as check_jobs
 from quadsift.jobs import profile as profile_jobs
 from quadsift.jobs import stages as stage_jobs
-from quadsift.plans import profile, stages
+from quadsift.plans import lists, places, profile, quality, stages
 
 CASES = [
     (stage_jobs.find_place_graphs, stages.PLACE_GRAPHS_SQL),
@@ -49,6 +50,20 @@ CASES = [
     (profile_jobs.oversized_graphs, profile.OVERSIZED_GRAPHS_SQL),
     (profile_jobs.blank_node_reuse, profile.BLANK_NODE_REUSE_SQL),
     (profile_jobs.graphs_split_across_files, profile.GRAPHS_SPLIT_ACROSS_FILES_SQL),
+    (stage_jobs.load_graph_list, lists.LOADED_GRAPH_LIST_SQL),
+    (check_jobs.quarantine_malformed_lines, quality.QUARANTINED_LINES_SQL),
+    (check_jobs.redelivered_lines, quality.REDELIVERED_LINES_SQL),
+    (check_jobs.duplicate_quads, quality.DUPLICATE_QUADS_SQL),
+    (check_jobs.exact_duplicate_pages, quality.EXACT_DUPLICATE_PAGES_SQL),
+    (check_jobs.dump_file_reconciliation, quality.DUMP_FILE_RECONCILIATION_SQL),
+    (check_jobs.late_dump_files, quality.LATE_DUMP_FILES_SQL),
+    (check_jobs.place_graphs_by_place, places.PLACE_GRAPHS_BY_PLACE_SQL),
+    (check_jobs.place_summary_by_place, places.PLACE_SUMMARY_BY_PLACE_SQL),
+    (check_jobs.host_place_share, places.HOST_PLACE_SHARE_SQL),
+    (check_jobs.extractor_statement_counts, places.EXTRACTOR_STATEMENT_COUNTS_SQL),
+    (check_jobs.label_agreement, places.LABEL_AGREEMENT_SQL),
+    (check_jobs.graph_list_coverage, lists.GRAPH_LIST_COVERAGE_SQL),
+    (check_jobs.graph_list_drift, lists.GRAPH_LIST_DRIFT_SQL),
 ]
 
 
