@@ -9,22 +9,37 @@ force recomputation from the raw corpus.
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder of this session, or None when none is configured."""
+    """The shared checkpoint folder of this session, or None when none is configured.
+
+    A session running in local mode (one machine, so its disk is shared by
+    every task) without one gets a fresh folder of its own.
+    """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and spark.sparkContext.master.startswith("local"):
+        configured = tempfile.mkdtemp(prefix="quadsift-checkpoints-")
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return spark.sparkContext.getCheckpointDir()
     return None
 
 
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A new folder for a job's stored state, under the shared checkpoint folder."""
+    base = require_checkpoint_dir(spark)
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
 def materialize(df: DataFrame) -> DataFrame | None:
     """Eagerly checkpoint ``df``; None when the session has no checkpoint folder."""
     if checkpoint_dir(df.sparkSession) is None:

@@ -12,9 +12,10 @@ import pytest
 
 from conftest import assert_same_rows, data_root, duck_for, rows_of, sql_rows
 from quadsift.jobs import checks as check_jobs
+from quadsift.jobs import links as link_jobs
 from quadsift.jobs import profile as profile_jobs
 from quadsift.jobs import stages as stage_jobs
-from quadsift.plans import lists, places, profile, quality, stages
+from quadsift.plans import links, lists, places, profile, quality, stages
 
 CASES = [
     (stage_jobs.find_place_graphs, stages.PLACE_GRAPHS_SQL),
@@ -64,6 +65,9 @@ CASES = [
     (check_jobs.label_agreement, places.LABEL_AGREEMENT_SQL),
     (check_jobs.graph_list_coverage, lists.GRAPH_LIST_COVERAGE_SQL),
     (check_jobs.graph_list_drift, lists.GRAPH_LIST_DRIFT_SQL),
+    (link_jobs.cross_host_links, links.CROSS_HOST_LINKS_SQL),
+    (link_jobs.host_link_components, links.HOST_LINK_COMPONENTS_SQL),
+    (link_jobs.same_as_clusters, links.SAME_AS_CLUSTERS_SQL),
 ]
 
 
