@@ -37,6 +37,21 @@ def group_by_graph(quads: DataFrame) -> DataFrame:
     )
 
 
+def documents_of_lines(quads: DataFrame) -> DataFrame:
+    """Documents from statement rows ``(line_id, graph, triple)`` that may repeat a line.
+
+    Copies of a line share its page, so they are dropped inside the page's
+    group by a set over ``(line_id, triple)``; the statement text is shuffled
+    once, already reduced by the map-side partial sets.
+    """
+    lines = F.collect_set(F.struct("line_id", "triple"))
+    return quads.groupBy("graph").agg(lines.alias("_s")).select(
+        "graph",
+        F.size("_s").cast("bigint").alias("n_triples"),
+        F.array_join(F.sort_array(F.transform("_s", lambda x: x["triple"])), BODY_SEPARATOR).alias("body"),
+    )
+
+
 def body_statements(body: str | Column = "body") -> Column:
     """Array of statements of a body, split safely at statement boundaries."""
     b = F.col(body) if isinstance(body, str) else body

@@ -3,18 +3,19 @@
 The selected set (pages found by a first pass, a saved list) is usually far
 smaller than the corpus, so broadcasting it lets the corpus be filtered where
 it is read, with no shuffle of statement text.  The set is not trusted to be
-small: it is first written to the checkpoint folder and measured, and only a
-set under ``max_broadcast_bytes`` is broadcast.  A larger set falls back to a
+small: it is first computed once, kept, and measured, and only a set under
+``max_broadcast_bytes`` is broadcast.  A larger set falls back to a
 shuffled semi-join, where adaptive execution splits the partition of a hot page
 (one page may hold a large share of all lines) across several tasks.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadsift.operators.materialize import materialize, string_bytes
+from quadsift.operators.materialize import string_bytes
 
 # Upper bound on the measured size of a key set that is broadcast to every executor.
 DEFAULT_MAX_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -30,11 +31,9 @@ def keep_keys(df: DataFrame, keys: DataFrame, on: str = "graph",
     never matches.
     """
     key_set = keys.select(on).where(F.col(on).isNotNull()).distinct()
-    stored = materialize(key_set)
-    if stored is None:
-        # No shared folder to measure in: adaptive execution broadcasts the set
-        # only if its shuffled size turns out small.
-        return df.join(key_set, on, "left_semi")
+    # Kept in executor memory (spilling to local disk) while it is measured
+    # and used; its lineage is kept, so a lost block is recomputed.
+    stored = key_set.persist(StorageLevel.MEMORY_AND_DISK)
     n, nbytes = string_bytes(stored, on)
     if nbytes + _PER_KEY_OVERHEAD * n <= max_broadcast_bytes:
         return df.join(F.broadcast(stored), on, "left_semi")

@@ -26,13 +26,17 @@ def with_quad_parts(lines: DataFrame, line: str = "line") -> DataFrame:
 
 
 def once_per_line_id(df: DataFrame) -> DataFrame:
-    """Keep one row per ``line_id``; copies of a line are identical, so any one will do.
-
-    Deduplicate only after projecting to the columns a job needs, so the
-    shuffle on ``line_id`` moves as few bytes as possible.  Map-side partial
-    aggregation drops copies that share a partition before the shuffle.
+    """Keep one row per ``line_id``; ``df`` must hold ``line_id``.
+
+    Copies of a physical line are identical rows, so every column derived
+    from them is identical too, and a plain ``distinct()`` over the projected
+    columns keeps each ``line_id`` once.  It plans as a hash aggregate with
+    map-side partial deduplication, where ``dropDuplicates(['line_id'])`` would
+    need ``first()`` over strings and fall back to sorting the whole input.
+    Project to the columns a job needs before calling this, so the shuffle
+    moves as few bytes as possible.
     """
-    return df.dropDuplicates(["line_id"])
+    return df.distinct()
 
 
 def split_quads(lines: DataFrame, *keep: str) -> DataFrame:

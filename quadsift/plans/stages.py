@@ -30,10 +30,10 @@ from quadsift.functions.place import (
     states_country,
 )
 from quadsift.functions.terms import graph_of, has_graph, is_quad, render_line, triple_of
-from quadsift.operators.documents import group_by_graph
+from quadsift.operators.documents import documents_of_lines
 from quadsift.operators.hosts import sum_by_host
 from quadsift.operators.joins import keep_graphs
-from quadsift.operators.lines import once_per_line_id, unique_quads
+from quadsift.operators.lines import once_per_line_id, unique_quad_columns
 from quadsift.plans.sql_common import france, host, place, with_quads
 
 
@@ -85,18 +85,24 @@ def extract_graphs(lines: DataFrame, graphs: DataFrame, on_malformed: str = "dro
     return once_per_line_id(keep_graphs(keyed, graphs).select("line_id", "line"))
 
 
+def _quads(lines: DataFrame) -> DataFrame:
+    """``line_id``, ``graph``, ``triple`` of quad lines, copies not yet dropped."""
+    return lines.where(is_quad("line")).select(
+        "line_id", graph_of("line").alias("graph"), triple_of("line").alias("triple"))
+
+
 def index_graphs(lines: DataFrame) -> DataFrame:
     """One document per page: ``graph``, ``n_triples``, ``body``; non-quads dropped."""
-    return group_by_graph(unique_quads(lines))
+    return documents_of_lines(_quads(lines))
 
 
 def country_graphs(lines: DataFrame, predicate: str = VCARD_COUNTRY,
                    value: str = DEFAULT_COUNTRY) -> DataFrame:
     """Pages with a triple stating the country, with their statement count."""
-    per_graph = unique_quads(lines).groupBy("graph").agg(
-        F.count(F.lit(1)).alias("n_triples"),
-        F.max(states_country("triple", predicate, value)).alias("_country"),
-    )
+    flagged = unique_quad_columns(lines, {"graph": F.col("graph"),
+                                          "country": states_country("triple", predicate, value)})
+    per_graph = flagged.groupBy("graph").agg(
+        F.count(F.lit(1)).alias("n_triples"), F.max("country").alias("_country"))
     return per_graph.where("_country").select("graph", "n_triples")
 
 
@@ -186,9 +192,7 @@ def place_graph_index(lines: DataFrame, keywords: Iterable[str] = DEFAULT_KEYWOR
                       prefixes: Iterable[str] = DEFAULT_POSTAL_PREFIXES) -> DataFrame:
     """Documents of only the pages that mention the place."""
     graphs = find_graphs(lines, keywords, prefixes)
-    quads = lines.where(is_quad("line")).select(
-        "line_id", graph_of("line").alias("graph"), triple_of("line").alias("triple"))
-    return group_by_graph(once_per_line_id(keep_graphs(quads, graphs)).select("graph", "triple"))
+    return documents_of_lines(keep_graphs(_quads(lines), graphs))
 
 
 # ---------------------------------------------------------------------------
