@@ -22,15 +22,11 @@ def quarantine_malformed_lines(lines: DataFrame) -> DataFrame:
 def redelivered_lines(lines: DataFrame) -> DataFrame:
     """Physical lines delivered more than once, with their number of rows.
 
-    One aggregate on ``line_id`` with map-side combine: copies in the same
-    partition collapse before the shuffle.
+    Copies are identical rows, so grouping on every column is grouping on
+    ``line_id``; with the text as a key (not an aggregated value) this plans as
+    a hash aggregate with map-side combine, never a sort of the corpus.
     """
-    per_line = lines.groupBy("line_id").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.min("file_id").alias("file_id"),
-        F.min("line_no").alias("line_no"),
-        F.min("line").alias("line"),
-    )
+    per_line = lines.groupBy("line_id", "file_id", "line_no", "line").agg(F.count(F.lit(1)).alias("n_rows"))
     return per_line.where("n_rows >= 2").select("line_id", "file_id", "line_no", "line", "n_rows")
 
 

@@ -257,3 +257,12 @@ FROM quads
 WHERE graph IN (SELECT graph FROM uniq WHERE graph IS NOT NULL AND {place('line')})
 GROUP BY graph
 """)
+
+KEYWORD_LINES_SQL = """
+SELECT DISTINCT line_id, line FROM quad_lines WHERE contains(line, 'Nantes')
+"""
+
+POSTAL_PREFIX_LINES_SQL = """
+SELECT DISTINCT line_id, line FROM quad_lines
+WHERE contains(line, 'postalCode> "44') OR contains(line, 'postal-code> "44')
+"""

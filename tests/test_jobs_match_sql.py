@@ -27,6 +27,8 @@ CASES = [
     (stage_jobs.place_country_quads, stages.PLACE_COUNTRY_QUAD_LINES_SQL),
     (stage_jobs.place_graph_index, stages.PLACE_GRAPH_DOCUMENTS_SQL),
     (stage_jobs.place_lines, stages.PLACE_LINES_SQL),
+    (stage_jobs.keyword_lines, stages.KEYWORD_LINES_SQL),
+    (stage_jobs.postal_prefix_lines, stages.POSTAL_PREFIX_LINES_SQL),
     (stage_jobs.country_graphs, stages.COUNTRY_GRAPH_SIZES_SQL),
     (profile_jobs.split_quads, profile.SPLIT_QUADS_SQL),
     (profile_jobs.render_quads, profile.RENDERED_QUAD_LINES_SQL),
