@@ -24,6 +24,10 @@ def build_session(master: str | None = None, app_name: str = "quadsift",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        # Streaming jobs keep per-page and per-line state that can outgrow
+        # executor memory; RocksDB keeps it on local disk, checkpointed.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
