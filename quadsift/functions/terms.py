@@ -81,23 +81,42 @@ def link_host_of(iri: str | Column) -> Column:
     return F.regexp_extract(col_of(iri), LINK_HOST_PATTERN, 1)
 
 
+# The subject and predicate with their trailing spaces: the prefix of a
+# triple that SPO_PATTERN requires before the object.
+SPO_PREFIX_PATTERN = r"^(<[^>]*>|(?!<)[^ ]*) (<[^>]*>) "
+
+
+class SpoParts:
+    """Subject, predicate and object of a triple, by the rules of ``SPO_PATTERN``.
+
+    Only the prefix up to the object is matched (anchored at the start), so a
+    long literal object is never scanned by the regular expression; the
+    object is the substring after that prefix.
+    """
+
+    def __init__(self, triple: str | Column = "triple"):
+        t = col_of(triple)
+        self.valid = F.coalesce(t.rlike(SPO_PREFIX_PATTERN), F.lit(False))
+        self.subject = F.when(self.valid, F.regexp_extract(t, SPO_PREFIX_PATTERN, 1))
+        self.predicate = F.when(self.valid, F.regexp_extract(t, SPO_PREFIX_PATTERN, 2))
+        prefix_len = F.length(F.regexp_extract(t, SPO_PREFIX_PATTERN, 0))
+        self.object = F.when(self.valid, F.substring(t, prefix_len + F.lit(1), F.lit(2147483647)))
+
+
 def is_spo(triple: str | Column = "triple") -> Column:
-    return F.coalesce(col_of(triple).rlike(SPO_PATTERN), F.lit(False))
+    return SpoParts(triple).valid
 
 
 def subject_of(triple: str | Column = "triple") -> Column:
-    t = col_of(triple)
-    return F.when(is_spo(t), F.regexp_extract(t, SPO_PATTERN, 1))
+    return SpoParts(triple).subject
 
 
 def predicate_of(triple: str | Column = "triple") -> Column:
-    t = col_of(triple)
-    return F.when(is_spo(t), F.regexp_extract(t, SPO_PATTERN, 2))
+    return SpoParts(triple).predicate
 
 
 def object_of(triple: str | Column = "triple") -> Column:
-    t = col_of(triple)
-    return F.when(is_spo(t), F.regexp_extract(t, SPO_PATTERN, 3))
+    return SpoParts(triple).object
 
 
 def blank_subject_of(triple: str | Column = "triple") -> Column:

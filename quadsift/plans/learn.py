@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadsift.functions.place import has_postal_prefix, mentions_place, states_country
-from quadsift.functions.terms import SPO_PATTERN, graph_of, has_graph, is_quad, triple_of
+from quadsift.functions.terms import SpoParts, graph_of, has_graph, is_quad, triple_of
 from quadsift.plans.places import latest_labels
 from quadsift.plans.profile import COUNTRY_PREDICATES, LOCALITY_PREDICATES, POSTAL_PREDICATES
 
@@ -37,10 +37,8 @@ def page_features(lines: DataFrame) -> DataFrame:
     """One row per page with a line: numeric features from the page's own lines only."""
     keyed = lines.where(has_graph("line")).select(
         graph_of("line").alias("graph"), "line", triple_of("line").alias("triple"), is_quad("line").alias("q"))
-    parts = keyed.select(
-        "graph", "line", "q",
-        F.regexp_extract(F.coalesce("triple", F.lit("")), SPO_PATTERN, 2).alias("p"),
-        F.regexp_extract(F.coalesce("triple", F.lit("")), SPO_PATTERN, 3).alias("o"))
+    spo = SpoParts("triple")
+    parts = keyed.select("graph", "line", "q", spo.predicate.alias("p"), spo.object.alias("o"))
     value = _object_value(F.col("o"))
     flags = {
         "fixed_mention": mentions_place("line"),
@@ -142,8 +140,8 @@ def page_topic_clusters(lines: DataFrame, k: int = TOPICS, buckets: int = TOPIC_
     statements are gathered), L2-normalised, and clustered with k-means.
     """
     quads = lines.where(is_quad("line")).select(graph_of("line").alias("graph"), triple_of("line").alias("t"))
-    preds = quads.where(F.col("t").rlike(SPO_PATTERN)).select(
-        "graph", F.pmod(F.xxhash64(F.regexp_extract("t", SPO_PATTERN, 2)), F.lit(buckets)).alias("b"))
+    spo = SpoParts("t")
+    preds = quads.where(spo.valid).select("graph", F.pmod(F.xxhash64(spo.predicate), F.lit(buckets)).alias("b"))
     hist = preds.groupBy("graph").pivot("b", list(range(buckets))).count().na.fill(0)
     cols = [str(i) for i in range(buckets)]
     assembler = VectorAssembler(inputCols=cols, outputCol="raw")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadsift.functions.terms import SPO_PATTERN, graph_of, iri_text, is_iri_term, is_quad, is_spo, link_host_of, triple_of
+from quadsift.functions.terms import SpoParts, graph_of, iri_text, is_iri_term, is_quad, link_host_of, triple_of
 from quadsift.operators.graphs import connected_components, link_rank
 from quadsift.operators.lines import once_per_line_id
 from quadsift.plans.sql_common import SPO_CTE, with_quads
@@ -27,11 +27,10 @@ def _objects(lines: DataFrame) -> DataFrame:
     """``line_id``, ``graph``, ``subject``, ``predicate``, ``object`` of parsable quads (not deduplicated)."""
     quads = lines.where(is_quad("line")).select(
         "line_id", graph_of("line").alias("graph"), triple_of("line").alias("triple"))
-    return quads.where(is_spo("triple")).select(
-        "line_id", "graph",
-        F.regexp_extract("triple", SPO_PATTERN, 1).alias("subject"),
-        F.regexp_extract("triple", SPO_PATTERN, 2).alias("predicate"),
-        F.regexp_extract("triple", SPO_PATTERN, 3).alias("object"))
+    spo = SpoParts("triple")
+    return quads.where(spo.valid).select(
+        "line_id", "graph", spo.subject.alias("subject"), spo.predicate.alias("predicate"),
+        spo.object.alias("object"))
 
 
 def cross_host_links(lines: DataFrame) -> DataFrame:

@@ -14,14 +14,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadsift.functions.terms import (
-    SPO_PATTERN,
+    SpoParts,
     blank_subject_of,
     graph_of,
     has_graph,
     host_of,
     is_iri_term,
     is_quad,
-    is_spo,
     subject_of,
     triple_of,
 )
@@ -77,11 +76,10 @@ def _spo(lines: DataFrame, where: Column | None = None,
     """
     quads = lines.where(is_quad("line")).select(
         "line_id", graph_of("line").alias("graph"), triple_of("line").alias("triple"))
-    parts = quads.where(is_spo("triple")).select(
-        "line_id", "graph",
-        F.regexp_extract("triple", SPO_PATTERN, 1).alias("subject"),
-        F.regexp_extract("triple", SPO_PATTERN, 2).alias("predicate"),
-        F.regexp_extract("triple", SPO_PATTERN, 3).alias("object"))
+    spo = SpoParts("triple")
+    parts = quads.where(spo.valid).select(
+        "line_id", "graph", spo.subject.alias("subject"), spo.predicate.alias("predicate"),
+        spo.object.alias("object"))
     if where is not None:
         parts = parts.where(where)
     return once_per_line_id(parts.select("line_id", *keep))
