@@ -58,9 +58,25 @@ def body_statements(body: str | Column = "body") -> Column:
     return F.regexp_extract_all(b, F.lit(BODY_STATEMENT_PATTERN), 1)
 
 
-def ungroup(docs: DataFrame) -> DataFrame:
-    """Inverse of ``group_by_graph``: one ``(graph, triple)`` row per statement of a body."""
-    return docs.select("graph", F.explode(body_statements("body")).alias("triple"))
+def legacy_pieces(body: str | Column = "body") -> Column:
+    """The older jobs' split of a body: pieces between matches of space, any character, space.
+
+    Trailing empty pieces are dropped, other empty pieces kept; a literal
+    holding ' . ' or a word like ' X ' is cut, so this is for comparison only.
+    """
+    b = F.col(body) if isinstance(body, str) else body
+    pieces = F.split(b, LEGACY_SPLIT_PATTERN, -1)
+    return F.slice(pieces, 1, legacy_piece_count(b).cast("int"))
+
+
+def ungroup(docs: DataFrame, legacy_split: bool = False) -> DataFrame:
+    """Inverse of ``group_by_graph``: one ``(graph, triple)`` row per statement of a body.
+
+    With ``legacy_split=True`` bodies are cut the way the older jobs cut them,
+    to reproduce their outputs.
+    """
+    pieces = legacy_pieces("body") if legacy_split else body_statements("body")
+    return docs.select("graph", F.explode(pieces).alias("triple"))
 
 
 def legacy_piece_count(body: str | Column = "body") -> Column:

@@ -33,7 +33,7 @@ from quadsift.functions.terms import graph_of, has_graph, is_quad, render_line,
 from quadsift.operators.documents import documents_of_lines
 from quadsift.operators.hosts import sum_by_host
 from quadsift.operators.joins import keep_graphs
-from quadsift.operators.lines import once_per_line_id, unique_quad_columns
+from quadsift.operators.lines import drop_malformed, once_per_line_id, unique_quad_columns
 from quadsift.plans.sql_common import france, host, place, with_quads
 
 
@@ -91,9 +91,13 @@ def _quads(lines: DataFrame) -> DataFrame:
         "line_id", graph_of("line").alias("graph"), triple_of("line").alias("triple"))
 
 
-def index_graphs(lines: DataFrame) -> DataFrame:
-    """One document per page: ``graph``, ``n_triples``, ``body``; non-quads dropped."""
-    return documents_of_lines(_quads(lines))
+def index_graphs(lines: DataFrame, on_malformed: str = "drop") -> DataFrame:
+    """One document per page: ``graph``, ``n_triples``, ``body``.
+
+    Lines that are not statements are dropped, or fail the job with
+    ``on_malformed='fail'``.
+    """
+    return documents_of_lines(_quads(drop_malformed(lines, on_malformed)))
 
 
 def country_graphs(lines: DataFrame, predicate: str = VCARD_COUNTRY,
@@ -113,26 +117,26 @@ def _graphs_stating(lines: DataFrame, predicate: str, value: str) -> DataFrame:
 
 
 def refine_graphs(lines: DataFrame, predicate: str = VCARD_COUNTRY,
-                  value: str = DEFAULT_COUNTRY) -> DataFrame:
+                  value: str = DEFAULT_COUNTRY, on_malformed: str = "drop") -> DataFrame:
     """All statements of pages that state the country: ``line_id``, ``graph``, ``line``.
 
     ``line`` is re-rendered with one space before the final dot.  Pages are
     selected by a semi-join to the (small, measured) set of country pages, so
     no page is ever held in one record.
     """
-    quads = lines.where(is_quad("line")).select(
-        "line_id", graph_of("line").alias("graph"), triple_of("line").alias("triple"))
+    lines = drop_malformed(lines, on_malformed)
+    quads = lines.select("line_id", graph_of("line").alias("graph"), triple_of("line").alias("triple"))
     kept = keep_graphs(quads, _graphs_stating(lines, predicate, value))
     return once_per_line_id(kept).select("line_id", "graph", render_line("triple", "graph").alias("line"))
 
 
 def host_report(lines: DataFrame, predicate: str = VCARD_COUNTRY,
-                value: str = DEFAULT_COUNTRY) -> DataFrame:
+                value: str = DEFAULT_COUNTRY, on_malformed: str = "drop") -> DataFrame:
     """Statements per website over pages that state the country: ``host``, ``n_triples``.
 
     Each page is reduced to a count and a flag; only those rows are summed per host.
     """
-    return sum_by_host(country_graphs(lines, predicate, value))
+    return sum_by_host(country_graphs(drop_malformed(lines, on_malformed), predicate, value))
 
 
 def _place_flags(lines: DataFrame, keywords, prefixes, predicate: str, value: str) -> DataFrame:

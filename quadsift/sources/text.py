@@ -62,6 +62,6 @@ def read_numbered_lines(spark: SparkSession, paths: str | Iterable[str]) -> Data
     )
 
 
-def read_graph_list_text(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
+def read_graph_list(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
     """Load a saved graph list written one IRI per line, as a set; lines are not trimmed."""
     return spark.read.text(split_paths(paths)).select(F.col("value").alias("graph")).distinct()

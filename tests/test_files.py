@@ -55,7 +55,7 @@ def test_graph_list_round_trip_and_refusal(spark, scratch_dir):
     graphs = stages.find_graphs(lines)
     out = os.path.join(scratch_dir, "graphs")
     files.write_graph_list(graphs, out)
-    back = text.read_graph_list_text(spark, out)
+    back = text.read_graph_list(spark, out)
     assert sorted(r.graph for r in back.collect()) == ["http://a.example/1", "http://c.example/3"]
     with pytest.raises(Exception):
         files.write_graph_list(graphs, out)

@@ -84,3 +84,25 @@ def test_results_do_not_depend_on_partitioning(spark, lines):
     one = sorted(tuple(r) for r in stages.place_report(lines.repartition(1)).collect())
     many = sorted(tuple(r) for r in stages.place_report(lines.repartition(7)).collect())
     assert one == many
+
+
+def test_document_filter_and_legacy_split(spark, lines):
+    from quadsift.operators.documents import ungroup
+    from quadsift.operators.filters import distinct_graphs, filter_graphs, filter_keywords, filter_place, filter_postal_prefix
+
+    docs = stages.index_graphs(lines)
+    kept = sorted(r.graph for r in filter_graphs(docs).collect())
+    assert kept == ["http://food.example/1", "http://food.example/2", "http://lyon.example/NANTES"]
+    # The literal "Salt X Pepper . Nantes" is cut by the legacy split, not by the safe one.
+    food1 = docs.where("graph = 'http://food.example/1'")
+    assert ungroup(food1).count() == 4
+    assert ungroup(food1, legacy_split=True).count() > 4
+    assert filter_keywords(lines).count() == 1
+    assert filter_postal_prefix(lines).count() == 2
+    assert filter_place(lines).count() == 3
+    assert distinct_graphs(stages.find_graphs(lines)).count() == 3
+
+
+def test_fail_mode_of_index_stage(spark, lines):
+    with pytest.raises(Exception, match="not an N-Quads statement"):
+        stages.index_graphs(lines, on_malformed="fail").collect()
