@@ -44,20 +44,27 @@ def read_numbered_lines(spark: SparkSession, paths: str | Iterable[str]) -> Data
     """Scan N-Quads text keeping where each line came from.
 
     Columns: ``file_name`` (full path), ``line_no`` (1-based within the file)
-    and ``line``.  Numbering orders rows by the split's byte offset and, inside
-    a split, by read order, then counts within each file; one file's rows meet
-    in one task, which the file's own size bounds.
+    and ``line``.  A task reads its splits in order, so within one split the
+    row ids of ``monotonically_increasing_id`` are consecutive; a small table
+    of per-split first ids and line counts, with running totals over each
+    file's splits, turns them into line numbers where the lines are read.
+    The text itself is never shuffled or sorted.
     """
     raw = spark.read.text(split_paths(paths)).select(
         F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_pos"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("pos"),
         F.col("value").alias("line"),
     )
-    w = Window.partitionBy("file_name").orderBy("_block", "_pos")
-    return raw.select(
+    splits = raw.groupBy("file_name", "block").agg(
+        F.min("pos").alias("first_pos"), F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("file_name", "block", "first_pos",
+                            F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
+    numbered = raw.join(offsets, ["file_name", "block"])
+    return numbered.select(
         "file_name",
-        F.row_number().over(w).cast("bigint").alias("line_no"),
+        (F.col("pos") - F.col("first_pos") + F.col("offset") + F.lit(1)).cast("bigint").alias("line_no"),
         "line",
     )
 

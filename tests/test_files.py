@@ -86,3 +86,24 @@ def test_sequence_file_round_trip(spark, scratch_dir):
     assert sorted(tuple(r) for r in back.collect()) == sorted((r.graph, r.body) for r in docs.collect())
     with pytest.raises(FileExistsError):
         files.write_sequence_file(docs, out)
+
+
+def test_numbered_lines_across_many_splits(spark, scratch_dir):
+    # Made-up text files, read in small splits so each file spans many tasks.
+    expected = {}
+    for k in range(3):
+        rows = [f"file{k} line {i} " + "x" * (i % 50) for i in range(1, 1501)]
+        expected[f"f{k}.nq"] = rows
+        _write(scratch_dir, f"f{k}.nq", rows)
+    expected["g.nq.gz"] = [f"gz line {i}" for i in range(1, 301)]
+    _write(scratch_dir, "g.nq.gz", expected["g.nq.gz"], compress=True)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        rows = text.read_numbered_lines(spark, scratch_dir).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    got = {}
+    for r in rows:
+        got.setdefault(os.path.basename(r.file_name), {})[r.line_no] = r.line
+    assert got == {f: {i + 1: line for i, line in enumerate(v)} for f, v in expected.items()}
