@@ -35,12 +35,23 @@ def split_paths(paths: str | Iterable[str]) -> list[str]:
     return [p for p in (s.strip() for s in parts) if p]
 
 
-def read_quad_lines(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
+# Lines end at a line feed only, so a carriage return before it stays part of
+# the line, as dumps deliver it.
+LINE_SEPARATOR = "\n"
+
+
+def _text(spark: SparkSession, paths: str | Iterable[str], line_sep: str) -> DataFrame:
+    return spark.read.option("lineSep", line_sep).text(split_paths(paths))
+
+
+def read_quad_lines(spark: SparkSession, paths: str | Iterable[str],
+                    line_sep: str = LINE_SEPARATOR) -> DataFrame:
     """Scan N-Quads text: one row per line, column ``line``, in no particular order."""
-    return spark.read.text(split_paths(paths)).select(F.col("value").alias("line"))
+    return _text(spark, paths, line_sep).select(F.col("value").alias("line"))
 
 
-def read_numbered_lines(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
+def read_numbered_lines(spark: SparkSession, paths: str | Iterable[str],
+                        line_sep: str = LINE_SEPARATOR) -> DataFrame:
     """Scan N-Quads text keeping where each line came from.
 
     Columns: ``file_name`` (full path), ``line_no`` (1-based within the file)
@@ -50,7 +61,7 @@ def read_numbered_lines(spark: SparkSession, paths: str | Iterable[str]) -> Data
     file's splits, turns them into line numbers where the lines are read.
     The text itself is never shuffled or sorted.
     """
-    raw = spark.read.text(split_paths(paths)).select(
+    raw = _text(spark, paths, line_sep).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("pos"),
@@ -69,6 +80,7 @@ def read_numbered_lines(spark: SparkSession, paths: str | Iterable[str]) -> Data
     )
 
 
-def read_graph_list(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
+def read_graph_list(spark: SparkSession, paths: str | Iterable[str],
+                    line_sep: str = LINE_SEPARATOR) -> DataFrame:
     """Load a saved graph list written one IRI per line, as a set; lines are not trimmed."""
-    return spark.read.text(split_paths(paths)).select(F.col("value").alias("graph")).distinct()
+    return _text(spark, paths, line_sep).select(F.col("value").alias("graph")).distinct()
