@@ -25,7 +25,7 @@ def distinct_quads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def legacy_document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per page, the piece count of the older jobs' regex body split."""
+    """Per page, the piece count of the legacy regex body split."""
     return profile.legacy_document_pieces(tables.quad_lines(spark, tables_dir))
 
 

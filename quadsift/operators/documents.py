@@ -19,7 +19,7 @@ BODY_SEPARATOR = " . "
 # unless it starts " . ".  The statement ends at " . " or at the end.
 BODY_STATEMENT_PATTERN = r'((?:"(?:[^"\\]++|\\.)*+"|<[^>]*+>|(?! \. ).)++)(?: \. |$)'
 
-# The older jobs split bodies on this regular expression: space, any one
+# Legacy document exports split bodies on this regular expression: space, any one
 # character other than a line terminator, space.
 LEGACY_SPLIT_PATTERN = " . "
 
@@ -59,7 +59,7 @@ def body_statements(body: str | Column = "body") -> Column:
 
 
 def legacy_pieces(body: str | Column = "body") -> Column:
-    """The older jobs' split of a body: pieces between matches of space, any character, space.
+    """The legacy split of a body: pieces between matches of space, any character, space.
 
     Trailing empty pieces are dropped, other empty pieces kept; a literal
     holding ' . ' or a word like ' X ' is cut, so this is for comparison only.
@@ -72,7 +72,7 @@ def legacy_pieces(body: str | Column = "body") -> Column:
 def ungroup(docs: DataFrame, legacy_split: bool = False) -> DataFrame:
     """Inverse of ``group_by_graph``: one ``(graph, triple)`` row per statement of a body.
 
-    With ``legacy_split=True`` bodies are cut the way the older jobs cut them,
+    With ``legacy_split=True`` bodies are cut the legacy way,
     to reproduce their outputs.
     """
     pieces = legacy_pieces("body") if legacy_split else body_statements("body")
@@ -80,7 +80,7 @@ def ungroup(docs: DataFrame, legacy_split: bool = False) -> DataFrame:
 
 
 def legacy_piece_count(body: str | Column = "body") -> Column:
-    """Number of pieces the older jobs' regex split gives, trailing empty pieces dropped."""
+    """Number of pieces the legacy regex split gives, trailing empty pieces dropped."""
     b = F.col(body) if isinstance(body, str) else body
     pieces = F.split(b, LEGACY_SPLIT_PATTERN, -1)
     # Position (from the end) of the last non-empty piece; 0 when all are empty.

@@ -68,7 +68,7 @@ def same_as_clusters(lines: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# DuckDB statements of the results.
 # ---------------------------------------------------------------------------
 
 _LINK_HOST = "regexp_extract({x}, '^[A-Za-z][A-Za-z0-9+.\\-]*://(?:[^/?#@]*@)?([^/?#:]*)', 1)"

@@ -60,7 +60,7 @@ def graph_list_drift(lines: DataFrame, lists: DataFrame, list_name: str) -> Data
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# DuckDB statements of the results.
 # ---------------------------------------------------------------------------
 
 GRAPH_LIST_COVERAGE_SQL = r"""

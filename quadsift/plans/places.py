@@ -157,7 +157,7 @@ def label_agreement(lines: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# DuckDB statements of the results.
 # ---------------------------------------------------------------------------
 
 PLACE_GRAPHS_BY_PLACE_SQL = """

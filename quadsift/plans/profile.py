@@ -107,7 +107,7 @@ def documents_to_quads(docs: DataFrame) -> DataFrame:
 
 
 def legacy_document_pieces(lines: DataFrame) -> DataFrame:
-    """Per page, the number of pieces the older jobs' regex split of its body gives."""
+    """Per page, the number of pieces the legacy regex split of its body gives."""
     docs = group_by_graph(unique_quads(lines).select("graph", "triple"))
     return docs.select("graph", "n_triples", legacy_piece_count("body").alias("n_pieces"))
 
@@ -301,7 +301,7 @@ def graphs_split_across_files(lines: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# DuckDB statements of the results.
 # ---------------------------------------------------------------------------
 
 SPLIT_QUADS_SQL = with_quads("SELECT line_id, graph, triple FROM quads")

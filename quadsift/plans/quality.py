@@ -90,7 +90,7 @@ def late_dump_files(manifest: DataFrame, max_delay_hours: float = 48) -> DataFra
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# DuckDB statements of the results.
 # ---------------------------------------------------------------------------
 
 QUARANTINED_LINES_SQL = with_quads("""

@@ -70,7 +70,7 @@ def extraction_funnel(lines: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# DuckDB statements of the results.
 # ---------------------------------------------------------------------------
 
 PLACE_PAGE_REPORT_SQL = with_quads(f"""

@@ -1,4 +1,4 @@
-"""Reference SQL shared by the jobs' own tests.
+"""DuckDB statements shared by the jobs' own tests.
 
 Each job that has a closed-form result carries a DuckDB SQL statement of that
 result next to its plan; the tests run it over the same Parquet tables

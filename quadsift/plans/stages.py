@@ -200,7 +200,7 @@ def place_graph_index(lines: DataFrame, keywords: Iterable[str] = DEFAULT_KEYWOR
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) of each job with a closed-form result.
+# DuckDB statements of the results of the jobs with a closed-form result.
 # ---------------------------------------------------------------------------
 
 PLACE_GRAPHS_SQL = f"""

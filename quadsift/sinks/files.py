@@ -39,7 +39,7 @@ def write_host_counts(hosts: DataFrame, path: str, mode: str = "errorifexists")
 
 
 def write_sequence_file(docs: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Hadoop SequenceFile of Text page IRI to Text body, for tools that read the old format.
+    """Hadoop SequenceFile of Text page IRI to Text body, for tools that read key-value document files.
 
     SequenceFile has no DataFrame writer; the rows go through the RDD API as
     plain ``(str, str)`` pairs, one partition per part file.

@@ -265,7 +265,7 @@ def stream_hourly_quads(spark: SparkSession, tables_dir: str, root: str | None =
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) of the final state of each stream.
+# DuckDB statements of the final state of each stream.
 # ---------------------------------------------------------------------------
 
 STREAM_PLACE_GRAPHS_SQL = stage_plans.PLACE_GRAPHS_SQL

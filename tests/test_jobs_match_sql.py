@@ -1,4 +1,4 @@
-"""Each job with a closed-form result equals its reference SQL run by DuckDB.
+"""Each job with a closed-form result equals its DuckDB statement.
 
 Runs on the smallest scale and on the small copy with nulls, repeated rows
 and repeated keys.

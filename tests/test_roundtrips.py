@@ -65,7 +65,7 @@ def test_rendering_splits_back_to_the_same_pair(spark):
     assert {tuple(r) for r in twice.collect()} == {tuple(r) for r in rendered.collect()}
 
 
-# The older jobs split a body on: space, one character other than a line terminator, space.
+# Legacy document exports split a body on: space, one character other than a line terminator, space.
 _LEGACY = re.compile(" [^\n\r\u0085\u2028\u2029] ")
 
 
