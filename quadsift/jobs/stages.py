@@ -3,7 +3,7 @@
 Each job reads ``quad_lines`` (and ``graph_lists`` where a saved list is
 used), builds the plan from ``quadsift.plans.stages`` and returns it.  With an
 ``output`` folder the job also writes its result in the stage's file format;
-an existing folder is refused unless ``mode='overwrite'``.
+an existing folder is refused (``mode='append'`` adds to it instead).
 """
 
 from __future__ import annotations
@@ -55,12 +55,11 @@ def extract_listed_graphs(spark: SparkSession, tables_dir: str, list_name: str =
     return lines
 
 
-def index_graph_documents(spark: SparkSession, tables_dir: str, output: str | None = None,
-                          mode: str = "errorifexists") -> DataFrame:
+def index_graph_documents(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """One document per page; optionally saved as a Text/Text SequenceFile."""
     docs = stages.index_graphs(_lines(spark, tables_dir))
     if output:
-        files.write_sequence_file(docs, output, mode)
+        files.write_sequence_file(docs, output)
     return docs
 
 
@@ -118,11 +117,11 @@ def place_country_quads(spark: SparkSession, tables_dir: str,
 def place_graph_index(spark: SparkSession, tables_dir: str,
                       keywords: Iterable[str] = DEFAULT_KEYWORDS,
                       prefixes: Iterable[str] = DEFAULT_POSTAL_PREFIXES,
-                      output: str | None = None, mode: str = "errorifexists") -> DataFrame:
+                      output: str | None = None) -> DataFrame:
     """Documents of the pages that mention the place; optionally saved as a SequenceFile."""
     docs = stages.place_graph_index(_lines(spark, tables_dir), keywords, prefixes)
     if output:
-        files.write_sequence_file(docs, output, mode)
+        files.write_sequence_file(docs, output)
     return docs
 
 

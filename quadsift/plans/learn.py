@@ -99,9 +99,9 @@ def place_page_classifier(lines: DataFrame, labels: DataFrame, model_dir: str |
                                                      F.col("prediction").alias("p")))
     full = _pipeline().fit(labelled)
     if model_dir:
-        full.write().overwrite().save(f"{model_dir.rstrip('/')}/model")
+        full.write().save(f"{model_dir.rstrip('/')}/model")
         lines.sparkSession.createDataFrame([(json.dumps(FEATURES),)], "features string") \
-            .coalesce(1).write.mode("overwrite").text(f"{model_dir.rstrip('/')}/features")
+            .coalesce(1).write.text(f"{model_dir.rstrip('/')}/features")
     scored_all = full.transform(feats).select("graph", F.col("prediction").alias("p"))
     if held_out:
         oof = held_out[0]

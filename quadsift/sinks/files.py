@@ -1,9 +1,10 @@
 """File outputs of the jobs: graph lists, N-Quads folders, page documents, site reports.
 
-Every writer refuses an existing output folder unless ``mode='overwrite'`` is
-asked for, so a finished result is never clobbered by a re-run by mistake.
-Writers produce one part file per partition; nothing is gathered on the
-Spark driver.
+Every writer refuses an existing output folder by default, so a finished
+result is never clobbered by a re-run; ``mode='append'`` adds part files and
+``mode='ignore'`` leaves an existing folder as it is.  No writer removes an
+existing folder.  Writers produce one part file per partition; nothing is
+gathered on the Spark driver.
 """
 
 from __future__ import annotations
@@ -14,8 +15,17 @@ from pyspark.sql import functions as F
 from quadsift.operators.hosts import host_count_lines
 
 
+WRITE_MODES = ("errorifexists", "append", "ignore")
+
+
+def _mode(mode: str) -> str:
+    if mode not in WRITE_MODES:
+        raise ValueError(f"mode must be one of {WRITE_MODES}, not {mode!r}")
+    return mode
+
+
 def _text(df: DataFrame, column: str, path: str, mode: str, compression: str | None) -> None:
-    writer = df.select(F.col(column).alias("value")).write.mode(mode)
+    writer = df.select(F.col(column).alias("value")).write.mode(_mode(mode))
     if compression:
         writer = writer.option("compression", compression)
     writer.text(path)
@@ -35,25 +45,20 @@ def write_quad_lines(lines: DataFrame, path: str, mode: str = "errorifexists",
 
 def write_host_counts(hosts: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """``host,count`` lines, no header, no quoting (an empty host stays empty)."""
-    host_count_lines(hosts).write.mode(mode).text(path)
+    host_count_lines(hosts).write.mode(_mode(mode)).text(path)
 
 
-def write_sequence_file(docs: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_sequence_file(docs: DataFrame, path: str) -> None:
     """Hadoop SequenceFile of Text page IRI to Text body, for tools that read key-value document files.
 
     SequenceFile has no DataFrame writer; the rows go through the RDD API as
-    plain ``(str, str)`` pairs, one partition per part file.
+    plain ``(str, str)`` pairs, one partition per part file.  An existing
+    folder is refused.
     """
     jvm_path = docs.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
-    hadoop_conf = docs.sparkSession._jsc.hadoopConfiguration()
-    fs = jvm_path.getFileSystem(hadoop_conf)
+    fs = jvm_path.getFileSystem(docs.sparkSession._jsc.hadoopConfiguration())
     if fs.exists(jvm_path):
-        if mode == "errorifexists":
-            raise FileExistsError(f"output folder already exists: {path}")
-        if mode == "overwrite":
-            fs.delete(jvm_path, True)
-        else:
-            raise ValueError(f"unsupported mode {mode!r}")
+        raise FileExistsError(f"output folder already exists: {path}")
     docs.select("graph", "body").rdd.map(tuple).saveAsSequenceFile(path)
 
 

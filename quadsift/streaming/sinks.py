@@ -1,10 +1,11 @@
 """Exactly-once storage for streaming results without a transactional table format.
 
 ``UpsertLog`` stores what an update-mode query emits: each micro-batch's
-changed rows go to their own folder named by batch id, written with
-overwrite, so a batch replayed after a restart replaces its earlier attempt
-instead of adding to it.  The current state of a key is its row from the
-highest batch id.
+changed rows go to a folder named by batch id.  A batch replayed after a
+restart recomputes the same rows from the same offsets and state, and adds
+them to the same folder; since the current state of a key is its row from the
+highest batch id, an identical second copy changes nothing.  Nothing is
+ever deleted.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ class UpsertLog:
         self.keys = list(keys)
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        df.write.mode("append").parquet(f"{self.path}/batch_id={batch_id}")
 
     def exists(self, spark: SparkSession) -> bool:
         jvm_path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
