@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quadsift.operators.joins import keep_graphs
 from quadsift.operators.lines import quarantine_malformed, unique_quad_columns
 from quadsift.plans.sql_common import with_quads
 
@@ -40,29 +41,36 @@ def duplicate_quads(lines: DataFrame) -> DataFrame:
 def exact_duplicate_pages(lines: DataFrame) -> DataFrame:
     """Pages whose bag of triples equals another page's, with their group's smallest page.
 
-    Each page gets an order-independent fingerprint of its bag (statement
-    count and two independent sums of per-statement hashes), built by
-    partial aggregation so no page is gathered in one row.  Pages sharing a
-    fingerprint are then checked statement by statement against the group's
-    smallest page, so a hash collision can never merge two different pages.
+    Each page gets an order-independent fingerprint of its bag: its statement
+    count and two sums of independent 64-bit statement hashes.  It is built
+    from narrow hash columns by partial aggregation, so no statement text is
+    shuffled for it and no page is gathered in one row.  Only pages whose
+    fingerprint another page shares are then compared statement by statement
+    with their group's smallest page, so a hash collision can never merge two
+    different pages.
     """
-    counts = unique_quad_columns(lines, {"graph": F.col("graph"), "triple": F.col("triple")}) \
-        .groupBy("graph", "triple").agg(F.count(F.lit(1)).alias("m"))
-    h1 = F.xxhash64("triple", "m").cast("decimal(38,0)")
-    h2 = F.hash("m", "triple").cast("decimal(38,0)")
-    prints = counts.groupBy("graph").agg(
-        F.sum("m").alias("n_triples"), F.count(F.lit(1)).alias("n_distinct"),
-        F.sum(h1).alias("h1"), F.sum(h2).alias("h2"))
-    fp = ["n_triples", "n_distinct", "h1", "h2"]
+    hashed = unique_quad_columns(lines, {
+        "graph": F.col("graph"),
+        "h1": F.xxhash64("triple").cast("decimal(38,0)"),
+        "h2": F.xxhash64(F.lit("bag"), "triple").cast("decimal(38,0)"),
+    })
+    prints = hashed.groupBy("graph").agg(
+        F.count(F.lit(1)).alias("n_triples"), F.sum("h1").alias("h1"), F.sum("h2").alias("h2"))
+    fp = ["n_triples", "h1", "h2"]
     groups = prints.groupBy(*fp).agg(F.min("graph").alias("group_graph"), F.count(F.lit(1)).alias("size")) \
         .where("size >= 2")
-    members = prints.join(groups, fp).select("graph", "group_graph", "n_triples", "n_distinct")
-    # Statements of each candidate page, and of its group's smallest page.
+    members = prints.join(groups, fp).select("graph", "group_graph", "n_triples")
+    # Statement counts of the candidate pages only.
+    quads = unique_quad_columns(lines, {"graph": F.col("graph"), "triple": F.col("triple")})
+    counts = keep_graphs(quads, members.select("graph")).groupBy("graph", "triple").agg(
+        F.count(F.lit(1)).alias("m"))
+    distinct_per_page = counts.groupBy("graph").agg(F.count(F.lit(1)).alias("n_distinct"))
     mine = counts.join(members.select("graph", "group_graph"), "graph")
     rep = counts.select(F.col("graph").alias("group_graph"), "triple", "m")
     matched = mine.join(rep, ["group_graph", "triple", "m"]).groupBy("graph").agg(
         F.count(F.lit(1)).alias("n_matched"))
-    verified = members.join(matched, "graph").where(F.col("n_matched") == F.col("n_distinct"))
+    verified = members.join(distinct_per_page, "graph").join(matched, "graph") \
+        .where(F.col("n_matched") == F.col("n_distinct"))
     # A group keeps only pages that passed the check; one left alone has no duplicate.
     sizes = verified.groupBy("group_graph").agg(F.count(F.lit(1)).alias("size")).where("size >= 2")
     return verified.join(sizes.select("group_graph"), "group_graph").select("graph", "group_graph", "n_triples")
