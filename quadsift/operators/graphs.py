@@ -9,6 +9,7 @@ its partition of the edge side.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +32,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """
     spark = edges.sparkSession
     require_checkpoint_dir(spark)
+    # The edge list is derived from the corpus once, then read from the checkpoint.
+    edges = edges.select("src", "dst").distinct().checkpoint(eager=True)
     adj = undirected(edges).checkpoint(eager=True)
     nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
@@ -51,15 +54,23 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     return labels.select("node", F.col("label").alias("component"))
 
 
+# Rounds of link rank between two checkpoints; rounds in between are kept
+# in executor storage with their lineage.
+RANK_CHECKPOINT_EVERY = 5
+
+
 def link_rank(edges: DataFrame, rounds: int = 20, damping: float = 0.85) -> DataFrame:
     """``node``, ``rank``: PageRank over distinct directed edges, starting from 1/N.
 
     Rank of nodes without out-edges is spread evenly over all nodes, so ranks
-    keep summing to 1.  Exactly ``rounds`` rounds are run.
+    keep summing to 1.  Exactly ``rounds`` rounds are run.  Each round is
+    persisted; every ``RANK_CHECKPOINT_EVERY`` rounds the ranks are written to
+    the checkpoint folder, so a lost executor recomputes a few rounds at most.
     """
     spark = edges.sparkSession
     require_checkpoint_dir(spark)
-    e = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
+    # The edge list is derived from the corpus once, then read from the checkpoint.
+    e = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
     out_deg = e.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
     nodes = e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node"))).distinct()
     nodes = nodes.join(out_deg.withColumnRenamed("src", "node"), "node", "left") \
@@ -70,12 +81,20 @@ def link_rank(edges: DataFrame, rounds: int = 20, damping: float = 0.85) -> Data
     if n == 0:
         return spark.createDataFrame([], "node string, rank double")
     ranks = nodes.select("node", "deg", F.lit(1.0 / n).alias("rank")).checkpoint(eager=True)
-    for _ in range(rounds):
+    kept = []
+    for i in range(rounds):
         dangling = ranks.where("deg = 0").agg(F.sum("rank")).first()[0] or 0.0
         incoming = weighted.join(ranks.select(F.col("node").alias("src"), "rank"), "src") \
             .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("rank") * F.col("w")).alias("inflow"))
         base = (1.0 - damping) / n + damping * dangling / n
         ranks = ranks.select("node", "deg").join(incoming, "node", "left").select(
-            "node", "deg", (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank")
-        ).checkpoint(eager=True)
+            "node", "deg", (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank"))
+        if (i + 1) % RANK_CHECKPOINT_EVERY == 0 or i + 1 == rounds:
+            ranks = ranks.checkpoint(eager=True)
+            for df in kept:
+                df.unpersist()
+            kept = []
+        else:
+            ranks = ranks.persist(StorageLevel.MEMORY_AND_DISK)
+            kept.append(ranks)
     return ranks.select("node", "rank")

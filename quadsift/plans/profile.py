@@ -253,8 +253,10 @@ def address_records(lines: DataFrame) -> DataFrame:
     }
     every = [p for preds in fields.values() for p in preds]
     rows = _spo(lines, where=F.col("predicate").isin(*every))
+    # The few values of an entity are gathered in hash-aggregated sets and
+    # the smallest taken; min() over strings would sort the input instead.
     return rows.groupBy("graph", "subject").agg(
-        *[F.min(F.when(F.col("predicate").isin(*preds), F.col("object"))).alias(name)
+        *[F.array_min(F.collect_set(F.when(F.col("predicate").isin(*preds), F.col("object")))).alias(name)
           for name, preds in fields.items()])
 
 

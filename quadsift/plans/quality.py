@@ -7,6 +7,7 @@ jobs find and explain them before the extraction jobs read the corpus.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,7 +43,8 @@ def exact_duplicate_pages(lines: DataFrame) -> DataFrame:
     """Pages whose bag of triples equals another page's, with their group's smallest page.
 
     Each page gets an order-independent fingerprint of its bag: its statement
-    count and two sums of independent 64-bit statement hashes.  It is built
+    count and two sums of independent 31-bit statement hashes (as 64-bit
+    sums they cannot overflow below two billion statements per page).  It is built
     from narrow hash columns by partial aggregation, so no statement text is
     shuffled for it and no page is gathered in one row.  Only pages whose
     fingerprint another page shares are then compared statement by statement
@@ -51,11 +53,13 @@ def exact_duplicate_pages(lines: DataFrame) -> DataFrame:
     """
     hashed = unique_quad_columns(lines, {
         "graph": F.col("graph"),
-        "h1": F.xxhash64("triple").cast("decimal(38,0)"),
-        "h2": F.xxhash64(F.lit("bag"), "triple").cast("decimal(38,0)"),
+        "h1": F.pmod(F.xxhash64("triple"), F.lit(2 ** 31)),
+        "h2": F.pmod(F.xxhash64(F.lit("bag"), "triple"), F.lit(2 ** 31)),
     })
+    # One row per page, used three times below: computed once and kept.
     prints = hashed.groupBy("graph").agg(
-        F.count(F.lit(1)).alias("n_triples"), F.sum("h1").alias("h1"), F.sum("h2").alias("h2"))
+        F.count(F.lit(1)).alias("n_triples"), F.sum("h1").alias("h1"), F.sum("h2").alias("h2")) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
     fp = ["n_triples", "h1", "h2"]
     groups = prints.groupBy(*fp).agg(F.min("graph").alias("group_graph"), F.count(F.lit(1)).alias("size")) \
         .where("size >= 2")
@@ -63,7 +67,7 @@ def exact_duplicate_pages(lines: DataFrame) -> DataFrame:
     # Statement counts of the candidate pages only.
     quads = unique_quad_columns(lines, {"graph": F.col("graph"), "triple": F.col("triple")})
     counts = keep_graphs(quads, members.select("graph")).groupBy("graph", "triple").agg(
-        F.count(F.lit(1)).alias("m"))
+        F.count(F.lit(1)).alias("m")).persist(StorageLevel.MEMORY_AND_DISK)
     distinct_per_page = counts.groupBy("graph").agg(F.count(F.lit(1)).alias("n_distinct"))
     mine = counts.join(members.select("graph", "group_graph"), "graph")
     rep = counts.select(F.col("graph").alias("group_graph"), "triple", "m")
