@@ -23,10 +23,16 @@ SAME_AS_PREDICATES = (
 )
 
 
-def _objects(lines: DataFrame) -> DataFrame:
-    """``line_id``, ``graph``, ``subject``, ``predicate``, ``object`` of parsable quads (not deduplicated)."""
+def _objects(lines: DataFrame, prefilter=None) -> DataFrame:
+    """``line_id``, ``graph``, ``subject``, ``predicate``, ``object`` of parsable quads (not deduplicated).
+
+    ``prefilter`` is a cheap necessary condition on ``triple`` applied before
+    the triple is split, so most statements never reach the split.
+    """
     quads = lines.where(is_quad("line")).select(
         "line_id", graph_of("line").alias("graph"), triple_of("line").alias("triple"))
+    if prefilter is not None:
+        quads = quads.where(prefilter)
     spo = SpoParts("triple")
     return quads.where(spo.valid).select(
         "line_id", "graph", spo.subject.alias("subject"), spo.predicate.alias("predicate"),
@@ -35,7 +41,8 @@ def _objects(lines: DataFrame) -> DataFrame:
 
 def cross_host_links(lines: DataFrame) -> DataFrame:
     """``source_host``, ``target_host``, ``n_links``: statements linking one site to another."""
-    linked = _objects(lines).where(is_iri_term("object")).select(
+    # An IRI object ends the triple with '>'.
+    linked = _objects(lines, F.col("triple").endswith(">")).where(is_iri_term("object")).select(
         "line_id",
         link_host_of("graph").alias("source_host"),
         link_host_of(iri_text("object")).alias("target_host"))
@@ -61,7 +68,7 @@ def host_link_components(lines: DataFrame) -> DataFrame:
 
 def same_as_clusters(lines: DataFrame) -> DataFrame:
     """``iri``, ``cluster``: IRIs closed over chains of sameAs statements."""
-    same = _objects(lines).where(F.col("predicate").isin(*SAME_AS_PREDICATES)
+    same = _objects(lines, F.col("triple").contains("sameAs> ")).where(F.col("predicate").isin(*SAME_AS_PREDICATES)
                                  & is_iri_term("subject") & is_iri_term("object"))
     edges = same.select(F.col("subject").alias("src"), F.col("object").alias("dst")).distinct()
     return connected_components(edges).select(F.col("node").alias("iri"), F.col("component").alias("cluster"))
