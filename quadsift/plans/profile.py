@@ -24,7 +24,7 @@ from quadsift.functions.terms import (
     subject_of,
     triple_of,
 )
-from quadsift.operators.documents import group_by_graph, legacy_piece_count, ungroup
+from quadsift.operators.documents import documents_of_lines, legacy_piece_count, ungroup
 from quadsift.operators.hosts import count_by_graph
 from quadsift.operators.lines import once_per_line_id, render_quads, unique_quad_columns, unique_quads
 from quadsift.plans.sql_common import SPO_CTE, host, with_quads
@@ -68,11 +68,13 @@ NAMESPACE_PATTERN = r"^<(.*[#/])[^#/]*>\z"
 
 
 def _spo(lines: DataFrame, where: Column | None = None,
-         keep: tuple[str, ...] = ("graph", "subject", "predicate", "object")) -> DataFrame:
+         keep: tuple[str, ...] = ("graph", "subject", "predicate", "object"), once: bool = True) -> DataFrame:
     """Quads split into ``subject``, ``predicate``, ``object``; unparsable triples skipped.
 
     ``where`` (over those columns) is applied before the per-``line_id``
-    deduplication, and only ``keep`` columns are carried through it.
+    deduplication, and only ``keep`` columns are carried through it.  With
+    ``once=False`` copies of a line are kept, for callers that count distinct
+    values anyway.
     """
     quads = lines.where(is_quad("line")).select(
         "line_id", graph_of("line").alias("graph"), triple_of("line").alias("triple"))
@@ -82,6 +84,8 @@ def _spo(lines: DataFrame, where: Column | None = None,
         spo.object.alias("object"))
     if where is not None:
         parts = parts.where(where)
+    if not once:
+        return parts.select(*keep)
     return once_per_line_id(parts.select("line_id", *keep))
 
 
@@ -96,9 +100,12 @@ def render_quad_lines(lines: DataFrame) -> DataFrame:
 
 
 def distinct_quads(lines: DataFrame) -> DataFrame:
-    """Set semantics: each ``(graph, triple)`` once, with its normalised N-Quads line."""
-    pairs = unique_quad_columns(lines, {"graph": F.col("graph"), "triple": F.col("triple")})
-    return render_quads(pairs.select("graph", "triple").distinct(), "graph", "triple")
+    """Set semantics: each ``(graph, triple)`` once, with its normalised N-Quads line.
+
+    Copies of a line collapse in the same distinct, so no per-line pass is needed.
+    """
+    pairs = lines.where(is_quad("line")).select(graph_of("line").alias("graph"), triple_of("line").alias("triple"))
+    return render_quads(pairs.distinct(), "graph", "triple")
 
 
 def documents_to_quads(docs: DataFrame) -> DataFrame:
@@ -108,7 +115,9 @@ def documents_to_quads(docs: DataFrame) -> DataFrame:
 
 def legacy_document_pieces(lines: DataFrame) -> DataFrame:
     """Per page, the number of pieces the legacy regex split of its body gives."""
-    docs = group_by_graph(unique_quads(lines).select("graph", "triple"))
+    quads = lines.where(is_quad("line")).select(
+        "line_id", graph_of("line").alias("graph"), triple_of("line").alias("triple"))
+    docs = documents_of_lines(quads)
     return docs.select("graph", "n_triples", legacy_piece_count("body").alias("n_pieces"))
 
 
@@ -195,7 +204,8 @@ def namespace_usage(lines: DataFrame) -> DataFrame:
 def type_class_counts(lines: DataFrame) -> DataFrame:
     """``class``, ``n_entities`` (distinct page and subject), ``n_graphs`` from rdf:type statements."""
     typed = _spo(lines, where=(F.col("predicate") == RDF_TYPE) & is_iri_term("object"),
-                 keep=("graph", "subject", "object"))
+                 keep=("graph", "subject", "object"), once=False)
+    # Repeated lines change nothing here: entities and pages are counted distinct.
     entities = typed.select(F.col("object").alias("class"), "graph", "subject").distinct()
     per_graph = entities.groupBy("class", "graph").agg(F.count(F.lit(1)).alias("n"))
     return per_graph.groupBy("class").agg(
@@ -286,9 +296,10 @@ def oversized_graphs(lines: DataFrame, max_triples: int = 1000, max_bytes: int =
 
 def blank_node_reuse(lines: DataFrame) -> DataFrame:
     """Blank-node subject labels used on at least two pages."""
-    quads = unique_quad_columns(lines, {"graph": F.col("graph"), "label": blank_subject_of("triple")},
-                                where=F.col("triple").startswith("_:"))
-    pairs = quads.select("label", "graph").distinct()
+    quads = lines.where(is_quad("line")).select(graph_of("line").alias("graph"), triple_of("line").alias("triple"))
+    # Repeated lines change nothing: pages per label are counted distinct.
+    pairs = quads.where(F.col("triple").startswith("_:")).select(
+        blank_subject_of("triple").alias("label"), "graph").distinct()
     return pairs.groupBy("label").agg(F.count(F.lit(1)).alias("n_graphs")).where("n_graphs >= 2")
 
 
