@@ -18,11 +18,19 @@ from quadsift.operators.lines import once_per_line_id
 from quadsift.plans import stages
 from quadsift.sinks import files
 from quadsift.sources import tables
+from quadsift.sources.text import read_graph_list, read_quad_lines
 
 DEFAULT_LIST_NAME = "saved/nantes-000-000"
 
 
-def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _lines(spark: SparkSession, tables_dir: str, text_paths=None) -> DataFrame:
+    """The corpus: the ``quad_lines`` table, or raw N-Quads text when ``text_paths`` is given.
+
+    Text lines get a ``line_id`` per physical line read (file and position),
+    so each counts once, as table rows sharing a ``line_id`` do.
+    """
+    if text_paths:
+        return read_quad_lines(spark, text_paths).withColumn("line_id", F.monotonically_increasing_id())
     return tables.quad_lines(spark, tables_dir)
 
 
@@ -36,9 +44,13 @@ def find_place_graphs(spark: SparkSession, tables_dir: str,
                       keywords: Iterable[str] = DEFAULT_KEYWORDS,
                       prefixes: Iterable[str] = DEFAULT_POSTAL_PREFIXES,
                       on_malformed: str = "drop", output: str | None = None,
-                      mode: str = "errorifexists") -> DataFrame:
-    """Pages with a line that mentions the place; optionally saved as a graph list."""
-    graphs = stages.find_graphs(_lines(spark, tables_dir), keywords, prefixes, on_malformed)
+                      mode: str = "errorifexists", text_paths=None) -> DataFrame:
+    """Pages with a line that mentions the place; optionally saved as a graph list.
+
+    ``text_paths`` reads raw N-Quads text (files, folders, globs, comma lists,
+    gzip) instead of the table.
+    """
+    graphs = stages.find_graphs(_lines(spark, tables_dir, text_paths), keywords, prefixes, on_malformed)
     if output:
         files.write_graph_list(graphs, output, mode)
     return graphs
@@ -46,10 +58,17 @@ def find_place_graphs(spark: SparkSession, tables_dir: str,
 
 def extract_listed_graphs(spark: SparkSession, tables_dir: str, list_name: str = DEFAULT_LIST_NAME,
                           on_malformed: str = "drop", output: str | None = None,
-                          mode: str = "errorifexists") -> DataFrame:
-    """Every line of the pages of a saved list, unchanged; optionally written as N-Quads text."""
-    graphs = load_graph_list(spark, tables_dir, list_name)
-    lines = stages.extract_graphs(_lines(spark, tables_dir), graphs, on_malformed)
+                          mode: str = "errorifexists", graph_list_paths=None,
+                          text_paths=None) -> DataFrame:
+    """Every line of the pages of a saved list, unchanged; optionally written as N-Quads text.
+
+    ``graph_list_paths`` reads the list from text files written one IRI per
+    line (untrimmed) instead of the ``graph_lists`` table; ``text_paths``
+    reads the corpus from raw N-Quads text.
+    """
+    graphs = (read_graph_list(spark, graph_list_paths) if graph_list_paths
+              else load_graph_list(spark, tables_dir, list_name))
+    lines = stages.extract_graphs(_lines(spark, tables_dir, text_paths), graphs, on_malformed)
     if output:
         files.write_quad_lines(lines, output, mode)
     return lines

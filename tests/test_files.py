@@ -107,3 +107,17 @@ def test_numbered_lines_across_many_splits(spark, scratch_dir):
     for r in rows:
         got.setdefault(os.path.basename(r.file_name), {})[r.line_no] = r.line
     assert got == {f: {i + 1: line for i, line in enumerate(v)} for f, v in expected.items()}
+
+
+def test_stage_jobs_read_raw_text_and_text_lists(spark, scratch_dir):
+    from quadsift.jobs import stages as stage_jobs
+
+    _write(scratch_dir, "dump.nq.gz", SAMPLE + SAMPLE[:1], compress=True)
+    corpus = os.path.join(scratch_dir, "dump.nq.gz")
+    found = stage_jobs.find_place_graphs(spark, "unused", text_paths=corpus,
+                                         output=os.path.join(scratch_dir, "list"))
+    assert sorted(r.graph for r in found.collect()) == ["http://a.example/1", "http://c.example/3"]
+    lines = stage_jobs.extract_listed_graphs(spark, "unused", text_paths=corpus,
+                                             graph_list_paths=os.path.join(scratch_dir, "list"))
+    # The repeated physical line is a separate line of the text and is kept.
+    assert sorted(r.line for r in lines.collect()) == sorted([SAMPLE[0], SAMPLE[0], SAMPLE[2]])
