@@ -106,3 +106,20 @@ def test_document_filter_and_legacy_split(spark, lines):
 def test_fail_mode_of_index_stage(spark, lines):
     with pytest.raises(Exception, match="not an N-Quads statement"):
         stages.index_graphs(lines, on_malformed="fail").collect()
+
+
+def test_keying_operators(lines):
+    from quadsift.operators.hosts import count_by_graph, sum_by_host, with_host
+    from quadsift.operators.lines import split_quads, with_graph, with_quad_parts
+
+    keyed = with_graph(lines)
+    assert keyed.where("graph IS NULL").count() == 0
+    parts = with_quad_parts(lines)
+    assert [r.line_id for r in parts.where("NOT is_quad").collect()] == [5]
+    quads = split_quads(lines, "line_id")
+    assert quads.count() == 8
+    counts = {r.graph: r.n_triples for r in count_by_graph(quads).collect()}
+    assert counts["http://food.example/1"] == 4
+    hosts = {r.host: r.n_triples for r in sum_by_host(count_by_graph(quads)).collect()}
+    assert hosts == {"food.example": 6, "ohio.example": 1, "lyon.example": 1}
+    assert {r.host for r in with_host(quads).collect()} == {"food.example", "ohio.example", "lyon.example"}
