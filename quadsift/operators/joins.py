@@ -32,8 +32,12 @@ def keep_keys(df: DataFrame, keys: DataFrame, on: str = "graph",
     """
     key_set = keys.select(on).where(F.col(on).isNotNull()).distinct()
     # Kept in executor memory (spilling to local disk) while it is measured
-    # and used; its lineage is kept, so a lost block is recomputed.
-    stored = key_set.persist(StorageLevel.MEMORY_AND_DISK)
+    # and used; its lineage is kept, so a lost block is recomputed.  It is
+    # stored spread round-robin, not hash-partitioned by key: a shuffled join
+    # then shuffles both sides, which is what lets adaptive execution split
+    # the partition of a hot page into several tasks.
+    partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    stored = key_set.repartition(partitions).persist(StorageLevel.MEMORY_AND_DISK)
     n, nbytes = string_bytes(stored, on)
     if nbytes + _PER_KEY_OVERHEAD * n <= max_broadcast_bytes:
         return df.join(F.broadcast(stored), on, "left_semi")

@@ -47,3 +47,34 @@ def test_semi_join_broadcasts_small_sets_and_shuffles_large_ones(spark):
     assert "BroadcastHashJoin" in _plan(small)
     large = keep_graphs(lines, keys, max_broadcast_bytes=0)
     assert sorted(r.line_id for r in large.collect()) == sorted(r.line_id for r in small.collect())
+
+
+def test_shuffled_semi_join_splits_a_hot_page(spark):
+    from pyspark.sql import functions as F
+
+    # Made-up rows: one page holds a third of them.
+    rows = spark.range(120000).select(
+        F.col("id").alias("line_id"),
+        F.when(F.col("id") % 3 == 0, F.lit("http://hot.example/catalogue"))
+        .otherwise(F.concat(F.lit("http://p.example/"), (F.col("id") % 3000).cast("string"))).alias("graph"),
+        F.sha2(F.col("id").cast("string"), 512).alias("triple"))
+    settings = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    old = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        kept = keep_graphs(rows, rows.select("graph"), max_broadcast_bytes=0)
+        assert len(kept.collect()) == 120000
+        assert "SortMergeJoin(skew=true)" in _plan(kept)
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
