@@ -71,13 +71,19 @@ def sample_graphs(lines: DataFrame, fraction: float = 0.01, seed: int = 42) -> D
 
 # Pages with fewer distinct (normalised) statements are not compared.
 NEAR_DUPLICATE_MIN_SET = 10
-# MinHash signature: BANDS bands of ROWS hashes each.  A pair with Jaccard J
-# becomes a candidate with probability 1 - (1 - J**ROWS)**BANDS: above
-# 0.99999 at J = 0.9 for 4 x 16.  Candidates are then checked exactly.
+# MinHash signature length.  The share of equal positions estimates the
+# Jaccard similarity with standard error sqrt(J(1-J)/256) <= 0.032, about
+# 0.019 near J = 0.9, so estimates stay well within 0.1.
+MINHASH_SIZE = 256
+# Candidate pairs: pages sharing one of BANDS bucket keys, each built from
+# ROWS signature positions.  A pair with Jaccard J becomes a candidate with
+# probability 1 - (1 - J**ROWS)**BANDS: above 0.9999999 at J = 0.9.
 MINHASH_ROWS = 4
 MINHASH_BANDS = 16
-# Exact Jaccard needed to report a pair.
-NEAR_DUPLICATE_MIN_JACCARD = 0.8
+# Estimated similarity needed to report a pair: halfway between the
+# similarity that must be reported (0.9) and the one that must not (0.7),
+# about five standard errors from each.
+NEAR_DUPLICATE_MIN_SIMILARITY = 0.8
 
 # A blank-node label: '_:' up to the next space.
 BLANK_LABEL_PATTERN = r"_:[^ ]*"
@@ -91,35 +97,40 @@ def page_statement_sets(lines: DataFrame) -> DataFrame:
     return quads.select("graph", norm.alias("s")).distinct()
 
 
-def near_duplicate_pages(lines: DataFrame, min_jaccard: float = NEAR_DUPLICATE_MIN_JACCARD,
+def page_signatures(lines: DataFrame, size: int = MINHASH_SIZE) -> DataFrame:
+    """``graph``, ``n``, ``sig``: statement-set size and MinHash signature of every page.
+
+    One partially aggregated ``groupBy('graph')`` of ``size`` minimums: a page
+    holding a large share of the corpus is one key of a map-side combine.
+    """
+    sets = page_statement_sets(lines).select("graph", F.xxhash64("s").alias("h"))
+    agg = sets.groupBy("graph").agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.min(F.xxhash64("h", F.lit(i))).alias(f"m{i}") for i in range(size)])
+    return agg.select("graph", "n", F.array(*[F.col(f"m{i}") for i in range(size)]).alias("sig"))
+
+
+def near_duplicate_pages(lines: DataFrame, min_similarity: float = NEAR_DUPLICATE_MIN_SIMILARITY,
                          min_set: int = NEAR_DUPLICATE_MIN_SET) -> DataFrame:
     """``graph_a``, ``graph_b``, ``similarity``: page pairs whose statement sets nearly coincide.
 
-    MinHash signatures (one partial ``min`` aggregate per hash) are cut into
-    bands; pages sharing a band bucket become candidate pairs, whose exact
-    Jaccard similarity is then computed from their statement sets.  Pairs are
-    only formed inside a shared bucket, never across all pages.
+    Pages become candidate pairs only when they share a band bucket of their
+    MinHash signatures; a candidate's similarity is the share of equal
+    signature positions.  Every join is on one-row-per-page tables, so no
+    statement-level data meets in one task, however large a page is.
     """
-    sets = page_statement_sets(lines).withColumn("h", F.xxhash64("s"))
-    sizes = sets.groupBy("graph").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") >= min_set)
-    k = MINHASH_ROWS * MINHASH_BANDS
-    eligible = sets.join(sizes.select("graph"), "graph")
-    sig = eligible.groupBy("graph").agg(*[F.min(F.xxhash64("h", F.lit(i))).alias(f"m{i}") for i in range(k)])
+    sig = page_signatures(lines).where(F.col("n") >= min_set).select("graph", "sig")
     bands = sig.select("graph", F.explode(F.array(*[
         F.struct(F.lit(b).alias("band"),
-                 F.xxhash64(*[F.col(f"m{b * MINHASH_ROWS + r}") for r in range(MINHASH_ROWS)]).alias("key"))
+                 F.xxhash64(*[F.col("sig")[b * MINHASH_ROWS + r] for r in range(MINHASH_ROWS)]).alias("key"))
         for b in range(MINHASH_BANDS)])).alias("bk")).select("graph", "bk.band", "bk.key")
     a = bands.select(F.col("graph").alias("graph_a"), "band", "key")
     b = bands.select(F.col("graph").alias("graph_b"), "band", "key")
     pairs = a.join(b, ["band", "key"]).where(F.col("graph_a") < F.col("graph_b")) \
         .select("graph_a", "graph_b").distinct()
-    sa = eligible.select(F.col("graph").alias("graph_a"), "s")
-    sb = eligible.select(F.col("graph").alias("graph_b"), "s")
-    inter = pairs.join(sa, "graph_a").join(sb, ["graph_b", "s"]).groupBy("graph_a", "graph_b").agg(
-        F.count(F.lit(1)).alias("inter"))
-    size_a = sizes.select(F.col("graph").alias("graph_a"), F.col("size").alias("na"))
-    size_b = sizes.select(F.col("graph").alias("graph_b"), F.col("size").alias("nb"))
-    scored = inter.join(size_a, "graph_a").join(size_b, "graph_b").select(
-        "graph_a", "graph_b",
-        (F.col("inter") / (F.col("na") + F.col("nb") - F.col("inter"))).alias("similarity"))
-    return scored.where(F.col("similarity") >= F.lit(min_jaccard))
+    sa = sig.select(F.col("graph").alias("graph_a"), F.col("sig").alias("sa"))
+    sb = sig.select(F.col("graph").alias("graph_b"), F.col("sig").alias("sb"))
+    equal = F.size(F.filter(F.zip_with("sa", "sb", lambda x, y: x == y), lambda e: e))
+    scored = pairs.join(sa, "graph_a").join(sb, "graph_b").select(
+        "graph_a", "graph_b", (equal / F.lit(float(MINHASH_SIZE))).alias("similarity"))
+    return scored.where(F.col("similarity") >= F.lit(min_similarity))
