@@ -23,6 +23,17 @@ DEFAULT_MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 _PER_KEY_OVERHEAD = 48
 
 
+def _stored(table: DataFrame) -> DataFrame:
+    """``table`` computed once and kept in executor storage (spilling to disk), lineage intact.
+
+    It is kept spread round-robin rather than hash-partitioned by key: a
+    shuffled join then shuffles both sides, which is what lets adaptive
+    execution split the partition of a hot page into several tasks.
+    """
+    partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return table.repartition(partitions).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def keep_keys(df: DataFrame, keys: DataFrame, on: str = "graph",
               max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> DataFrame:
     """Rows of ``df`` whose ``on`` value is in ``keys``.
@@ -30,14 +41,7 @@ def keep_keys(df: DataFrame, keys: DataFrame, on: str = "graph",
     Repeated keys do not multiply rows; repeated rows of ``df`` survive; NULL
     never matches.
     """
-    key_set = keys.select(on).where(F.col(on).isNotNull()).distinct()
-    # Kept in executor memory (spilling to local disk) while it is measured
-    # and used; its lineage is kept, so a lost block is recomputed.  It is
-    # stored spread round-robin, not hash-partitioned by key: a shuffled join
-    # then shuffles both sides, which is what lets adaptive execution split
-    # the partition of a hot page into several tasks.
-    partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    stored = key_set.repartition(partitions).persist(StorageLevel.MEMORY_AND_DISK)
+    stored = _stored(keys.select(on).where(F.col(on).isNotNull()).distinct())
     n, nbytes = string_bytes(stored, on)
     if nbytes + _PER_KEY_OVERHEAD * n <= max_broadcast_bytes:
         return df.join(F.broadcast(stored), on, "left_semi")
@@ -48,3 +52,23 @@ def keep_graphs(df: DataFrame, graphs: DataFrame,
                 max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> DataFrame:
     """Rows of ``df`` on the pages listed in ``graphs`` (column ``graph``)."""
     return keep_keys(df, graphs, "graph", max_broadcast_bytes)
+
+
+
+def lookup(df: DataFrame, table: DataFrame, on: str,
+           max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> DataFrame:
+    """Rows of ``df`` with a match in ``table`` (one row per key), extended by its columns.
+
+    Like ``keep_keys``, the table is computed once, kept spread round-robin,
+    and measured (bytes of its string columns plus eight per other value);
+    it is broadcast under ``max_broadcast_bytes``, else joined by a shuffle
+    whose hot partitions adaptive execution can split.
+    """
+    stored = _stored(table.where(F.col(on).isNotNull()))
+    sizes = [F.coalesce(F.sum(F.octet_length(c)), F.lit(0)) if t == "string" else F.count(c) * F.lit(8)
+             for c, t in stored.dtypes]
+    row = stored.agg(F.count(F.lit(1)).alias("n"), *[s.alias(f"b{i}") for i, s in enumerate(sizes)]).first()
+    nbytes = sum(int(row[f"b{i}"] or 0) for i in range(len(sizes))) + _PER_KEY_OVERHEAD * int(row["n"] or 0)
+    if nbytes <= max_broadcast_bytes:
+        return df.join(F.broadcast(stored), on)
+    return df.join(stored, on)

@@ -11,7 +11,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadsift.operators.joins import keep_graphs
+from quadsift.operators.joins import lookup
 from quadsift.operators.lines import quarantine_malformed, unique_quad_columns
 from quadsift.plans.sql_common import with_quads
 
@@ -64,14 +64,14 @@ def exact_duplicate_pages(lines: DataFrame) -> DataFrame:
     groups = prints.groupBy(*fp).agg(F.min("graph").alias("group_graph"), F.count(F.lit(1)).alias("size")) \
         .where("size >= 2")
     members = prints.join(groups, fp).select("graph", "group_graph", "n_triples")
-    # Statement counts of the candidate pages only.
+    # Statement counts of the candidate pages only, each tagged with its group.
     quads = unique_quad_columns(lines, {"graph": F.col("graph"), "triple": F.col("triple")})
-    counts = keep_graphs(quads, members.select("graph")).groupBy("graph", "triple").agg(
-        F.count(F.lit(1)).alias("m")).persist(StorageLevel.MEMORY_AND_DISK)
+    tagged = lookup(quads, members.select("graph", "group_graph"), "graph")
+    counts = tagged.groupBy("group_graph", "graph", "triple").agg(F.count(F.lit(1)).alias("m")) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
     distinct_per_page = counts.groupBy("graph").agg(F.count(F.lit(1)).alias("n_distinct"))
-    mine = counts.join(members.select("graph", "group_graph"), "graph")
-    rep = counts.select(F.col("graph").alias("group_graph"), "triple", "m")
-    matched = mine.join(rep, ["group_graph", "triple", "m"]).groupBy("graph").agg(
+    rep = counts.where(F.col("graph") == F.col("group_graph")).select("group_graph", "triple", "m")
+    matched = counts.join(rep, ["group_graph", "triple", "m"]).groupBy("graph").agg(
         F.count(F.lit(1)).alias("n_matched"))
     verified = members.join(distinct_per_page, "graph").join(matched, "graph") \
         .where(F.col("n_matched") == F.col("n_distinct"))
