@@ -54,7 +54,6 @@ def keep_graphs(df: DataFrame, graphs: DataFrame,
     return keep_keys(df, graphs, "graph", max_broadcast_bytes)
 
 
-
 def lookup(df: DataFrame, table: DataFrame, on: str,
            max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> DataFrame:
     """Rows of ``df`` with a match in ``table`` (one row per key), extended by its columns.

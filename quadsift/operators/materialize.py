@@ -1,10 +1,10 @@
-"""Cutting lineage and measuring intermediate results.
+"""Cutting lineage, stored job state, and measuring intermediate results.
 
-Intermediate sets that later steps consult several times (the pages selected
-by a first pass, the link graph of an iterative job) are written once to the
-cluster's shared checkpoint folder, named by ``spark.checkpoint.dir`` or set on
-the SparkContext.  Checkpointed data is reliable: a lost executor does not
-force recomputation from the raw corpus.
+Iterative jobs (link rank, connected components) write their per-round
+tables to the cluster's shared checkpoint folder, named by
+``spark.checkpoint.dir`` or set on the SparkContext; incremental and
+streaming jobs keep their state in folders under it.  Checkpointed data is
+reliable: a lost executor does not force recomputation from the raw corpus.
 """
 
 from __future__ import annotations
@@ -40,13 +40,6 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame | None:
-    """Eagerly checkpoint ``df``; None when the session has no checkpoint folder."""
-    if checkpoint_dir(df.sparkSession) is None:
-        return None
-    return df.checkpoint(eager=True)
-
-
 def require_checkpoint_dir(spark: SparkSession) -> str:
     d = checkpoint_dir(spark)
     if d is None:
