@@ -82,7 +82,8 @@ def place_page_classifier(lines: DataFrame, labels: DataFrame, model_dir: str |
     (``FOLDS``-fold cross-fitting by a hash of the page IRI), so their
     accuracy is honest held-out accuracy; other pages use a model trained on
     all labels.  With ``model_dir`` the final model and its feature list are
-    saved; ``report`` (a dict) receives held-out and fixed-test accuracy.
+    saved, with the held-out and fixed-test accuracy next to them;
+    ``report`` (a dict) receives the same figures.
     """
     feats = page_features(lines)
     latest = latest_labels(labels).select("graph", F.col("about_place").cast("double").alias("label"))
@@ -107,12 +108,17 @@ def place_page_classifier(lines: DataFrame, labels: DataFrame, model_dir: str |
         oof = held_out[0]
         for h in held_out[1:]:
             oof = oof.unionByName(h)
-        if report is not None:
+        if report is not None or model_dir:
             row = oof.agg(F.avg((F.col("p") == F.col("label")).cast("double")).alias("acc"),
                           F.avg((F.col("fixed_test") == F.col("label")).cast("double")).alias("fixed"),
                           F.avg("label").alias("pos"), F.count(F.lit(1)).alias("n")).first()
-            report.update({"held_out_accuracy": row["acc"], "fixed_test_accuracy": row["fixed"],
-                           "majority_share": max(row["pos"], 1 - row["pos"]), "n_labelled": row["n"]})
+            figures = {"held_out_accuracy": row["acc"], "fixed_test_accuracy": row["fixed"],
+                       "majority_share": max(row["pos"], 1 - row["pos"]), "n_labelled": row["n"]}
+            if report is not None:
+                report.update(figures)
+            if model_dir:
+                lines.sparkSession.createDataFrame([(json.dumps(figures),)], "report string") \
+                    .coalesce(1).write.text(f"{model_dir.rstrip('/')}/report")
         scored = scored_all.join(oof.select("graph", F.col("p").alias("p_oof")), "graph", "left") \
             .select("graph", F.coalesce("p_oof", "p").alias("p"))
     else:

@@ -24,6 +24,8 @@ def test_classifier_beats_fixed_test_and_majority(spark, scratch_dir):
     assert report["held_out_accuracy"] >= report["majority_share"]
     assert load_place_classifier(model_dir) is not None
     assert os.path.isdir(os.path.join(model_dir, "features"))
+    saved = spark.read.text(os.path.join(model_dir, "report")).first()[0]
+    assert "held_out_accuracy" in saved and "fixed_test_accuracy" in saved
 
 
 def test_topics_cover_every_page_once_and_repeat(spark):
