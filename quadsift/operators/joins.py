@@ -23,12 +23,17 @@ DEFAULT_MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 _PER_KEY_OVERHEAD = 48
 
 
-def _stored(table: DataFrame) -> DataFrame:
-    """``table`` computed once and kept in executor storage (spilling to disk), lineage intact.
+def _kept(table: DataFrame) -> DataFrame:
+    """``table`` computed once and kept in executor storage (spilling to disk), lineage intact."""
+    return table.persist(StorageLevel.MEMORY_AND_DISK)
 
-    It is kept spread round-robin rather than hash-partitioned by key: a
-    shuffled join then shuffles both sides, which is what lets adaptive
-    execution split the partition of a hot page into several tasks.
+
+def _spread(table: DataFrame) -> DataFrame:
+    """A kept table re-spread round-robin for a shuffled join.
+
+    A table that arrives hash-partitioned by the key would enter the join
+    without a shuffle of its own, and adaptive execution only splits a hot
+    partition when both sides are shuffled; spreading it restores that.
     """
     partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return table.repartition(partitions).persist(StorageLevel.MEMORY_AND_DISK)
@@ -41,11 +46,11 @@ def keep_keys(df: DataFrame, keys: DataFrame, on: str = "graph",
     Repeated keys do not multiply rows; repeated rows of ``df`` survive; NULL
     never matches.
     """
-    stored = _stored(keys.select(on).where(F.col(on).isNotNull()).distinct())
+    stored = _kept(keys.select(on).where(F.col(on).isNotNull()).distinct())
     n, nbytes = string_bytes(stored, on)
     if nbytes + _PER_KEY_OVERHEAD * n <= max_broadcast_bytes:
         return df.join(F.broadcast(stored), on, "left_semi")
-    return df.join(stored, on, "left_semi")
+    return df.join(_spread(stored), on, "left_semi")
 
 
 def keep_graphs(df: DataFrame, graphs: DataFrame,
@@ -63,11 +68,11 @@ def lookup(df: DataFrame, table: DataFrame, on: str,
     it is broadcast under ``max_broadcast_bytes``, else joined by a shuffle
     whose hot partitions adaptive execution can split.
     """
-    stored = _stored(table.where(F.col(on).isNotNull()))
+    stored = _kept(table.where(F.col(on).isNotNull()))
     sizes = [F.coalesce(F.sum(F.octet_length(c)), F.lit(0)) if t == "string" else F.count(c) * F.lit(8)
              for c, t in stored.dtypes]
     row = stored.agg(F.count(F.lit(1)).alias("n"), *[s.alias(f"b{i}") for i, s in enumerate(sizes)]).first()
     nbytes = sum(int(row[f"b{i}"] or 0) for i in range(len(sizes))) + _PER_KEY_OVERHEAD * int(row["n"] or 0)
     if nbytes <= max_broadcast_bytes:
         return df.join(F.broadcast(stored), on)
-    return df.join(stored, on)
+    return df.join(_spread(stored), on)

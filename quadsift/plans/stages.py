@@ -97,7 +97,9 @@ def index_graphs(lines: DataFrame, on_malformed: str = "drop") -> DataFrame:
     Lines that are not statements are dropped, or fail the job with
     ``on_malformed='fail'``.
     """
-    return documents_of_lines(_quads(drop_malformed(lines, on_malformed)))
+    if on_malformed != "drop":
+        lines = drop_malformed(lines, on_malformed)
+    return documents_of_lines(_quads(lines))
 
 
 def country_graphs(lines: DataFrame, predicate: str = VCARD_COUNTRY,
@@ -125,7 +127,7 @@ def refine_graphs(lines: DataFrame, predicate: str = VCARD_COUNTRY,
     no page is ever held in one record.
     """
     lines = drop_malformed(lines, on_malformed)
-    quads = lines.select("line_id", graph_of("line").alias("graph"), triple_of("line").alias("triple"))
+    quads = _quads(lines)
     kept = keep_graphs(quads, _graphs_stating(lines, predicate, value))
     return once_per_line_id(kept).select("line_id", "graph", render_line("triple", "graph").alias("line"))
 
