@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quadsift.functions.terms import graph_of, host_of, is_quad, triple_of
 from quadsift.operators.lines import unique_quad_columns
-from quadsift.plans.profile import _spo, triples_per_graph
+from quadsift.plans.profile import statement_parts, triples_per_graph
 
 QUANTILE_LEVELS = (0.5, 0.9, 0.99, 0.999)
 
@@ -48,7 +48,7 @@ def approx_frequent_predicates(lines: DataFrame, min_share: float = 0.01) -> Dat
     Counts per predicate are partial aggregates (the predicate vocabulary is
     small next to the corpus); the total comes from the same pass.
     """
-    spo = _spo(lines, keep=("predicate",))
+    spo = statement_parts(lines, keep=("predicate",))
     counts = spo.groupBy("predicate").agg(F.count(F.lit(1)).alias("n"))
     total_quads = unique_quad_columns(lines, {}).count()
     if total_quads == 0:

@@ -67,7 +67,7 @@ DATATYPE_PATTERN = r'"\^\^(<[^>]*>)\z'
 NAMESPACE_PATTERN = r"^<(.*[#/])[^#/]*>\z"
 
 
-def _spo(lines: DataFrame, where: Column | None = None,
+def statement_parts(lines: DataFrame, where: Column | None = None,
          keep: tuple[str, ...] = ("graph", "subject", "predicate", "object"), once: bool = True) -> DataFrame:
     """Quads split into ``subject``, ``predicate``, ``object``; unparsable triples skipped.
 
@@ -184,7 +184,7 @@ def _graphs_and_quads(df: DataFrame, key: str) -> DataFrame:
 
 def predicate_usage(lines: DataFrame) -> DataFrame:
     """``predicate``, ``n_triples``, ``n_graphs``, ``n_hosts``."""
-    spo = _spo(lines, keep=("predicate", "graph"))
+    spo = statement_parts(lines, keep=("predicate", "graph"))
     per_graph = spo.groupBy("predicate", "graph").agg(F.count(F.lit(1)).alias("n"))
     per_host = per_graph.groupBy("predicate", host_of("graph").alias("host")).agg(
         F.sum("n").alias("n"), F.count(F.lit(1)).alias("g"))
@@ -196,14 +196,14 @@ def predicate_usage(lines: DataFrame) -> DataFrame:
 
 def namespace_usage(lines: DataFrame) -> DataFrame:
     """``namespace``, ``n_triples``, ``n_graphs`` per predicate namespace."""
-    spo = _spo(lines, where=F.col("predicate").rlike(NAMESPACE_PATTERN), keep=("predicate", "graph"))
+    spo = statement_parts(lines, where=F.col("predicate").rlike(NAMESPACE_PATTERN), keep=("predicate", "graph"))
     ns = spo.select(F.regexp_extract("predicate", NAMESPACE_PATTERN, 1).alias("namespace"), "graph")
     return _graphs_and_quads(ns, "namespace")
 
 
 def type_class_counts(lines: DataFrame) -> DataFrame:
     """``class``, ``n_entities`` (distinct page and subject), ``n_graphs`` from rdf:type statements."""
-    typed = _spo(lines, where=(F.col("predicate") == RDF_TYPE) & is_iri_term("object"),
+    typed = statement_parts(lines, where=(F.col("predicate") == RDF_TYPE) & is_iri_term("object"),
                  keep=("graph", "subject", "object"), once=False)
     # Repeated lines change nothing here: entities and pages are counted distinct.
     entities = typed.select(F.col("object").alias("class"), "graph", "subject").distinct()
@@ -234,7 +234,7 @@ def datatype_counts(lines: DataFrame) -> DataFrame:
 
 def country_value_variants(lines: DataFrame) -> DataFrame:
     """Every written country value per country predicate, with statement and page counts."""
-    spo = _spo(lines, where=F.col("predicate").isin(*COUNTRY_PREDICATES), keep=("graph", "predicate", "object"))
+    spo = statement_parts(lines, where=F.col("predicate").isin(*COUNTRY_PREDICATES), keep=("graph", "predicate", "object"))
     per_graph = spo.groupBy("predicate", F.col("object").alias("value"), "graph").agg(
         F.count(F.lit(1)).alias("n"))
     return per_graph.groupBy("predicate", "value").agg(
@@ -246,7 +246,7 @@ POSTAL_CODE_PATTERN = r'(?s)^[^"]*"(.*)"'
 
 def postal_code_prefix_profile(lines: DataFrame) -> DataFrame:
     """Statements and pages per two-character prefix of postal codes, all spellings."""
-    spo = _spo(lines, where=F.col("predicate").isin(*POSTAL_PREDICATES)
+    spo = statement_parts(lines, where=F.col("predicate").isin(*POSTAL_PREDICATES)
                & F.col("object").rlike(POSTAL_CODE_PATTERN), keep=("graph", "object"))
     code = F.trim(F.regexp_extract("object", POSTAL_CODE_PATTERN, 1))
     prefixed = spo.select(F.left(code, F.lit(2)).alias("prefix"), "graph")
@@ -262,7 +262,7 @@ def address_records(lines: DataFrame) -> DataFrame:
         "street": STREET_PREDICATES,
     }
     every = [p for preds in fields.values() for p in preds]
-    rows = _spo(lines, where=F.col("predicate").isin(*every))
+    rows = statement_parts(lines, where=F.col("predicate").isin(*every))
     # The few values of an entity are gathered in hash-aggregated sets and
     # the smallest taken; min() over strings would sort the input instead.
     return rows.groupBy("graph", "subject").agg(
@@ -274,7 +274,7 @@ def place_entities(lines: DataFrame, keyword: str = "Nantes", prefix: str = "44"
     """Entities whose locality contains the keyword or whose postal code starts with the prefix."""
     by_locality = F.col("predicate").isin(*LOCALITY_PREDICATES) & F.col("object").contains(keyword)
     by_postal = F.col("predicate").isin(*POSTAL_PREDICATES) & F.col("object").startswith('"' + prefix)
-    flags = _spo(lines, where=by_locality | by_postal).groupBy("graph", "subject").agg(
+    flags = statement_parts(lines, where=by_locality | by_postal).groupBy("graph", "subject").agg(
         F.max(by_locality).alias("loc"), F.max(by_postal).alias("post"))
     matched = (F.when(F.col("loc") & F.col("post"), F.lit("both"))
                .when(F.col("loc"), F.lit("locality")).otherwise(F.lit("postal_code")))

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadsift.functions.place import contains_keyword, has_postal_prefix, states_country
+from quadsift.functions.place import contains_keyword, has_postal_prefix, mentions_place, states_country
 from quadsift.functions.terms import graph_of, has_graph, host_of, is_quad, triple_of
 from quadsift.operators.lines import once_per_line_id
-from quadsift.plans.sql_common import france, host, place, with_quads
+from quadsift.plans.profile import LOCALITY_PREDICATES, POSTAL_CODE_PATTERN, POSTAL_PREDICATES, statement_parts
+from quadsift.plans.sql_common import SPO_CTE, france, host, place, with_quads
 
 
 def _page_flags(lines: DataFrame) -> DataFrame:
@@ -69,6 +70,31 @@ def extraction_funnel(lines: DataFrame) -> DataFrame:
     return out
 
 
+def missed_place_pages(lines: DataFrame, keyword: str = "Nantes", prefix: str = "44") -> DataFrame:
+    """Pages an address places in the place although the fixed first-stage test misses them.
+
+    An entity is placed by a locality value naming the place in any letter
+    case, or by a postal code starting with the prefix once quotes and
+    surrounding spaces are removed.  Pages with such an entity but no line
+    that mentions the place are listed with ``host`` and which evidence
+    (``by_locality``, ``by_postal_code``) they carry.
+    """
+    spo = statement_parts(lines, where=F.col("predicate").isin(*LOCALITY_PREDICATES, *POSTAL_PREDICATES),
+               keep=("graph", "predicate", "object"), once=False)
+    code = F.trim(F.regexp_extract("object", POSTAL_CODE_PATTERN, 1))
+    placed = spo.select(
+        "graph",
+        (F.col("predicate").isin(*LOCALITY_PREDICATES) & F.lower("object").contains(keyword.lower()))
+        .alias("loc"),
+        (F.col("predicate").isin(*POSTAL_PREDICATES) & code.startswith(prefix)).alias("post"))
+    evidence = placed.where("loc OR post").groupBy("graph").agg(
+        F.max("loc").alias("by_locality"), F.max("post").alias("by_postal_code"))
+    found = lines.where(has_graph("line") & mentions_place("line", (keyword,), (prefix,))) \
+        .select(graph_of("line").alias("graph"))
+    return evidence.join(found.distinct(), "graph", "left_anti").select(
+        "graph", host_of("graph").alias("host"), "by_locality", "by_postal_code")
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements of the results.
 # ---------------------------------------------------------------------------
@@ -99,3 +125,20 @@ UNION ALL SELECT 8, 'country_statements', (SELECT count(*) FROM quads WHERE grap
 UNION ALL SELECT 9, 'country_hosts', (SELECT count(DISTINCT {host('graph')}) FROM cp)
 """, f"pp AS (SELECT DISTINCT graph FROM uniq WHERE graph IS NOT NULL AND {place('line')})",
     f"cp AS (SELECT graph FROM pp WHERE graph IN (SELECT graph FROM quads WHERE {france('triple')}))")
+
+MISSED_PLACE_PAGES_SQL = with_quads(f"""
+SELECT e.graph, {host('e.graph')} AS host, e.by_locality, e.by_postal_code
+FROM (
+  SELECT graph,
+    bool_or(predicate IN ('<http://www.w3.org/2006/vcard/ns#locality>', '<http://schema.org/addressLocality>',
+                          '<https://schema.org/addressLocality>') AND contains(lower(object), 'nantes'))
+      AS by_locality,
+    bool_or(predicate IN ('<http://www.w3.org/2006/vcard/ns#postal-code>', '<http://schema.org/postalCode>',
+                          '<https://schema.org/postalCode>')
+            AND regexp_matches(object, '(?s)^[^"]*"(.*)"')
+            AND starts_with(trim(regexp_extract(object, '(?s)^[^"]*"(.*)"', 1), ' '), '44')) AS by_postal_code
+  FROM spo GROUP BY graph
+) e
+WHERE (e.by_locality OR e.by_postal_code)
+  AND e.graph NOT IN (SELECT graph FROM uniq WHERE graph IS NOT NULL AND {place('line')})
+""", SPO_CTE)

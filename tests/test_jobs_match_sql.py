@@ -73,6 +73,7 @@ CASES = [
     (link_jobs.same_as_clusters, links.SAME_AS_CLUSTERS_SQL),
     (report_jobs.place_page_report, reports.PLACE_PAGE_REPORT_SQL),
     (report_jobs.extraction_funnel, reports.EXTRACTION_FUNNEL_SQL),
+    (report_jobs.missed_place_pages, reports.MISSED_PLACE_PAGES_SQL),
 ]
 
 
