@@ -93,6 +93,20 @@ def dump_file_reconciliation(manifest: DataFrame, lines: DataFrame) -> DataFrame
     return joined.select("file_id", "file_name", "declared_lines", n.alias("actual_lines"), status.alias("status"))
 
 
+def require_complete_dump_files(manifest: DataFrame, lines: DataFrame,
+                                accept: tuple[str, ...] = ("ok", "undeclared"), shown: int = 20) -> None:
+    """Gate for downstream jobs: raise when a manifest file was read short or long.
+
+    Only the failing files (at most ``shown`` of them) reach the Spark driver,
+    to name them in the error.
+    """
+    bad = dump_file_reconciliation(manifest, lines).where(~F.col("status").isin(*accept))
+    rows = bad.orderBy("file_id").limit(shown).collect()
+    if rows:
+        listed = ", ".join(f"{r.file_name} ({r.status}: {r.actual_lines} of {r.declared_lines})" for r in rows)
+        raise ValueError(f"dump files not complete: {listed}")
+
+
 def late_dump_files(manifest: DataFrame, max_delay_hours: float = 48) -> DataFrame:
     """Files whose landing came more than ``max_delay_hours`` after publication."""
     delay = (F.unix_micros("landed_at") - F.unix_micros("published_at")) / F.lit(3600.0 * 1e6)

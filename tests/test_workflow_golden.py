@@ -123,3 +123,18 @@ def test_keying_operators(lines):
     hosts = {r.host: r.n_triples for r in sum_by_host(count_by_graph(quads)).collect()}
     assert hosts == {"food.example": 6, "ohio.example": 1, "lyon.example": 1}
     assert {r.host for r in with_host(quads).collect()} == {"food.example", "ohio.example", "lyon.example"}
+
+
+def test_manifest_gate_names_incomplete_files(spark):
+    from quadsift.plans.quality import require_complete_dump_files
+
+    # Made-up manifest: file 1 declares three lines but two were delivered.
+    manifest = spark.createDataFrame(
+        [(1, "dump-1.nq.gz", 3), (2, "dump-2.nq.gz", 1), (3, "dump-3.nq.gz", None)],
+        "file_id bigint, file_name string, declared_lines bigint")
+    rows = [(1, 1, 1, "a"), (2, 1, 2, "b"), (2, 1, 2, "b"), (3, 2, 1, "c")]
+    lines = spark.createDataFrame(rows, "line_id bigint, file_id bigint, line_no bigint, line string")
+    with pytest.raises(ValueError, match="dump-1.nq.gz"):
+        require_complete_dump_files(manifest, lines)
+    require_complete_dump_files(manifest, lines, accept=("ok", "undeclared", "short"))
+
