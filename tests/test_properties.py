@@ -104,3 +104,35 @@ def test_hosts_follow_the_rules(spark, graphs):
     df = spark.createDataFrame([(g,) for g in graphs], "graph string")
     for r in df.select("graph", host_of("graph").alias("h")).collect():
         assert r.h == host_rule(r.graph), r.graph
+
+
+# Made-up statement parts: terms, and literals holding the separator, brackets and escapes.
+TERMS = st.sampled_from(["<s>", "_:b1", "<http://x/p>", '"a . b"', '"x<y>"', '"q\\" . "', '"plain"@en',
+                         "<o . o>", '"t"^^<http://x/d>', "_:b2"])
+STATEMENTS = st.lists(st.tuples(TERMS, TERMS, TERMS).map(" ".join), min_size=1, max_size=8)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(STATEMENTS, min_size=1, max_size=5))
+def test_documents_split_back_into_the_same_bag(spark, pages):
+    from collections import Counter
+
+    from quadsift.operators.documents import documents_of_lines, ungroup
+
+    rows = [(i * 100 + j, f"http://g{i}.example/", t) for i, page in enumerate(pages) for j, t in enumerate(page)]
+    quads = spark.createDataFrame(rows, "line_id bigint, graph string, triple string")
+    back = ungroup(documents_of_lines(quads)).collect()
+    assert Counter((r.graph, r.triple) for r in back) == Counter((g, t) for _, g, t in rows)
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    import os
+
+    from conftest import data_root
+    from quadsift.plans import profile, stages
+
+    lines = spark.read.parquet(os.path.join(data_root(), "odd", "quad_lines.parquet"))
+    for job in (stages.index_graphs, profile.triples_per_graph, profile.predicate_usage, stages.place_report):
+        one = sorted(tuple(r) for r in job(lines.repartition(1)).collect())
+        many = sorted(tuple(r) for r in job(lines.repartition(13, "line_no")).collect())
+        assert one == many, job.__name__
