@@ -38,13 +38,14 @@ def page_features(lines: DataFrame) -> DataFrame:
     keyed = lines.where(has_graph("line")).select(
         graph_of("line").alias("graph"), "line", triple_of("line").alias("triple"), is_quad("line").alias("q"))
     spo = SpoParts("triple")
-    parts = keyed.select("graph", "line", "q", spo.predicate.alias("p"), spo.object.alias("o"))
+    parts = keyed.select("graph", "line", "triple", "q", spo.predicate.alias("p"), spo.object.alias("o"))
     value = _object_value(F.col("o"))
     flags = {
         "fixed_mention": mentions_place("line"),
         "fixed_country": states_country("line"),
-        "kw_exact": F.col("line").contains("Nantes"),
-        "kw_any_case": F.lower(F.col("line")).contains("nantes"),
+        # Keyword features read the statement only, not the page's own IRI.
+        "kw_exact": F.coalesce(F.col("triple"), F.lit("")).contains("Nantes"),
+        "kw_any_case": F.lower(F.coalesce(F.col("triple"), F.lit(""))).contains("nantes"),
         "postal_44": has_postal_prefix("line", ("44",)),
         "postal_44_loose": F.col("p").isin(*POSTAL_PREDICATES) & F.trim(F.regexp_extract("o", r'(?s)^"(.*)"', 1))
         .startswith("44"),
