@@ -121,3 +121,13 @@ def test_stage_jobs_read_raw_text_and_text_lists(spark, scratch_dir):
                                              graph_list_paths=os.path.join(scratch_dir, "list"))
     # The repeated physical line is a separate line of the text and is kept.
     assert sorted(r.line for r in lines.collect()) == sorted([SAMPLE[0], SAMPLE[0], SAMPLE[2]])
+
+
+def test_compressed_quad_lines_round_trip(spark, scratch_dir):
+    lines = spark.createDataFrame([(s,) for s in SAMPLE], "line string")
+    out = os.path.join(scratch_dir, "gz")
+    files.write_quad_lines(lines, out, compression="gzip")
+    assert any(name.endswith(".gz") for name in os.listdir(out))
+    assert sorted(r.line for r in text.read_quad_lines(spark, out).collect()) == sorted(SAMPLE)
+    with pytest.raises(ValueError):
+        files.write_quad_lines(lines, out, mode="overwrite")
