@@ -77,3 +77,29 @@ def test_hourly_stream_in_landing_order(spark):
                                paths, (manifest,))
     assert_same_rows(rows_of(S.hourly_quads_table(spark, dirs)),
                      sql_rows(duck_for(folder), S.STREAM_HOURLY_QUADS_SQL))
+
+
+def test_hourly_stream_drops_files_that_land_too_late(spark, scratch_dir):
+    from datetime import datetime, timedelta
+
+    from quadsift.plans.quality import late_dump_files
+
+    # Made-up manifest: file 2 lands 60 hours after it was published.
+    published = datetime(2016, 10, 1, 10, 30)
+    manifest = spark.createDataFrame(
+        [(1, "f1.nq.gz", published, published + timedelta(hours=2)),
+         (2, "f2.nq.gz", published + timedelta(hours=1), published + timedelta(hours=61))],
+        "file_id bigint, file_name string, published_at timestamp, landed_at timestamp")
+    rows = [(1, 1, 1, "_:a <http://x/p> \"1\" <http://g.example/1>   ."),
+            (1, 1, 1, "_:a <http://x/p> \"1\" <http://g.example/1>   ."),
+            (2, 1, 2, "_:a <http://x/q> \"2\" <http://g.example/2>   ."),
+            (3, 1, 3, "broken"),
+            (4, 2, 1, "_:b <http://x/p> \"3\" <http://g.example/3>   .")]
+    source = os.path.join(scratch_dir, "landing")
+    spark.createDataFrame(rows, S.LINE_SCHEMA).write.parquet(source)
+    dirs = S.StreamDirs(os.path.join(scratch_dir, "stream"))
+    query = S.start_hourly_quads(S.read_line_stream(spark, source), manifest, dirs, once=True)
+    query.awaitTermination()
+    got = [tuple(r) for r in S.hourly_quads_table(spark, dirs).collect()]
+    assert got == [(datetime(2016, 10, 1, 10, 0), 1, 2, 2)]
+    assert [r.file_id for r in late_dump_files(manifest).collect()] == [2]
