@@ -138,3 +138,18 @@ def test_manifest_gate_names_incomplete_files(spark):
         require_complete_dump_files(manifest, lines)
     require_complete_dump_files(manifest, lines, accept=("ok", "undeclared", "short"))
 
+
+
+def test_reconciliation_statuses(spark):
+    from quadsift.plans.quality import dump_file_reconciliation
+
+    # Made-up manifest covering every status, and a file with no lines at all.
+    manifest = spark.createDataFrame(
+        [(1, "ok.nq.gz", 2), (2, "short.nq.gz", 5), (3, "long.nq.gz", 1), (4, "none.nq.gz", None),
+         (5, "empty.nq.gz", 3)],
+        "file_id bigint, file_name string, declared_lines bigint")
+    rows = [(1, 1, 1, "a"), (2, 1, 2, "b"), (2, 1, 2, "b"), (3, 2, 1, "c"), (4, 3, 1, "d"), (5, 3, 2, "e"),
+            (6, 4, 1, "f"), (7, 9, 1, "not in the manifest")]
+    lines = spark.createDataFrame(rows, "line_id bigint, file_id bigint, line_no bigint, line string")
+    got = sorted((r.file_id, r.actual_lines, r.status) for r in dump_file_reconciliation(manifest, lines).collect())
+    assert got == [(1, 2, "ok"), (2, 1, "short"), (3, 2, "long"), (4, 1, "undeclared"), (5, 0, "short")]
