@@ -17,7 +17,6 @@ import unicodedata
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from quadsift.llm.texts import text_bytes
 
@@ -47,8 +46,16 @@ def _character_kinds() -> np.ndarray:
     return kinds
 
 
+def token_bytes(vocabulary: str) -> pa.Array:
+    """The bytes of every token by its id; on end, those of a text's tokens are the text."""
+    spec, letters = json.loads(vocabulary), _byte_letters()
+    found = {i: bytes(letters[c] for c in text) for text, i in spec["model"]["vocab"].items()}
+    found |= {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
+    return pa.array([found.get(i, b"") for i in range(1 + max(found))], pa.large_binary())
+
+
 class ByteBpe:
-    """Encoder and decoder of one vocabulary; built once in each Python worker."""
+    """Encoder of one vocabulary; built once in each Python worker."""
 
     _built: dict[int, ByteBpe] = {}
 
@@ -64,13 +71,8 @@ class ByteBpe:
         letters = _byte_letters()
         ids = spec["model"]["vocab"]
         self.special = [(t["content"].encode(), t["id"]) for t in spec["added_tokens"]]
-        size = 1 + max([*ids.values(), *(i for _, i in self.special)])
-        tokens = [b""] * size
-        for text, i in ids.items():
-            tokens[i] = bytes(letters[c] for c in text)
-        for text, i in self.special:
-            tokens[i] = text
-        self.tokens = pa.array(tokens, pa.large_binary())
+        tokens = token_bytes(vocabulary).to_pylist()
+        size = len(tokens)
         self.kinds = _character_kinds()
         self.byte_ids = np.zeros(256, np.int64)
         for text, i in ids.items():
@@ -298,7 +300,3 @@ class ByteBpe:
         ends = np.cumsum(sizes)
         flat = ids[np.repeat(begin[which] - ends + sizes, sizes) + np.arange(ends[-1])]
         return flat, np.append(0, ends)[np.searchsorted(first, starts)]
-
-    def decode(self, ids: np.ndarray) -> pa.Array:
-        """The bytes of each token; on end they are the text."""
-        return pc.take(self.tokens, pa.array(ids))

@@ -6,11 +6,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from quadsift.llm.byte_bpe import ByteBpe
+from quadsift.llm.byte_bpe import ByteBpe, token_bytes
 from quadsift.llm.texts import slices
 
+# Rows decoded at once.
+ROWS = 500
+
 
 def _added(df: DataFrame, name: str, kind: str) -> tuple[DataFrame, str]:
     """``df`` without a column ``name``, and its schema with that column at the end."""
@@ -46,12 +50,12 @@ def with_decoded_text(rows: DataFrame, vocabulary: str, column: str = "token_ids
     rest, schema = _added(rows, output, "string")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = ByteBpe.of(vocabulary)
+        known = token_bytes(vocabulary)
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
+            for at in range(0, batch.num_rows, ROWS):
+                part = batch.slice(at, ROWS)
                 sizes = part[column].value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-                tokens = bpe.decode(part[column].flatten().to_numpy(zero_copy_only=False))
+                tokens = pc.take(known, part[column].flatten())
                 ends = np.frombuffer(tokens.buffers()[1], np.int64)[np.append(0, np.cumsum(sizes))].tolist()
                 data = tokens.buffers()[2]
                 data = data.to_pybytes() if data else b""

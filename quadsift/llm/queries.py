@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadsift.llm import encoding, packing
+from quadsift.llm import encoding, language_id, packing, simhash
 from quadsift.llm.byte_bpe import read_vocabulary
+from quadsift.llm.common import fold
 
 
 def documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -28,3 +29,16 @@ def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2,048 tokens."""
     pieces = packing.pack(documents(spark, tables), read_vocabulary())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def near_copy_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's SimHash and the smallest id among its near-copies."""
+    return simhash.near_copies(documents(spark, tables)).select(
+        "doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """Language of every document, learned from four fifths of the documents that name theirs."""
+    docs = documents(spark, tables).select("doc_id", "text", "lang").withColumn("held_out", fold(5) == 0)
+    model = language_id.train(docs.where("NOT held_out"))
+    return language_id.with_language(docs.drop("lang"), model).select("doc_id", "held_out", "lang_pred", "score")

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Text handled at once; a longer text is a slice of its own, never cut.
-SLICE_BYTES = 6_000_000
+SLICE_BYTES = 3_000_000
 
 # Bytes that separate words: tab to carriage return, and space.
 _SPACES = np.zeros(256, bool)
