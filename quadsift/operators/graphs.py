@@ -16,41 +16,30 @@ from pyspark.sql import functions as F
 from quadsift.operators.materialize import require_checkpoint_dir
 
 
-def undirected(edges: DataFrame) -> DataFrame:
-    """Both directions of every edge ``(src, dst)``, each pair once, no self-loops."""
-    both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    return both.where(F.col("src") != F.col("dst")).distinct()
-
-
-def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node``, ``component``: each node of an undirected graph with the smallest node of its component.
 
-    Min-label propagation with pointer jumping: each round a node takes the
-    smallest label among itself and its neighbours, then jumps to its label's
-    label, so long chains collapse in about log(diameter) rounds.  Stops when
-    no label changes.
+    Each round a node takes the smallest label among itself and its
+    neighbours, tells it to the node that its old label names, and then takes
+    its label's label.  Long chains so collapse in a logarithmic number of
+    rounds, in whatever order their nodes are numbered.  Rounds go on until no
+    label changes; every round's labels are written to the checkpoint folder.
     """
-    spark = edges.sparkSession
-    require_checkpoint_dir(spark)
-    # The edge list is derived from the corpus once, then read from the checkpoint.
-    edges = edges.select("src", "dst").distinct().checkpoint(eager=True)
-    adj = undirected(edges).checkpoint(eager=True)
-    nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        from_neighbours = adj.join(labels.withColumnRenamed("node", "src"), "src") \
-            .select(F.col("dst").alias("node"), "label")
-        merged = labels.union(from_neighbours).groupBy("node").agg(F.min("label").alias("label")) \
-            .checkpoint(eager=True)
-        hop = merged.select(F.col("node").alias("label"), F.col("label").alias("label_of_label"))
-        jumped = merged.join(hop, "label", "left").select(
-            "node", F.least("label", F.coalesce("label_of_label", "label")).alias("label"))
-        new = jumped.checkpoint(eager=True)
-        old = labels.select("node", F.col("label").alias("old_label"))
-        changed = new.join(old, "node").where(F.col("label") != F.col("old_label")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
+    require_checkpoint_dir(edges.sparkSession)
+    pairs = edges.select("src", "dst")
+    adj = pairs.union(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint()
+    labels = adj.groupBy(F.col("src").alias("node")).agg(F.least("src", F.min("dst")).alias("label")) \
+        .withColumn("changed", F.lit(True)).checkpoint()
+    while labels.where("changed").limit(1).count():
+        old = labels.select("node", "label")
+        told = adj.join(old.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), "label")
+        nearest = told.union(old).groupBy("node").agg(F.min("label").alias("smallest"))
+        heard = old.join(nearest, "node")
+        heard = heard.select("node", "smallest").union(heard.select(F.col("label").alias("node"), "smallest")) \
+            .groupBy("node").agg(F.min("smallest").alias("label")).checkpoint()
+        further = heard.select(F.col("node").alias("label"), F.col("label").alias("further"))
+        labels = heard.join(further, "label").join(old.withColumnRenamed("label", "old"), "node") \
+            .select("node", F.col("further").alias("label"), (F.col("further") != F.col("old")).alias("changed")).checkpoint()
     return labels.select("node", F.col("label").alias("component"))
 
 
