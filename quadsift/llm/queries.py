@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadsift.llm import encoding, language_id, packing, simhash
+from quadsift.llm import encoding, language_id, packing, sharding, simhash, toxicity
 from quadsift.llm.byte_bpe import read_vocabulary
 from quadsift.llm.common import fold
 
@@ -42,3 +42,19 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     docs = documents(spark, tables).select("doc_id", "text", "lang").withColumn("held_out", fold(5) == 0)
     model = language_id.train(docs.where("NOT held_out"))
     return language_id.with_language(docs.drop("lang"), model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels of three quarters of them."""
+    docs = documents(spark, tables).select("doc_id", "text", "lang").withColumn("held_out", fold(4) == 2)
+    labels = spark.read.parquet(f"{tables}/labels.parquet").select("doc_id", "toxic")
+    model = toxicity.train(docs.where("NOT held_out"), labels.where(fold(4) != 2))
+    return toxicity.with_toxicity(docs.drop("lang"), model).select(
+        "doc_id", "held_out", "score", (F.col("score") >= toxicity.TOXIC).cast("int").alias("predicted"))
+
+
+def document_shards(spark: SparkSession, tables: str) -> DataFrame:
+    """All documents dealt over 16 shards of nearly equal bytes."""
+    docs = documents(spark, tables).withColumn("text_crc32", F.crc32(F.coalesce("text", F.lit("")).cast("binary")))
+    return sharding.shards(docs, columns=["doc_id", "text_crc32"]).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

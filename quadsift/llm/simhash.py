@@ -189,11 +189,24 @@ def _linked(anchor: np.ndarray, prints: np.ndarray, max_bits: int) -> tuple[np.n
     return (np.concatenate(a).astype(np.uint64), np.concatenate(b).astype(np.uint64)) if a else (prints[:0], prints[:0])
 
 
+def _forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect the same numbers as ``a`` with ``b``: one at most for each number."""
+    numbers, at = np.unique(np.concatenate([a, b]), return_inverse=True)
+    x, y, label = at[:len(a)], at[len(a):], np.arange(len(numbers))
+    while (label[x] != label[y]).any():
+        low, new = np.minimum(label[x], label[y]), label.copy()
+        np.minimum.at(new, label[x], low)
+        np.minimum.at(new, label[y], low)
+        label = new[new]
+    linked = np.flatnonzero(label != np.arange(len(numbers)))
+    return numbers[linked], numbers[label[linked]]
+
+
 def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """``src``, ``dst``: links that connect the distinct fingerprints (``simhash``) at most ``max_bits`` bits apart.
 
-    Within an anchor the links form a spanning tree of each connected group, so
-    connected components are exact while a large group gives no quadratic output.
+    Only as many links as connect each group are given, so connected components
+    are exact while a large group gives no quadratic output.
     """
     if not 0 <= max_bits < 2 * len(BLOCKS):
         raise ValueError("with three blocks, one differs in at most one bit only up to five bits in all")
@@ -218,9 +231,8 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
             yield told(held_a, held_p)
 
     def told(anchor: np.ndarray, own: np.ndarray) -> pa.RecordBatch:
-        a, b = _linked(anchor, own.view(np.uint64), max_bits)
-        pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], 1), axis=0) if len(a) else np.zeros((0, 2), np.uint64)
-        return pa.RecordBatch.from_arrays([pa.array(pairs[:, k].copy().view(np.int64)) for k in (0, 1)], ["src", "dst"])
+        pairs = _forest(*_linked(anchor, own.view(np.uint64), max_bits))
+        return pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in pairs], ["src", "dst"])
 
     placed = prints.mapInArrow(spread, "anchor long, simhash long")
     crowded = placed.groupBy("anchor").count().where(F.col("count") > ANCHOR_ROWS).select(

@@ -11,11 +11,14 @@ import pyarrow.compute as pc
 # Text handled at once; a longer text is a slice of its own, never cut.
 SLICE_BYTES = 3_000_000
 
-# Bytes that separate words: tab to carriage return, and space.
-_SPACES = np.zeros(256, bool)
-_SPACES[[9, 10, 11, 12, 13, 32]] = True
+# By byte: what words are made of.  SOLID: all but space and tab to carriage return.  ALPHANUMERIC: letters,
+# digits and every character beyond ASCII.
+SOLID = np.ones(256, bool)
+SOLID[[9, 10, 11, 12, 13, 32]] = False
+ALPHANUMERIC = np.array([b > 127 or chr(b).isalnum() for b in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
+_HASH = np.random.default_rng(42).integers(1, 1 << 63, (2, 256), np.uint64) | np.uint64(1)
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -41,10 +44,10 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             at = end
 
 
-def word_bounds(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First byte and end of each word (bytes other than space and tab to carriage return), and words before each text."""
+def word_bounds(data: np.ndarray, starts: np.ndarray, kept: np.ndarray = SOLID) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First byte and end of each word (a run of ``kept`` bytes), and the number of words before each text."""
     solid = np.zeros(len(data) + 2, bool)
-    solid[1:-1] = ~_SPACES[data]
+    solid[1:-1] = kept[data]
     begins = solid[1:] & ~solid[:-1]
     ends = ~solid[1:] & solid[:-1]
     inner = starts[1:-1]
@@ -59,14 +62,13 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
     return _LOWER[data]
 
 
-def word_array(data: np.ndarray, first: np.ndarray, end: np.ndarray) -> pa.Array:
-    """The words as one binary array without their separators."""
-    sizes = end - first
-    offsets = np.zeros(len(first) + 1, np.int64)
-    np.cumsum(sizes, out=offsets[1:])
-    inside = np.zeros(len(data) + 1, np.int8)
-    np.add.at(inside, first, 1) if len(first) < 2 else inside.__setitem__(first, 1)
-    inside[end] -= 1
-    kept = data[np.cumsum(inside[:-1]).astype(bool)]
-    return pa.LargeBinaryArray.from_buffers(
-        pa.large_binary(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(kept))])
+def word_hashes(data: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each word ``data[first:end]``, for buckets."""
+    size = end - first
+    before = np.cumsum(size) - size
+    inside = np.arange(int(size.sum()))
+    sums = np.zeros(len(inside) + 1, np.uint64)
+    np.cumsum(_HASH[0][data[inside + np.repeat(first - before, size)]]
+              * _HASH[1][(inside - np.repeat(before, size)) & 255], out=sums[1:])
+    found = sums[before + size] - sums[before]
+    return (found ^ found >> np.uint64(31)) * _HASH[0][0]
