@@ -71,7 +71,8 @@ class ByteBpe:
         letters = _byte_letters()
         ids = spec["model"]["vocab"]
         self.special = [(t["content"].encode(), t["id"]) for t in spec["added_tokens"]]
-        tokens = token_bytes(vocabulary).to_pylist()
+        self.tokens = token_bytes(vocabulary)
+        tokens = self.tokens.to_pylist()
         size = len(tokens)
         self.kinds = _character_kinds()
         self.byte_ids = np.zeros(256, np.int64)

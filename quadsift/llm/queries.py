@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadsift.llm import encoding, language_id, packing, sharding, simhash, toxicity
+from quadsift.llm import encoding, language_id, lattice_score, packing, sharding, simhash, toxicity
 from quadsift.llm.byte_bpe import read_vocabulary
 from quadsift.llm.common import fold
 
@@ -17,9 +17,8 @@ def documents(spark: SparkSession, tables: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Digest of every document's token ids and of the text that they decode to."""
     vocabulary = read_vocabulary()
-    ids = encoding.with_token_ids(documents(spark, tables).select("doc_id", "text"), vocabulary)
-    texts = encoding.with_decoded_text(ids.drop("text"), vocabulary)
-    return texts.select(
+    ids = encoding.with_token_ids(documents(spark, tables).select("doc_id", "text"), vocabulary, decoded="decoded")
+    return ids.select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
@@ -58,3 +57,9 @@ def document_shards(spark: SparkSession, tables: str) -> DataFrame:
     docs = documents(spark, tables).withColumn("text_crc32", F.crc32(F.coalesce("text", F.lit("")).cast("binary")))
     return sharding.shards(docs, columns=["doc_id", "text_crc32"]).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_likelihoods(spark: SparkSession, tables: str) -> DataFrame:
+    """Probability of every document, learned from four fifths of them."""
+    docs = documents(spark, tables).select("doc_id", "text", (fold(5) == 1).alias("held_out"))
+    return lattice_score.scored(docs.withColumn("learn", ~F.col("held_out")), read_vocabulary())
