@@ -5,19 +5,19 @@ unigram score, and a forward recursion in log space adds up all ways, so a word
 that was never seen still has its exact marginal probability.  A word of the
 training documents is a piece of its own as well, with a discounted count.
 
-Pieces do not reach across words, so the recursion runs once for each
-distinct word, not for each occurrence.  Within a document words recur: each
-occurrence makes the next one likelier (a Polya urn over the word
-probabilities), which also adapts the score to the document's language.
+Scores are learned for each of the main languages, as the training documents
+name them.  A text's probability is the sum over languages, since its own is
+not known: no label is looked at when a text is scored.
 
-The table of distinct words stays distributed.  Words that make up a
-stated share of the corpus, few by arithmetic, are sent to all tasks; the rest
-is joined.
+Pieces do not reach across words, so the recursion runs once for each
+distinct word, not for each occurrence.  The table of distinct words stays
+distributed.  Words that make up a stated share of the corpus, few by
+arithmetic, are sent to all tasks; the rest is joined.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,8 +33,8 @@ from quadsift.operators.materialize import require_checkpoint_dir
 # Words from this share of all tokens up are sent to every task: at most 500,000, of at most 64 bytes.
 COMMON_SHARE = 2e-6
 COMMON_BYTES = 64
-# Weight of the corpus against what the document has said so far, in words.
-URN = 300.0
+# Languages with scores of their own, by their number of training documents; the others share the last scores.
+LANGUAGES = 8
 
 
 def _word_array(data: np.ndarray, first: np.ndarray, end: np.ndarray, before: bytes = b"") -> pa.Array:
@@ -61,27 +61,16 @@ def _counted_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, n
     return coded.dictionary, pairs // size, pairs % size, count
 
 
-def log_rising(x, n, log: Callable):
-    """Logarithm of x (x + 1) ... (x + n - 1), for numpy arrays and for columns: Stirling's series, shifted by 8."""
-    def log_gamma(z):
-        y, low = z + 8, z
-        for k in range(1, 8):
-            low = low * (z + k)
-        return (y - 0.5) * log(y) - y + 1 / (12 * y) - 1 / (360 * y * y * y) + 1 / (1260 * y * y * y * y * y) - log(low)
-
-    return log(x) + log_gamma(x + n) - log_gamma(x + 1)
-
-
 class Lattice:
-    """Marginal probability of words over all ways to cut them into vocabulary pieces."""
+    """Marginal probability of words over all ways to cut them into vocabulary pieces; ``scores``: languages by pieces."""
 
     def __init__(self, vocabulary: str, scores: np.ndarray):
         self.bpe, self.scores = ByteBpe.of(vocabulary), scores
 
     def marginal(self, words: pa.Array) -> np.ndarray:
-        """Natural logarithm of each word's probability; words are not empty."""
+        """Natural logarithm of each word's probability, by language; words are not empty."""
         if not len(words):
-            return np.zeros(0)
+            return np.zeros((len(self.scores), 0))
         data, starts = text_bytes(words)
         bpe = self.bpe
         # Every piece at every place, by following the vocabulary's prefix tree from all places at once.
@@ -105,77 +94,83 @@ class Lattice:
         begin, end, piece, owner, depth = (x[order] for x in (begin, end, piece, owner, depth))
         # Forward: one entry for each place in a word and one for its end.  Pieces that begin at the same depth end
         # at different places of a word, so each step adds to every entry once.
-        total = np.full(len(data) + len(words), -np.inf)
-        total[starts[:-1] + np.arange(len(words))] = 0
+        total = np.full((len(self.scores), len(data) + len(words)), -np.inf)
+        total[:, starts[:-1] + np.arange(len(words))] = 0
         steps = np.searchsorted(depth, np.arange(int(depth[-1]) + 2))
-        begin, end, score = begin + owner, end + owner, self.scores[piece]
+        begin, end, score = begin + owner, end + owner, self.scores[:, piece]
         for a, b in zip(steps, steps[1:]):
-            total[end[a:b]] = np.logaddexp(total[end[a:b]], total[begin[a:b]] + score[a:b])
-        return total[starts[1:] + np.arange(len(words))]
+            total[:, end[a:b]] = np.logaddexp(total[:, end[a:b]], total[:, begin[a:b]] + score[:, a:b])
+        return total[:, starts[1:] + np.arange(len(words))]
 
 
 @dataclass
 class Corpus:
-    """What training documents say: tokens (one end a document), distinct ones, documents, and the discount of a count."""
+    """What the training documents of each language say."""
 
-    tokens: int
-    distinct: int
-    documents: int
-    discount: float
+    documents: np.ndarray
+    tokens: np.ndarray  # one end a document included
+    distinct: int  # of all languages together, the end included
+    discount: np.ndarray  # taken off each count
 
 
-def word_table(docs: DataFrame, vocabulary: str) -> tuple[DataFrame, Corpus, int]:
-    """``word``, ``seen`` (count in training documents), ``share`` (log-probability), ``n`` (count in all); and totals.
+def word_table(docs: DataFrame, vocabulary: str, languages: int) -> tuple[DataFrame, Corpus, int]:
+    """``word``, ``n`` (count in all documents), ``seen`` (in training), and log-probabilities ``p0``, ``p1``, ...; totals.
 
-    ``docs`` has ``text`` and ``learn``, whether the document is for training.
+    ``docs`` has ``text`` and ``kind``: the language's number of a training document, -1 for others.
     """
-    require_checkpoint_dir(docs.sparkSession)
+    every = range(languages)
+    own = [f"seen{k}" for k in every]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, max_bytes=8_000_000):
             words, doc, word, n = _counted_words(batch["text"])
-            learn = batch["learn"].to_numpy(zero_copy_only=False)[doc]
-            sums = [np.bincount(word, w, minlength=len(words)).astype(np.int64) for w in (n * learn, n)]
-            yield pa.RecordBatch.from_arrays([words.cast(pa.string()), *map(pa.array, sums)], ["word", "seen", "n"])
-
-    counts = docs.select("text", "learn").mapInArrow(count, "word string, seen long, n long") \
-        .groupBy("word").agg(F.sum("seen").alias("seen"), F.sum("n").alias("n")).checkpoint()
-    documents = docs.where("learn").count()
-    row = counts.selectExpr("coalesce(sum(seen), 0) AS seen", "count_if(seen > 0) AS distinct", "coalesce(sum(n), 0) AS n",
-                            "count_if(seen = 1) AS once", "count_if(seen = 2) AS twice").first()
-    corpus = Corpus(row["seen"] + documents, row["distinct"] + (documents > 0), documents,
-                    max(0.1, row["once"] / max(1, row["once"] + 2 * row["twice"])))
+            kind = batch["kind"].to_numpy()[doc]
+            sums = np.bincount((kind + 1) * len(words) + word, n, minlength=len(words) * (languages + 1)).astype(np.int64)
+            sums = sums.reshape(languages + 1, -1)
+            yield pa.RecordBatch.from_arrays([words.cast(pa.string()), pa.array(sums.sum(0)), *map(pa.array, sums[1:])], ["word", "n", *own])
+
+    kinds = ", ".join(f"{c} long" for c in own)
+    counts = docs.select("text", "kind").mapInArrow(count, f"word string, n long, {kinds}") \
+        .groupBy("word").agg(*(F.sum(c).alias(c) for c in ("n", *own))).checkpoint()
+    documents = {r["kind"]: r["count"] for r in docs.where("kind >= 0").groupBy("kind").count().collect()}
+    documents = np.array([documents.get(k, 0) for k in every])
+    row = counts.selectExpr(
+        "coalesce(sum(n), 0) AS n", f"count_if({' + '.join(own)} > 0) AS distinct",
+        *(f"coalesce(sum({c}), 0) AS {c}" for c in own),
+        *(f"count_if({c} = {k}) AS {c}_{k}" for c in own for k in (1, 2)), *(f"count_if({c} > 0) AS {c}_0" for c in own)).first()
+    once, twice, different = (np.array([row[f"{c}_{k}"] for c in own]) for k in (1, 2, 0))
+    corpus = Corpus(documents, np.array([row[c] for c in own]) + documents, row["distinct"] + int(documents.sum() > 0),
+                    np.clip(once / np.maximum(1, once + 2 * twice), 0.1, 0.95))
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe, sums = ByteBpe.of(vocabulary), None
+        bpe = ByteBpe.of(vocabulary)
+        sums = np.zeros((languages, len(bpe.tokens)))
         for batch in batches:
-            words = spaced(batch["word"])
-            ids, begin = bpe.encode(words)
-            own = np.bincount(ids, np.repeat(batch["seen"].to_numpy(), np.diff(begin)), minlength=len(bpe._born))
-            sums = own if sums is None else sums + own
-        if sums is not None:
-            at = np.flatnonzero(sums)
-            yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(sums[at])], ["piece", "n"])
-
-    used = counts.where("seen > 0").select("word", "seen").mapInArrow(pieces, "piece long, n double") \
-        .groupBy("piece").agg(F.sum("n").alias("n")).toPandas()
-    size = len(token_bytes(vocabulary))
-    scores = np.full(size, 0.1)
-    scores[used["piece"].to_numpy(np.int64)] += used["n"].to_numpy()
-    scores = np.log(scores / scores.sum())
-    spare = corpus.discount * max(1, corpus.distinct)
-    sent = docs.sparkSession.sparkContext.broadcast(scores)
+            ids, begin = bpe.encode(spaced(batch["word"]))
+            for k in every:
+                sums[k] += np.bincount(ids, np.repeat(batch[own[k]].to_numpy(), np.diff(begin)), minlength=sums.shape[1])
+        kind, piece = np.nonzero(sums)
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (kind, piece, sums[kind, piece])], ["kind", "piece", "n"])
+
+    used = counts.where(" + ".join(own) + " > 0").select("word", *own).mapInArrow(pieces, "kind long, piece long, n double") \
+        .groupBy("kind", "piece").agg(F.sum("n").alias("n")).toPandas()
+    scores = np.full((languages, len(token_bytes(vocabulary))), 0.1)
+    scores[used["kind"].to_numpy(np.int64), used["piece"].to_numpy(np.int64)] += used["n"].to_numpy()
+    spare = np.log(corpus.discount * np.maximum(1, different))[:, None]
+    sent = docs.sparkSession.sparkContext.broadcast(np.log(scores / scores.sum(1, keepdims=True)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = Lattice(vocabulary, sent.value)
         for batch in batches:
-            cut = lattice.marginal(spaced(batch["word"]))
-            own = np.log(np.maximum(batch["seen"].to_numpy() - corpus.discount, 0) + spare * np.exp(cut) + 1e-300)
-            # A long unseen word is too unlikely for a plain number.
-            share = np.maximum(own, np.log(spare) + cut) - np.log(max(1, corpus.tokens))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(share)], ["word", "seen", "n", "share"])
+            seen = np.stack([batch[c].to_numpy() for c in own])
+            with np.errstate(divide="ignore"):
+                whole = np.log(np.maximum(seen - corpus.discount[:, None], 0))
+            p = np.logaddexp(whole, spare + lattice.marginal(spaced(batch["word"]))) - np.log(np.maximum(1, corpus.tokens))[:, None]
+            yield pa.RecordBatch.from_arrays([batch["word"], batch["n"], pa.array(seen.sum(0)), *map(pa.array, p)],
+                                             ["word", "n", "seen", *(f"p{k}" for k in every)])
 
-    return counts.mapInArrow(score, "word string, seen long, n long, share double").checkpoint(), corpus, row["n"]
+    shares = ", ".join(f"p{k} double" for k in every)
+    return counts.mapInArrow(score, f"word string, n long, seen long, {shares}").checkpoint(), corpus, row["n"]
 
 
 def spaced(words: pa.Array) -> pa.Array:
@@ -183,7 +178,7 @@ def spaced(words: pa.Array) -> pa.Array:
     return pc.binary_join_element_wise("", words.cast(pa.string()), " ")
 
 
-def scored(docs: DataFrame, vocabulary: str, learn: str = "learn", urn: float = URN) -> DataFrame:
+def scored(docs: DataFrame, vocabulary: str, learn: str = "learn", language: str = "lang") -> DataFrame:
     """``docs`` without ``text``, and with each text's tokens and scores in log10.
 
     Words are what white space parts, A to Z in lower case; every document
@@ -192,61 +187,59 @@ def scored(docs: DataFrame, vocabulary: str, learn: str = "learn", urn: float =
     (the lattice model).  ``learn`` names the boolean column of training
     documents; null means no.  A null or empty text is its end token alone.
     Repeated rows are scored and counted each; without training documents all
-    words are cut from equally likely pieces.
+    words are cut from equally likely pieces.  Columns already named like the
+    new ones are replaced.
     """
-    added = ("n_tokens", "n_known", "train_tokens", "base_score", "score", "learn")
-    docs = docs.withColumn("learn", F.coalesce(F.col(learn), F.lit(False)))
-    words, corpus, n_all = word_table(docs, vocabulary)
-    common = words.where((F.col("n") >= COMMON_SHARE * n_all) & (F.octet_length("word") <= COMMON_BYTES)) \
-        .select("word", "seen", "share").toArrow()
+    require_checkpoint_dir(docs.sparkSession)
+    training = F.coalesce(F.col(learn), F.lit(False))
+    main = [r[0] for r in docs.where(training).groupBy(F.col(language)).count().orderBy(F.desc("count"), language).limit(LANGUAGES).collect()]
+    kind = F.lit(len(main) - 1)
+    for k, name in enumerate(main):
+        kind = F.when(F.col(language).eqNullSafe(F.lit(name)), k).otherwise(kind)
+    every = range(max(1, len(main)))
+    docs = docs.withColumn("kind", F.when(training, kind).otherwise(-1).cast("int"))
+    words, corpus, n_all = word_table(docs, vocabulary, len(every))
+    common = words.where((F.col("n") >= COMMON_SHARE * n_all) & (F.octet_length("word") <= COMMON_BYTES)).drop("n").toPandas()
     sent = docs.sparkSession.sparkContext.broadcast((
-        pa.concat_arrays(common["word"].chunks).cast(pa.large_string()) if len(common) else pa.array([], pa.large_string()),
-        common["seen"].to_numpy(), common["share"].to_numpy()))
-    norm = corpus.tokens + 0.5 * (corpus.distinct + 1)
+        pa.array(common["word"], pa.large_string()), common["seen"].to_numpy(), common[[f"p{k}" for k in every]].to_numpy().T))
+    train_tokens = int(corpus.tokens.sum())
+    norm = float(train_tokens + 0.5 * (corpus.distinct + 1))
+    parts = ["_tokens", "_known", "_base", *(f"_s{k}" for k in every)]
 
-    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, seen, share = sent.value
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, seen, p = sent.value
         for batch in slices(batches):
             found, doc, word, n = _counted_words(batch["text"])
             at = pc.fill_null(pc.index_in(found, known), -1).to_numpy(zero_copy_only=False)[word]
-            here = at >= 0
+            here, size, row = at >= 0, batch.num_rows, batch["_row"].to_numpy()
             d, at, m = doc[here], at[here], n[here]
-            size = batch.num_rows
             sums = [np.bincount(doc, n, size), np.bincount(d, m * (seen[at] > 0), size),
-                    np.bincount(d, m * np.log((seen[at] + 0.5) / norm), size),
-                    np.bincount(d, log_rising(urn * np.exp(share[at]), m, np.log), size)]
-            row = batch["_row"].to_numpy()
-            rare = ~here
-            # A row for each document, whose key matches no word, and one for each of its other words.
+                    np.bincount(d, m * np.log((seen[at] + 0.5) / norm), size), *(np.bincount(d, m * own[at], size) for own in p)]
+            # A row for each document, whose key is no word, and one for each of its words that are not common.
             keys = pc.binary_join_element_wise(pa.array([""] * size), batch["_row"].cast(pa.string()), " ")
-            none = np.zeros(int(rare.sum()))
+            none = np.zeros(int((~here).sum()))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.append(row, row[doc[rare]])),
-                 pa.concat_arrays([keys.cast(pa.string()), found.take(pa.array(word[rare])).cast(pa.string())]),
-                 pa.array(np.append(np.zeros(size, np.int64), n[rare])),
-                 *(pa.array(np.append(s, none)) for s in sums)],
-                ["_row", "word", "_n", "_tokens", "_known", "_base", "_score"])
-
-    rows = docs.drop(*(c for c in added if c != "learn")).withColumn("_row", F.monotonically_increasing_id())
-    told = rows.select("_row", "text").mapInArrow(
-        parts, "_row long, word string, _n long, _tokens double, _known double, _base double, _score double")
-    n, share = F.col("_n"), F.col("share")
-    rare = n > 0
-    # exp() of a very unlikely word is 0; its first occurrence then counts by its logarithm.
-    x = F.exp(share) * urn + F.lit(1e-300)
-    rising = F.when(n == 1, share + F.log(F.lit(urn))).otherwise(
-        share + F.log(F.lit(urn)) - F.log(x) + log_rising(x, n, F.log))
-    sums = told.join(words.select("word", "seen", "share"), "word", "left").groupBy("_row").agg(
-        F.sum("_tokens").alias("_tokens"),
-        F.sum(F.col("_known") + F.when(rare & (F.col("seen") > 0), n).otherwise(0)).alias("_known"),
-        F.sum(F.col("_base") + F.when(rare, n * F.log((F.col("seen") + 0.5) / norm)).otherwise(0)).alias("_base"),
-        F.sum(F.col("_score") + F.when(rare, rising).otherwise(0)).alias("_score"))
-    ends, ten = corpus.documents, F.log(F.lit(10.0))
-    end = np.log(max(ends - corpus.discount, 0.1) / max(1, corpus.tokens)) + np.log(urn)
-    total = F.col("_tokens") + 1
-    return rows.drop("text", "learn").join(sums, "_row").select(
-        *(F.col(f"`{c}`") for c in rows.columns if c not in ("text", "learn", "_row")),
-        total.cast("long").alias("n_tokens"), (F.col("_known") + int(ends > 0)).cast("long").alias("n_known"),
-        F.lit(corpus.tokens).cast("long").alias("train_tokens"),
-        ((F.col("_base") + float(np.log((ends + 0.5) / norm))) / ten).alias("base_score"),
-        ((F.col("_score") + float(end) - log_rising(F.lit(float(urn)), total, F.log)) / ten).alias("score"))
+                [pa.array(np.append(row, row[doc[~here]])),
+                 pa.concat_arrays([keys.cast(pa.string()), found.take(pa.array(word[~here])).cast(pa.string())]),
+                 pa.array(np.append(np.zeros(size, np.int64), n[~here])), *(pa.array(np.append(s, none)) for s in sums)],
+                ["_row", "word", "_n", *parts])
+
+    added = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
+    rows = docs.drop(*added).withColumn("_row", F.monotonically_increasing_id())
+    told = rows.select("_row", "text").mapInArrow(summed, "_row long, word string, _n long, " + ", ".join(f"{c} double" for c in parts))
+    n, seen = F.col("_n"), F.col("seen")
+    rare = {"_known": F.when(seen > 0, n), "_base": n * F.log((seen + 0.5) / norm), **{f"_s{k}": n * F.col(f"p{k}") for k in every}}
+    sums = told.join(words.drop("n"), "word", "left").groupBy("_row").agg(
+        F.sum("_tokens").alias("_tokens"), *(F.sum(F.col(c) + F.coalesce(x, F.lit(0))).alias(c) for c, x in rare.items()))
+    # The end of a document, and how common its language is.
+    ends = int(corpus.documents.sum())
+    begin = np.log(np.maximum(corpus.documents, 0.5) / max(1, ends)) + np.log(np.maximum(corpus.documents, 0.5) / np.maximum(1, corpus.tokens))
+    each = [F.col(f"_s{k}") + float(begin[k]) for k in every]
+    most = F.greatest(*each) if len(each) > 1 else each[0]
+    score = most + F.log(sum(F.exp(x - most) for x in each))
+    return rows.join(sums, "_row").select(
+        *(F.col(f"`{c}`") for c in rows.columns if c not in ("text", "kind", "_row")),
+        (F.col("_tokens") + 1).cast("long").alias("n_tokens"), (F.col("_known") + int(ends > 0)).cast("long").alias("n_known"),
+        F.lit(train_tokens).cast("long").alias("train_tokens"),
+        ((F.col("_base") + float(np.log((ends + 0.5) / norm))) / float(np.log(10))).alias("base_score"),
+        (score / float(np.log(10))).alias("score"))

@@ -61,5 +61,5 @@ def document_shards(spark: SparkSession, tables: str) -> DataFrame:
 
 def document_likelihoods(spark: SparkSession, tables: str) -> DataFrame:
     """Probability of every document, learned from four fifths of them."""
-    docs = documents(spark, tables).select("doc_id", "text", (fold(5) == 1).alias("held_out"))
-    return lattice_score.scored(docs.withColumn("learn", ~F.col("held_out")), read_vocabulary())
+    docs = documents(spark, tables).select("doc_id", "text", "lang", (fold(5) == 1).alias("held_out"))
+    return lattice_score.scored(docs.withColumn("learn", ~F.col("held_out")), read_vocabulary()).drop("lang", "learn")
