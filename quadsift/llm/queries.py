@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadsift.llm import encoding, language_id, lattice_score, packing, sharding, simhash, toxicity
+from quadsift.llm import encoding, kd_search, language_id, lattice_score, neighbours, packing, personal_data, sharding, simhash, toxicity
 from quadsift.llm.byte_bpe import read_vocabulary
 from quadsift.llm.common import fold
 
@@ -63,3 +63,23 @@ def document_likelihoods(spark: SparkSession, tables: str) -> DataFrame:
     """Probability of every document, learned from four fifths of them."""
     docs = documents(spark, tables).select("doc_id", "text", "lang", (fold(5) == 1).alias("held_out"))
     return lattice_score.scored(docs.withColumn("learn", ~F.col("held_out")), read_vocabulary()).drop("lang", "learn")
+
+
+def best_products(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 vectors with the largest inner product for every twentieth vector."""
+    return kd_search.top_products(spark.read.parquet(f"{tables}/embeddings.parquet"), F.col("vec_id") % 20 == 0)
+
+
+def near_duplicate_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Links and groups of vectors of one label whose cosine is at least 0.93."""
+    return neighbours.near_vectors(spark.read.parquet(f"{tables}/embeddings.parquet"))
+
+
+def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """Where each document holds personal data."""
+    docs = documents(spark, tables).select("doc_id", "text")
+    found = personal_data.with_spans(docs, personal_data.train(docs))
+    counts = [F.expr(f"CAST(size(filter(strict, c -> c.kind = {k})) AS long)").alias(f"n_{name}")
+              for k, name in enumerate(personal_data.KINDS)]
+    return found.select("doc_id", *counts, F.sha2(personal_data.as_text("strict").cast("binary"), 256).alias("base_sha256"),
+                        personal_data.as_text("spans").alias("spans"))

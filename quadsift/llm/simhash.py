@@ -246,19 +246,50 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         compare, "src long, dst long")
 
 
-def near_copies(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
+def near_copies(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS, columns: tuple[str, ...] = ()) -> DataFrame:
     """``doc_id``, ``simhash``, ``component_id``: the smallest id among the documents that links connect.
 
+    ``columns`` names further ones of ``docs`` to carry along.
+
     One row per input row, repeated rows included.  Null and empty texts have
     fingerprint 0 and are linked like any other.  An empty table gives no rows.
     A null id never names a group unless all its ids are null.
     """
     require_checkpoint_dir(docs.sparkSession)
-    rows = with_fingerprint(docs.select("doc_id", "text"), shingle).drop("text").checkpoint()
+    rows = with_fingerprint(docs.select("doc_id", "text", *columns), shingle).drop("text").checkpoint()
     nodes = rows.groupBy("simhash").agg(F.min("doc_id").alias("smallest"))
     groups = connected_components(fingerprint_links(nodes.select("simhash"), max_bits)).withColumnRenamed("node", "simhash")
     smallest = nodes.join(groups, "simhash", "left").select(
         "simhash", F.coalesce("component", "simhash").alias("group"), "smallest")
     named = smallest.groupBy("group").agg(F.min("smallest").alias("component_id"))
     return rows.join(smallest.join(named, "group").select("simhash", "component_id"), "simhash").select(
-        "doc_id", "simhash", "component_id")
+        "doc_id", "simhash", "component_id", *columns)
+
+
+# Ids of dropped documents are sent to every task up to this number (about 16 bytes each), joined beyond.
+SENT_IDS = 2_000_000
+
+
+def without_near_copies(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
+    """``docs`` with one row of each group of near-copies: that with the smallest ``doc_id``.
+
+    Of repeated rows one stays.  Rows without an id stay only if their whole
+    group has none, and then all do.
+    """
+    keyed = docs.withColumn("_hash", F.xxhash64("text"))
+    groups = near_copies(keyed, shingle, max_bits, ("_hash",)).where("doc_id IS NOT NULL OR component_id IS NOT NULL").checkpoint()
+    chosen = groups.where("doc_id = component_id").groupBy("doc_id").agg(F.min("_hash").alias("_hash"))
+    gone = groups.select("doc_id", "_hash").distinct().join(chosen, ["doc_id", "_hash"], "left_anti").checkpoint()
+    again = groups.groupBy("doc_id", "_hash").count().where("count > 1").select("doc_id", "_hash") \
+        .join(chosen, ["doc_id", "_hash"], "left_semi").checkpoint()
+
+    def side(keys: DataFrame) -> DataFrame:
+        return F.broadcast(keys) if keys.count() <= SENT_IDS else keys
+
+    gone = side(gone)
+    kept = keyed.join(gone, keyed["doc_id"].eqNullSafe(gone["doc_id"]) & (keyed["_hash"] == gone["_hash"]), "left_anti")
+    if again.limit(1).count():
+        twice = side(again)
+        kept = kept.join(twice, ["doc_id", "_hash"], "left_anti").unionByName(
+            kept.join(twice, ["doc_id", "_hash"], "left_semi").dropDuplicates(["doc_id", "_hash"]))
+    return kept.drop("_hash")
