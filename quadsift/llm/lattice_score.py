@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadsift.llm.byte_bpe import ByteBpe, token_bytes
+from quadsift.llm.common import schema_with
 from quadsift.llm.texts import lower_ascii, slices, text_bytes, word_bounds
 from quadsift.operators.materialize import require_checkpoint_dir
 
@@ -122,7 +123,7 @@ def word_table(docs: DataFrame, vocabulary: str, languages: int) -> tuple[DataFr
     own = [f"seen{k}" for k in every]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, max_bytes=8_000_000):
+        for batch in slices(batches):
             words, doc, word, n = _counted_words(batch["text"])
             kind = batch["kind"].to_numpy()[doc]
             sums = np.bincount((kind + 1) * len(words) + word, n, minlength=len(words) * (languages + 1)).astype(np.int64)
@@ -204,6 +205,8 @@ def scored(docs: DataFrame, vocabulary: str, learn: str = "learn", language: str
         pa.array(common["word"], pa.large_string()), common["seen"].to_numpy(), common[[f"p{k}" for k in every]].to_numpy().T))
     train_tokens = int(corpus.tokens.sum())
     norm = float(train_tokens + 0.5 * (corpus.distinct + 1))
+    added = ("text", "kind", "word", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    kept = [c for c in docs.columns if c not in added]
     parts = ["_tokens", "_known", "_base", *(f"_s{k}" for k in every)]
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,27 +221,27 @@ def scored(docs: DataFrame, vocabulary: str, learn: str = "learn", language: str
             # A row for each document, whose key is no word, and one for each of its words that are not common.
             keys = pc.binary_join_element_wise(pa.array([""] * size), batch["_row"].cast(pa.string()), " ")
             none = np.zeros(int((~here).sum()))
+            first = pa.concat_arrays([pa.array(np.arange(size)), pa.nulls(len(none), pa.int64())])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.append(row, row[doc[~here]])),
+                [*(batch[c].take(first) for c in kept), pa.array(np.append(row, row[doc[~here]])),
                  pa.concat_arrays([keys.cast(pa.string()), found.take(pa.array(word[~here])).cast(pa.string())]),
                  pa.array(np.append(np.zeros(size, np.int64), n[~here])), *(pa.array(np.append(s, none)) for s in sums)],
-                ["_row", "word", "_n", *parts])
+                [*kept, "_row", "word", "_n", *parts])
 
-    added = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
-    rows = docs.drop(*added).withColumn("_row", F.monotonically_increasing_id())
-    told = rows.select("_row", "text").mapInArrow(summed, "_row long, word string, _n long, " + ", ".join(f"{c} double" for c in parts))
+    rows = docs.select(*(F.col(f"`{c}`") for c in kept), "text", F.monotonically_increasing_id().alias("_row"))
+    told = rows.mapInArrow(summed, schema_with(rows.drop("text"), ", ".join(["word string", "_n long", *(f"{c} double" for c in parts)])))
     n, seen = F.col("_n"), F.col("seen")
     rare = {"_known": F.when(seen > 0, n), "_base": n * F.log((seen + 0.5) / norm), **{f"_s{k}": n * F.col(f"p{k}") for k in every}}
-    sums = told.join(words.drop("n"), "word", "left").groupBy("_row").agg(
-        F.sum("_tokens").alias("_tokens"), *(F.sum(F.col(c) + F.coalesce(x, F.lit(0))).alias(c) for c, x in rare.items()))
+    sums = told.join(words.select("word", "seen", *(f"p{k}" for k in every)), "word", "left").groupBy("_row").agg(
+        *(F.first(f"`{c}`", ignorenulls=True).alias(c) for c in kept), F.sum("_tokens").alias("_tokens"), *(F.sum(F.col(c) + F.coalesce(x, F.lit(0))).alias(c) for c, x in rare.items()))
     # The end of a document, and how common its language is.
     ends = int(corpus.documents.sum())
     begin = np.log(np.maximum(corpus.documents, 0.5) / max(1, ends)) + np.log(np.maximum(corpus.documents, 0.5) / np.maximum(1, corpus.tokens))
     each = [F.col(f"_s{k}") + float(begin[k]) for k in every]
     most = F.greatest(*each) if len(each) > 1 else each[0]
     score = most + F.log(sum(F.exp(x - most) for x in each))
-    return rows.join(sums, "_row").select(
-        *(F.col(f"`{c}`") for c in rows.columns if c not in ("text", "kind", "_row")),
+    return sums.select(
+        *(F.col(f"`{c}`") for c in kept),
         (F.col("_tokens") + 1).cast("long").alias("n_tokens"), (F.col("_known") + int(ends > 0)).cast("long").alias("n_known"),
         F.lit(train_tokens).cast("long").alias("train_tokens"),
         ((F.col("_base") + float(np.log((ends + 0.5) / norm))) / float(np.log(10))).alias("base_score"),

@@ -31,6 +31,8 @@ HALF = 4  # numbers in each half of a word vector; the first is the word's evide
 WIDTHS = (1, 2, 3)
 FILTERS = 8
 ROUNDS = 3
+# Share of truly toxic texts among those above a threshold, at least.
+PRECISION = 0.8
 # Texts whose score reaches this value count as toxic.
 TOXIC = 0.3
 _PAD = 1 << BITS
@@ -161,10 +163,13 @@ def _fit(words: list[np.ndarray], toxic: np.ndarray, langs: np.ndarray, clean_we
 
 
 def _threshold(raw: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> float:
-    """The value that parts toxic from clean best by F1, in the middle of the gap there."""
+    """The value that parts toxic from clean best by F1, where most above it are toxic; above all if that is nowhere."""
     order = np.argsort(-raw)
     hit, alarm = np.cumsum((toxic * weight)[order]), np.cumsum(((1 - toxic) * weight)[order])
-    best = int(np.argmax(2 * hit / (hit + alarm + (toxic * weight).sum())))
+    quality = np.where(hit >= PRECISION * (hit + alarm), 2 * hit / (hit + alarm + (toxic * weight).sum()), 0)
+    best = int(np.argmax(quality))
+    if not quality[best]:
+        return float(raw[order[0]]) + 1
     return float(raw[order[best]] + raw[order[min(best + 1, len(raw) - 1)]]) / 2
 
 
