@@ -8,7 +8,7 @@ from itertools import combinations
 
 import numpy as np
 
-from conftest import data_root, duck_for
+from tables import data_root, duck_for
 from quadsift.jobs import links as jobs
 from quadsift.plans import links
 from quadsift.plans.profile import TRIPLES_PER_GRAPH_SQL

@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from conftest import assert_same_rows, data_root, duck_for, rows_of, sql_rows
+from tables import assert_same_rows, data_root, duck_for, rows_of, sql_rows
 from quadsift.jobs import checks as check_jobs
 from quadsift.jobs import links as link_jobs
 from quadsift.jobs import profile as profile_jobs

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from conftest import data_root, duck_for
+from tables import data_root, duck_for
 from quadsift.jobs import learn
 from quadsift.plans.learn import load_place_classifier
 

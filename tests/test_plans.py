@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from conftest import data_root
+from tables import data_root
 from quadsift.jobs import links, profile, stages
 from quadsift.operators.joins import keep_graphs
 from quadsift.sources import tables

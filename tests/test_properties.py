@@ -128,7 +128,7 @@ def test_documents_split_back_into_the_same_bag(spark, pages):
 def test_results_do_not_depend_on_partitioning(spark):
     import os
 
-    from conftest import data_root
+    from tables import data_root
     from quadsift.plans import profile, stages
 
     lines = spark.read.parquet(os.path.join(data_root(), "odd", "quad_lines.parquet"))

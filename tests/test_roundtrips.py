@@ -6,7 +6,7 @@ import os
 import re
 from collections import Counter
 
-from conftest import data_root, duck_for
+from tables import data_root, duck_for
 from quadsift.jobs import profile as profile_jobs
 from quadsift.plans import profile, stages
 

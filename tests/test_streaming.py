@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 
-from conftest import assert_same_rows, data_root, duck_for, rows_of, sql_rows
+from tables import assert_same_rows, data_root, duck_for, rows_of, sql_rows
 from quadsift.streaming import jobs as S
 
 CASES = [
