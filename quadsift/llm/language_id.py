@@ -24,6 +24,8 @@ LENGTHS = (1, 2, 3)
 # The learned table is sent to every executor: 128 KB a language, so 64 MB at most.
 MAX_LANGUAGES = 512
 UNDETERMINED = "und"
+# Bytes of text looked at at once; every character takes about a hundred bytes meanwhile.
+SLICE = 1_000_000
 
 _TABLES: dict[str, np.ndarray] = {}
 
@@ -94,7 +96,7 @@ def train(docs: DataFrame, text: str = "text", language: str = "lang") -> Langua
                     [pa.array([lang] * len(at), pa.string()), pa.array(at - 1), pa.array(row[at])], ["lang", "bucket", "n"])
             counts.clear()
 
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=SLICE):
             found, _ = _grams(batch["text"])
             coded = batch["lang"].dictionary_encode()
             names, which = coded.dictionary.to_pylist(), coded.indices.to_numpy()
@@ -136,7 +138,7 @@ def with_language(docs: DataFrame, model: LanguageModel, text: str = "text") ->
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = sent.value
         names = np.array([*known.languages, UNDETERMINED], object)
-        for batch in slices(batches, text, 2_000_000):
+        for batch in slices(batches, text, SLICE):
             found, has = _grams(batch[text])
             has &= bool(known.languages)
             total = np.zeros((batch.num_rows, len(known.languages)))

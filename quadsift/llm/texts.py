@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Text handled at once; a longer text is a slice of its own, never cut.
-SLICE_BYTES = 3_000_000
+SLICE_BYTES = 2_000_000
 
 # By byte: what words are made of.  SOLID: all but space and tab to carriage return.  ALPHANUMERIC: letters,
 # digits and every character beyond ASCII.
