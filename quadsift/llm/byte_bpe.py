@@ -141,25 +141,26 @@ class ByteBpe:
         return bad
 
     def _tree(self, tokens: dict[bytes, int]) -> None:
-        """Prefix tree of the tokens: the next node of (node, byte), and the token that ends at each node."""
-        nodes: list[dict[int, int]] = [{}]
-        ends = [-1]
-        for text, i in tokens.items():
-            at = 0
-            for byte in text:
-                if byte not in nodes[at]:
-                    nodes[at][byte] = len(nodes)
-                    nodes.append({})
-                    ends.append(-1)
-                at = nodes[at][byte]
-            ends[at] = i
-        inner = [k for k, n in enumerate(nodes) if n]
-        row = np.zeros(len(nodes), np.int32)
-        row[inner] = np.arange(1, len(inner) + 1)
-        self._next = np.full((len(inner) + 1, 256), -1, np.int32)  # row 0: a node without children
-        for k in inner:
-            self._next[row[k], list(nodes[k])] = list(nodes[k].values())
-        self._row, self._token_at = row, np.array(ends, np.int64)
+        """Prefix tree of the tokens.  Nodes are numbered by length, so a node's children follow each other.
+
+        Of each node: which bytes lead on (as bits), how many of them come
+        before each 64, its first child, and the token that ends there or -1.
+        """
+        nodes = sorted({t[:k] for t in tokens for k in range(len(t) + 1)}, key=lambda p: (len(p), p))
+        number = {p: i for i, p in enumerate(nodes)}
+        parent = np.array([number[p[:-1]] for p in nodes[1:]])
+        byte = np.array([p[-1] for p in nodes[1:]], np.uint64)
+        self._leads = np.zeros((len(nodes), 4), np.uint64)
+        np.bitwise_or.at(self._leads, (parent, (byte >> np.uint64(6)).astype(int)), np.uint64(1) << (byte & np.uint64(63)))
+        counts = np.bitwise_count(self._leads).astype(np.int32)
+        self._child = (1 + np.searchsorted(parent, np.arange(len(nodes)))[:, None] + np.cumsum(counts, 1) - counts).astype(np.int32)
+        self.token_at = np.array([tokens.get(p, -1) for p in nodes], np.int64)
+
+    def follow(self, node: np.ndarray, byte: np.ndarray) -> np.ndarray:
+        """The node that ``byte`` leads to from each prefix-tree node, or -1."""
+        block, bit = byte >> 6, np.uint64(1) << (byte & 63).astype(np.uint64)
+        leads = self._leads[node, block]
+        return np.where(leads & bit, self._child[node, block] + np.bitwise_count(leads & (bit - np.uint64(1))), -1)
 
     def _longest(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Greedy longest tokens of the words ``data[starts[i]:starts[i + 1]]``: ids and their words, in order."""
@@ -170,11 +171,11 @@ class ByteBpe:
         words, places, found = [], [], []
         padded = np.append(data, np.uint8(0))
         while len(word):
-            step = np.where(pos < end, self._next[self._row[node], padded[pos]], -1)
+            step = np.where(pos < end, self.follow(node, padded[pos]), -1)
             on = step >= 0
             node = np.where(on, step, 0)
             pos = np.where(on, pos + 1, pos)
-            ended = self._token_at[node]
+            ended = self.token_at[node]
             fits = on & (ended >= 0)
             token = np.where(fits, ended, token)
             after = np.where(fits, pos, after)

@@ -80,10 +80,10 @@ class Lattice:
         node, at = np.zeros(len(data), np.int32), place.copy()
         found = []
         while len(place):
-            node = bpe._next[bpe._row[node], data[at]]
+            node = bpe.follow(node, data[at])
             alive = node >= 0
             place, at, node, stop = place[alive], at[alive] + 1, node[alive], stop[alive]
-            piece = bpe._token_at[node]
+            piece = bpe.token_at[node]
             whole = piece >= 0
             found.append((place[whole], at[whole], piece[whole]))
             more = at < stop
