@@ -17,7 +17,7 @@ BODY_SEPARATOR = " . "
 # One statement of a body: quoted literals (backslash escapes the next
 # character) and <...> terms are taken whole; any other character counts
 # unless it starts " . ".  The statement ends at " . " or at the end.
-BODY_STATEMENT_PATTERN = r'((?:"(?:[^"\\]++|\\.)*+"|<[^>]*+>|(?! \. ).)++)(?: \. |$)'
+BODY_STATEMENT_PATTERN = r'(?s)((?:"(?:[^"\\]++|\\.)*+"|<[^>]*+>|(?! \. ).)++)(?: \. |$)'
 
 # Legacy document exports split bodies on this regular expression: space, any one
 # character other than a line terminator, space.

@@ -1,89 +1,65 @@
 """Place reports: many places at once, per-site shares, extractors and hand labels.
 
 Search parameters come from the ``place_terms`` table (keywords, postal
-prefixes and country value per place).  That table is a small, fixed-size
-parameter list: it is read once on the Spark driver, checked against
-``MAX_PLACE_TERMS``, and turned into one column expression per place, so the
-corpus is scanned once with no join of lines against terms.
+prefixes and country value per place).  The terms become one array value of
+the plan, against which every line is tested, so the corpus is scanned once
+and lines are not joined with terms.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadsift.functions.place import contains_keyword, has_postal_prefix, mentions_place, states_country
+from quadsift.functions.place import POSTAL_MARKERS, mentions_place, states_country
 from quadsift.functions.terms import graph_of, has_graph, host_of, is_quad, triple_of
 from quadsift.operators.joins import keep_graphs
 from quadsift.operators.lines import once_per_line_id
 from quadsift.plans.sql_common import france, host, place, with_quads
 
-# Largest parameter table turned into column expressions.
-MAX_PLACE_TERMS = 10000
+def _with_terms(lines: DataFrame, terms: DataFrame) -> DataFrame:
+    """Lines with a graph, and all search terms as one array value ``terms``."""
+    every = terms.agg(F.collect_set(F.struct("place", "kind", "predicate", "term"))).scalar()
+    return lines.where(has_graph("line")).select("*", every.alias("terms"))
 
 
-def read_place_terms(terms: DataFrame) -> dict[str, dict]:
-    """Per place: its keywords, postal prefixes and (predicate, value) country tests."""
-    n = terms.count()
-    if n > MAX_PLACE_TERMS:
-        raise ValueError(f"place_terms has {n} rows; at most {MAX_PLACE_TERMS} are supported")
-    places: dict[str, dict] = defaultdict(lambda: {"keyword": set(), "postal_prefix": set(), "country": set()})
-    for row in terms.select("place", "kind", "predicate", "term").collect():
-        entry = places[row["place"]]
-        if row["kind"] == "country":
-            if row["predicate"] is not None:
-                entry["country"].add((row["predicate"], row["term"]))
-        elif row["kind"] in ("keyword", "postal_prefix"):
-            entry[row["kind"]].add(row["term"])
-    return {p: places[p] for p in sorted(places)}
+def _places(terms: Column, test: Callable[[Column], Column]) -> Column:
+    """The places of the terms that pass ``test``, each once."""
+    return F.array_distinct(F.transform(F.filter(terms, lambda t: F.coalesce(test(t), F.lit(False))), lambda t: t["place"]))
 
 
-def _mentions(spec: dict, line: str = "line"):
-    return contains_keyword(line, sorted(spec["keyword"])) | has_postal_prefix(line, sorted(spec["postal_prefix"]))
+def _mentioned(terms: Column, line: Column) -> Column:
+    """Places that a line mentions by keyword or postal prefix."""
+    postal = lambda t: reduce(lambda a, b: a | b, [line.contains(F.concat(F.lit(m), t["term"])) for m in POSTAL_MARKERS])
+    return _places(terms, lambda t: ((t["kind"] == "keyword") & line.contains(t["term"])) | ((t["kind"] == "postal_prefix") & postal(t)))
 
 
-def _states(spec: dict, triple):
-    conds = [states_country(triple, pred, value) for pred, value in sorted(spec["country"])]
-    out = F.lit(False)
-    for c in conds:
-        out = out | c
-    return F.coalesce(out, F.lit(False))
+def _stated(terms: Column, triple: Column) -> Column:
+    """Places whose country a triple states."""
+    return _places(terms, lambda t: (t["kind"] == "country") & triple.contains(F.concat(t["predicate"], F.lit(' "'), t["term"], F.lit('"'))))
 
 
 def place_graphs_by_place(lines: DataFrame, terms: DataFrame) -> DataFrame:
     """``place``, ``graph`` for every page that mentions each place."""
-    spec = read_place_terms(terms)
-    hits = F.array(*[F.when(_mentions(s), F.lit(p)) for p, s in spec.items()]) if spec else F.array()
-    keyed = lines.where(has_graph("line")).select(graph_of("line").alias("graph"), hits.alias("places"))
-    found = keyed.select(F.explode(F.array_compact("places")).alias("place"), "graph")
+    found = _with_terms(lines, terms).select(
+        graph_of("line").alias("graph"), F.explode(_mentioned(F.col("terms"), F.col("line"))).alias("place"))
     return found.distinct().select("place", "graph")
 
 
 def place_summary_by_place(lines: DataFrame, terms: DataFrame) -> DataFrame:
     """Per place: mentioning pages, those stating its country, their statements and websites."""
-    spec = read_place_terms(terms)
-    names = list(spec)
-    keyed = lines.where(has_graph("line")).select(
+    every = F.col("terms")
+    keyed = _with_terms(lines, terms).select(
         "line_id", graph_of("line").alias("graph"), is_quad("line").alias("q"),
-        *[_mentions(spec[p]).alias(f"m{i}") for i, p in enumerate(names)],
-        *[_states(spec[p], triple_of("line")).alias(f"c{i}") for i, p in enumerate(names)],
-    )
+        _mentioned(every, F.col("line")).alias("m"), _stated(every, triple_of("line")).alias("c"))
+    together = lambda c: F.array_distinct(F.flatten(F.collect_set(c)))
     per_graph = once_per_line_id(keyed).groupBy("graph").agg(
-        F.count(F.when(F.col("q"), F.lit(1))).alias("n_quads"),
-        *[F.max(f"m{i}").alias(f"m{i}") for i in range(len(names))],
-        *[F.max(f"c{i}").alias(f"c{i}") for i in range(len(names))],
-    )
-    rows = per_graph.select(
-        "graph", "n_quads",
-        F.explode(F.array(*[
-            F.struct(F.lit(p).alias("place"), F.col(f"m{i}").alias("m"), F.col(f"c{i}").alias("c"))
-            for i, p in enumerate(names)])).alias("s")) if names else None
-    if rows is None:
-        return lines.sparkSession.createDataFrame(
-            [], "place string, n_graphs bigint, n_country_graphs bigint, n_quads bigint, n_hosts bigint")
-    rows = rows.where("s.m").select("graph", "n_quads", "s.place", F.col("s.c").alias("c"))
+        F.count(F.when(F.col("q"), F.lit(1))).alias("n_quads"), together("m").alias("m"), together("c").alias("c"))
+    rows = per_graph.select("graph", "n_quads", "c", F.explode("m").alias("place")) \
+        .withColumn("c", F.expr("array_contains(c, place)"))
     per_host = rows.groupBy("place", host_of("graph").alias("host")).agg(
         F.count(F.lit(1)).alias("g"),
         F.count(F.when(F.col("c"), F.lit(1))).alias("cg"),
@@ -93,8 +69,7 @@ def place_summary_by_place(lines: DataFrame, terms: DataFrame) -> DataFrame:
         F.sum("cg").cast("bigint").alias("n_country_graphs"),
         F.sum("nq").cast("bigint").alias("n_quads"),
         F.count(F.when(F.col("cg") > 0, F.lit(1))).alias("n_hosts"))
-    all_places = lines.sparkSession.createDataFrame([(p,) for p in names], "place string")
-    return all_places.join(summary, "place", "left").select(
+    return terms.select("place").distinct().join(summary, "place", "left").select(
         "place", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                    for c in ("n_graphs", "n_country_graphs", "n_quads", "n_hosts")])
 

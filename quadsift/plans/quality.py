@@ -8,7 +8,7 @@ jobs find and explain them before the extraction jobs read the corpus.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadsift.operators.joins import lookup
@@ -97,14 +97,14 @@ def require_complete_dump_files(manifest: DataFrame, lines: DataFrame,
                                 accept: tuple[str, ...] = ("ok", "undeclared"), shown: int = 20) -> None:
     """Gate for downstream jobs: raise when a manifest file was read short or long.
 
-    Only the failing files (at most ``shown`` of them) reach the Spark driver,
-    to name them in the error.
+    The error says how many files fail and names the first ``shown``.
     """
     bad = dump_file_reconciliation(manifest, lines).where(~F.col("status").isin(*accept))
-    rows = bad.orderBy("file_id").limit(shown).collect()
+    rows = bad.withColumn("failing", F.count(F.lit(1)).over(Window.partitionBy())).orderBy("file_id").limit(shown).collect()
     if rows:
         listed = ", ".join(f"{r.file_name} ({r.status}: {r.actual_lines} of {r.declared_lines})" for r in rows)
-        raise ValueError(f"dump files not complete: {listed}")
+        more = f", and {rows[0].failing - len(rows)} more" if rows[0].failing > len(rows) else ""
+        raise ValueError(f"{rows[0].failing} dump files not complete: {listed}{more}")
 
 
 def late_dump_files(manifest: DataFrame, max_delay_hours: float = 48) -> DataFrame:

@@ -7,6 +7,10 @@ Every job keeps its progress in a checkpoint folder and its output in a
 sink that a replayed batch cannot double: append-only file sinks for jobs that
 only ever add rows, an ``UpsertLog`` for jobs whose rows change.
 
+To count a line once in any order, jobs without an event time remember the
+``line_id`` of every line seen: eight bytes and overhead each, in the state
+store.
+
 ``start_*`` functions start a query and return its handle; the
 ``stream_*`` functions run a job over everything available in a folder
 (trigger ``availableNow``), wait for it, and return the resulting table.
@@ -168,22 +172,27 @@ def place_host_report_from_flags(flags: DataFrame) -> DataFrame:
 
 # --- hourly counts by publication time ----------------------------------------
 
+# The files of one crawl release are published within this many days of each other.
+RELEASE_DAYS = 21
+
 HOURLY_STATE_SCHEMA = "window_start timestamp, file_id bigint, graph string, n bigint"
 
 
 def start_hourly_quads(lines: DataFrame, manifest: DataFrame, dirs: StreamDirs,
-                       max_delay_hours: int = 48, once: bool = False) -> StreamingQuery:
+                       max_delay_hours: int = 48, once: bool = False,
+                       release_days: int = RELEASE_DAYS) -> StreamingQuery:
     """Quads per hour of their file's publication time; files landing too late are dropped.
 
-    Event time is the file's ``published_at``.  The watermark trails the
-    latest publication time seen by ``max_delay_hours``, which bounds the
-    deduplication and window state: files land in order of ``landed_at`` and an
-    on-time file lands at most that long after it was published.
+    Event time is the file's ``published_at``.  The files of a release are
+    published within ``release_days`` of each other and may be streamed in any
+    order, so the watermark trails the latest publication time by that window
+    and ``max_delay_hours``: no on-time line is dropped, and the
+    deduplication and window state stay bounded.
     """
     files = manifest.select("file_id", "published_at", "landed_at")
     on_time = (F.unix_micros("landed_at") - F.unix_micros("published_at")) <= F.lit(max_delay_hours * 3600 * 10**6)
     timed = lines.join(files, "file_id").where(on_time) \
-        .withWatermark("published_at", f"{max_delay_hours} hours")
+        .withWatermark("published_at", f"{24 * release_days + max_delay_hours} hours")
     unique = timed.dropDuplicates(["line_id", "published_at"]).where(is_quad("line"))
     per_key = unique.groupBy(F.window("published_at", "1 hour").alias("w"), "file_id",
                              graph_of("line").alias("graph")).agg(F.count(F.lit(1)).alias("n"))

@@ -118,3 +118,14 @@ def test_near_duplicates_against_exact_jaccard(spark):
     for pair, s in got.items():
         assert exact.get(pair, 0.0) >= 0.7
         assert abs(s - exact[pair]) <= 0.1
+
+
+def test_a_long_chain_is_one_component(spark):
+    from quadsift.operators.graphs import connected_components
+
+    # The chain 1, n, n - 1, ..., 2: labels that only move along edges would need n rounds.
+    n = 500
+    order = [1, *range(n, 1, -1)]
+    edges = spark.createDataFrame(list(zip(order, order[1:])) + [(1000, 1001), (2000, 2000)], "src long, dst long")
+    found = {r["node"]: r["component"] for r in connected_components(edges).collect()}
+    assert found == {**{i: 1 for i in range(1, n + 1)}, 1000: 1000, 1001: 1000, 2000: 2000}
