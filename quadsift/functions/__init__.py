@@ -5,9 +5,6 @@ from quadsift.functions.place import (
     DEFAULT_KEYWORDS,
     DEFAULT_POSTAL_PREFIXES,
     VCARD_COUNTRY,
-    VCARD_LOCALITY,
-    VCARD_POSTAL_CODE,
-    VCARD_REGION,
     contains_keyword,
     country_needle,
     has_postal_prefix,
@@ -36,9 +33,6 @@ __all__ = [
     "DEFAULT_KEYWORDS",
     "DEFAULT_POSTAL_PREFIXES",
     "VCARD_COUNTRY",
-    "VCARD_LOCALITY",
-    "VCARD_POSTAL_CODE",
-    "VCARD_REGION",
     "blank_subject_of",
     "contains_keyword",
     "country_needle",

@@ -18,9 +18,6 @@ from quadsift.functions.terms import col_of
 
 # vCard predicates of an address, as full N-Quads terms.
 VCARD_COUNTRY = "<http://www.w3.org/2006/vcard/ns#country-name>"
-VCARD_REGION = "<http://www.w3.org/2006/vcard/ns#region>"
-VCARD_POSTAL_CODE = "<http://www.w3.org/2006/vcard/ns#postal-code>"
-VCARD_LOCALITY = "<http://www.w3.org/2006/vcard/ns#locality>"
 
 DEFAULT_KEYWORDS = ("Nantes",)
 DEFAULT_POSTAL_PREFIXES = ("44",)

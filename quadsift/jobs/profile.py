@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quadsift.operators.documents import ungroup
 from quadsift.plans import profile
-from quadsift.plans.stages import index_graphs
+from quadsift.sinks.files import read_sequence_file
 from quadsift.sources import tables
 
 
@@ -131,6 +132,12 @@ def oversized_graphs(spark: SparkSession, tables_dir: str, max_triples: int = 10
     return profile.oversized_graphs(tables.quad_lines(spark, tables_dir), max_triples, max_bytes)
 
 
-def documents_to_quads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Page documents of the corpus split back into one row per statement."""
-    return profile.documents_to_quads(index_graphs(tables.quad_lines(spark, tables_dir)))
+def documents_to_quads(spark: SparkSession, tables_dir: str, documents: str | None = None) -> DataFrame:
+    """Page documents split back into one row per statement.
+
+    ``documents`` names a SequenceFile that ``index_graph_documents`` saved; by
+    default the documents are those of the corpus.
+    """
+    if documents:
+        return ungroup(read_sequence_file(spark, documents))
+    return profile.documents_to_quads(tables.quad_lines(spark, tables_dir))

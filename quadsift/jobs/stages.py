@@ -74,9 +74,9 @@ def extract_listed_graphs(spark: SparkSession, tables_dir: str, list_name: str =
     return lines
 
 
-def index_graph_documents(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
-    """One document per page; optionally saved as a Text/Text SequenceFile."""
-    docs = stages.index_graphs(_lines(spark, tables_dir))
+def index_graph_documents(spark: SparkSession, tables_dir: str, output: str | None = None, text_paths=None) -> DataFrame:
+    """One document per page; optionally saved as a Text/Text SequenceFile.  ``text_paths`` reads N-Quads text."""
+    docs = stages.index_graphs(_lines(spark, tables_dir, text_paths))
     if output:
         files.write_sequence_file(docs, output)
     return docs
@@ -84,9 +84,9 @@ def index_graph_documents(spark: SparkSession, tables_dir: str, output: str | No
 
 def refine_country_quads(spark: SparkSession, tables_dir: str, predicate: str = stages.VCARD_COUNTRY,
                          value: str = stages.DEFAULT_COUNTRY, output: str | None = None,
-                         mode: str = "errorifexists") -> DataFrame:
-    """All statements of pages that state the country, as N-Quads lines."""
-    lines = stages.refine_graphs(_lines(spark, tables_dir), predicate, value)
+                         mode: str = "errorifexists", text_paths=None) -> DataFrame:
+    """All statements of pages that state the country, as N-Quads lines.  ``text_paths`` reads N-Quads text."""
+    lines = stages.refine_graphs(_lines(spark, tables_dir, text_paths), predicate, value)
     if output:
         files.write_quad_lines(lines, output, mode)
     return lines
@@ -94,9 +94,12 @@ def refine_country_quads(spark: SparkSession, tables_dir: str, predicate: str =
 
 def country_host_report(spark: SparkSession, tables_dir: str, predicate: str = stages.VCARD_COUNTRY,
                         value: str = stages.DEFAULT_COUNTRY, output: str | None = None,
-                        mode: str = "errorifexists") -> DataFrame:
-    """Statements per website over pages that state the country; optionally as ``host,count`` text."""
-    hosts = stages.host_report(_lines(spark, tables_dir), predicate, value)
+                        mode: str = "errorifexists", text_paths=None) -> DataFrame:
+    """Statements per website over pages that state the country; optionally as ``host,count`` text.
+
+    ``text_paths`` reads N-Quads text, such as an earlier stage saved.
+    """
+    hosts = stages.host_report(_lines(spark, tables_dir, text_paths), predicate, value)
     if output:
         files.write_host_counts(hosts, output, mode)
     return hosts

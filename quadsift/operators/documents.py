@@ -19,6 +19,10 @@ BODY_SEPARATOR = " . "
 # unless it starts " . ".  The statement ends at " . " or at the end.
 BODY_STATEMENT_PATTERN = r'(?s)((?:"(?:[^"\\]++|\\.)*+"|<[^>]*+>|(?! \. ).)++)(?: \. |$)'
 
+# A triple that a body gives back whole: its quotes and angle brackets close, it holds no " . " outside them, and its
+# ends cannot be taken for a separator.
+WHOLE_TRIPLE_PATTERN = r'(?s)^(?!\. )(?:"(?:[^"\\]++|\\.)*+"|<[^>]*+>|(?! \. )[^"<])++(?<! \.)$'
+
 # Legacy document exports split bodies on this regular expression: space, any one
 # character other than a line terminator, space.
 LEGACY_SPLIT_PATTERN = " . "

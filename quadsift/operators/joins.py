@@ -11,11 +11,10 @@ shuffled semi-join, where adaptive execution splits the partition of a hot page
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadsift.operators.materialize import string_bytes
+from quadsift.operators.materialize import require_checkpoint_dir, string_bytes
 
 # Upper bound on the measured size of a key set that is broadcast to every executor.
 DEFAULT_MAX_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -24,8 +23,9 @@ _PER_KEY_OVERHEAD = 48
 
 
 def _kept(table: DataFrame) -> DataFrame:
-    """``table`` computed once and kept in executor storage (spilling to disk), lineage intact."""
-    return table.persist(StorageLevel.MEMORY_AND_DISK)
+    """``table`` computed once and written to the checkpoint folder, so nothing stays in executor storage."""
+    require_checkpoint_dir(table.sparkSession)
+    return table.checkpoint()
 
 
 def _spread(table: DataFrame) -> DataFrame:
@@ -35,8 +35,14 @@ def _spread(table: DataFrame) -> DataFrame:
     without a shuffle of its own, and adaptive execution only splits a hot
     partition when both sides are shuffled; spreading it restores that.
     """
-    partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return table.repartition(partitions).persist(StorageLevel.MEMORY_AND_DISK)
+    return table.repartition(int(table.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
+def _key_side(keys: DataFrame, on: str, max_broadcast_bytes: int) -> DataFrame:
+    """The distinct keys, marked for broadcast if their measured size allows it."""
+    stored = _kept(keys.select(on).where(F.col(on).isNotNull()).distinct())
+    n, nbytes = string_bytes(stored, on)
+    return F.broadcast(stored) if nbytes + _PER_KEY_OVERHEAD * n <= max_broadcast_bytes else _spread(stored)
 
 
 def keep_keys(df: DataFrame, keys: DataFrame, on: str = "graph",
@@ -46,11 +52,13 @@ def keep_keys(df: DataFrame, keys: DataFrame, on: str = "graph",
     Repeated keys do not multiply rows; repeated rows of ``df`` survive; NULL
     never matches.
     """
-    stored = _kept(keys.select(on).where(F.col(on).isNotNull()).distinct())
-    n, nbytes = string_bytes(stored, on)
-    if nbytes + _PER_KEY_OVERHEAD * n <= max_broadcast_bytes:
-        return df.join(F.broadcast(stored), on, "left_semi")
-    return df.join(_spread(stored), on, "left_semi")
+    return df.join(_key_side(keys, on, max_broadcast_bytes), on, "left_semi")
+
+
+def drop_keys(df: DataFrame, keys: DataFrame, on: str = "graph",
+              max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> DataFrame:
+    """Rows of ``df`` whose ``on`` value is not in ``keys``; rows where it is NULL stay."""
+    return df.join(_key_side(keys, on, max_broadcast_bytes), on, "left_anti")
 
 
 def keep_graphs(df: DataFrame, graphs: DataFrame,

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadsift.functions.terms import graph_of, has_graph, is_quad, render_line, triple_of
+from quadsift.operators.joins import drop_keys, keep_keys
 
 
 def with_graph(lines: DataFrame, line: str = "line") -> DataFrame:
@@ -39,6 +40,19 @@ def once_per_line_id(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def drop_copies(df: DataFrame, lines: DataFrame) -> DataFrame:
+    """``once_per_line_id`` for rows that carry text: only ids and repeated lines are moved.
+
+    ``df`` is derived from ``lines``.  The ids that repeat there are found
+    from the id column alone; their rows are deduplicated, all others pass
+    through where they are read.  Repeated deliveries are a small share of a
+    corpus; a set of ids too large to broadcast is joined by a shuffle.
+    """
+    again = lines.groupBy("line_id").count().where("count > 1")
+    once, more = drop_keys(df, again, "line_id"), keep_keys(df, again, "line_id").distinct()
+    return once.union(more).select(*df.columns)
+
+
 def split_quads(lines: DataFrame, *keep: str) -> DataFrame:
     """Statements of a corpus: ``graph`` and ``triple`` of each quad line, plus ``keep`` columns.
 
@@ -54,7 +68,7 @@ def unique_quads(lines: DataFrame, *keep: str) -> DataFrame:
     """``split_quads`` with each ``line_id`` once (``keep`` must hold ``line_id``)."""
     if "line_id" not in keep:
         keep = ("line_id", *keep)
-    return once_per_line_id(split_quads(lines, *keep))
+    return drop_copies(split_quads(lines, *keep), lines)
 
 
 def render_quads(quads: DataFrame, *keep: str) -> DataFrame:

@@ -1,35 +1,37 @@
 """Approximate and sampled views of the corpus, for corpora too large for exact answers.
 
-Sketches (HyperLogLog++, Greenwald-Khanna quantiles, MinHash) are merged
+Sketches (HyperLogLog, Greenwald-Khanna quantiles, MinHash) are merged
 across tasks like any partial aggregate, so their cost stays one pass with a
 small, fixed state per key.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quadsift.functions.terms import graph_of, host_of, is_quad, triple_of
+from quadsift.functions.terms import SpoParts, graph_of, host_of, is_quad, triple_of
 from quadsift.operators.lines import unique_quad_columns
-from quadsift.plans.profile import statement_parts, triples_per_graph
+from quadsift.plans.profile import triples_per_graph
 
 QUANTILE_LEVELS = (0.5, 0.9, 0.99, 0.999)
 
-# Relative standard deviation of the per-host distinct-page sketch.
-DISTINCT_RSD = 0.01
+# Size of the per-host distinct-page sketch, as a power of two: a relative standard deviation of 0.8%.
+DISTINCT_LOG_SIZE = 14
 # Rank accuracy of the page-size quantile sketch (rank error about 1/accuracy).
 QUANTILE_ACCURACY = 10000
 
 
-def approx_distinct_graphs_per_host(lines: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """``host``, ``n_graphs_est``: HyperLogLog++ estimate of distinct pages per website.
+def approx_distinct_graphs_per_host(lines: DataFrame, log_size: int = DISTINCT_LOG_SIZE) -> DataFrame:
+    """``host``, ``n_graphs_est``: HyperLogLog estimate of distinct pages per website.
 
-    Repeated lines cannot change a distinct sketch, so no deduplication runs.
+    A sketch begins as a short list and grows with what it has seen, so the
+    many small websites cost little.  Repeated lines cannot change it, so no
+    deduplication runs.
     """
     graphs = lines.where(is_quad("line")).select(graph_of("line").alias("graph"))
     return graphs.groupBy(host_of("graph").alias("host")).agg(
-        F.approx_count_distinct("graph", rsd).cast("double").alias("n_graphs_est"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("graph", F.lit(log_size))).cast("double").alias("n_graphs_est"))
 
 
 def approx_graph_size_quantiles(lines: DataFrame, levels=QUANTILE_LEVELS,
@@ -46,15 +48,14 @@ def approx_frequent_predicates(lines: DataFrame, min_share: float = 0.01) -> Dat
     """``predicate``, ``share_est`` for predicates holding at least ``min_share`` of all statements.
 
     Counts per predicate are partial aggregates (the predicate vocabulary is
-    small next to the corpus); the total comes from the same pass.
+    small next to the corpus).  Statements without a readable predicate are
+    counted under none, so the total is the sum of the same small result.
     """
-    spo = statement_parts(lines, keep=("predicate",))
-    counts = spo.groupBy("predicate").agg(F.count(F.lit(1)).alias("n"))
-    total_quads = unique_quad_columns(lines, {}).count()
-    if total_quads == 0:
-        return counts.select("predicate", F.lit(0.0).alias("share_est")).where(F.lit(False))
-    share = F.col("n") / F.lit(float(total_quads))
-    return counts.select("predicate", share.alias("share_est")).where(F.col("share_est") >= F.lit(min_share))
+    spo = SpoParts("triple")
+    quads = unique_quad_columns(lines, {"predicate": F.when(spo.valid, spo.predicate)})
+    counts = quads.groupBy("predicate").agg(F.count(F.lit(1)).alias("n"))
+    share = (F.col("n") / F.sum("n").over(Window.partitionBy())).alias("share_est")
+    return counts.select("predicate", share).where(F.col("predicate").isNotNull() & (F.col("share_est") >= min_share))
 
 
 def sample_graphs(lines: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
@@ -77,12 +78,13 @@ NEAR_DUPLICATE_MIN_SET = 10
 MINHASH_SIZE = 256
 # Candidate pairs: pages sharing one of BANDS bucket keys, each built from
 # ROWS signature positions.  A pair with Jaccard J becomes a candidate with
-# probability 1 - (1 - J**ROWS)**BANDS: above 0.9999999 at J = 0.9.
-MINHASH_ROWS = 4
-MINHASH_BANDS = 16
+# probability 1 - (1 - J**ROWS)**BANDS: above 0.99999998 at J = 0.9, 0.12 at
+# J = 0.5.
+MINHASH_ROWS = 8
+MINHASH_BANDS = 32
 # Estimated similarity needed to report a pair: halfway between the
 # similarity that must be reported (0.9) and the one that must not (0.7),
-# about five standard errors from each.
+# three and a half standard errors from the latter, five from the former.
 NEAR_DUPLICATE_MIN_SIMILARITY = 0.8
 
 # A blank-node label: '_:' up to the next space.

@@ -2,9 +2,9 @@
 
 Features are per-page flags and counts computed in one partially aggregated
 ``groupBy('graph')`` over the page's own lines; the models are Spark MLlib
-estimators, so training and scoring run distributed.  The fixed test of the
-extraction workflow (mentions the place, states vCard country "France") is
-one of the features, so the tree can fall back on it.
+estimators, so training and scoring run distributed.  What the extraction
+workflow tests (mentions the place, states vCard country "France") is among
+the features, so the tree can fall back on it.
 """
 
 from __future__ import annotations
@@ -15,11 +15,12 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadsift.functions.place import has_postal_prefix, mentions_place, states_country
 from quadsift.functions.terms import SpoParts, graph_of, has_graph, is_quad, triple_of
+from quadsift.operators.materialize import require_checkpoint_dir
 from quadsift.plans.places import latest_labels
 from quadsift.plans.profile import COUNTRY_PREDICATES, LOCALITY_PREDICATES, POSTAL_PREDICATES
 
@@ -34,19 +35,24 @@ def _object_value(obj):
 
 
 def page_features(lines: DataFrame) -> DataFrame:
-    """One row per page with a line: numeric features from the page's own lines only."""
+    """One row per page with a line: numeric features from the page's own statements only.
+
+    The features read triples, never the page's IRI.  ``fixed_test`` is the
+    extraction workflow's own test over whole lines, for comparison only.
+    """
     keyed = lines.where(has_graph("line")).select(
-        graph_of("line").alias("graph"), "line", triple_of("line").alias("triple"), is_quad("line").alias("q"))
+        graph_of("line").alias("graph"), "line", F.coalesce(triple_of("line"), F.lit("")).alias("triple"), is_quad("line").alias("q"))
     spo = SpoParts("triple")
     parts = keyed.select("graph", "line", "triple", "q", spo.predicate.alias("p"), spo.object.alias("o"))
     value = _object_value(F.col("o"))
     flags = {
-        "fixed_mention": mentions_place("line"),
-        "fixed_country": states_country("line"),
-        # Keyword features read the statement only, not the page's own IRI.
-        "kw_exact": F.coalesce(F.col("triple"), F.lit("")).contains("Nantes"),
-        "kw_any_case": F.lower(F.coalesce(F.col("triple"), F.lit(""))).contains("nantes"),
-        "postal_44": has_postal_prefix("line", ("44",)),
+        "line_mentions": mentions_place("line"),
+        "line_states": states_country("line"),
+        "mention": mentions_place("triple"),
+        "country": states_country("triple"),
+        "kw_exact": F.col("triple").contains("Nantes"),
+        "kw_any_case": F.lower("triple").contains("nantes"),
+        "postal_44": has_postal_prefix("triple", ("44",)),
         "postal_44_loose": F.col("p").isin(*POSTAL_PREDICATES) & F.trim(F.regexp_extract("o", r'(?s)^"(.*)"', 1))
         .startswith("44"),
         "postal_441": F.col("p").isin(*POSTAL_PREDICATES) & F.trim(F.regexp_extract("o", r'(?s)^"(.*)"', 1))
@@ -58,12 +64,13 @@ def page_features(lines: DataFrame) -> DataFrame:
     per_page = parts.groupBy("graph").agg(
         F.count(F.when(F.col("q"), F.lit(1))).cast("double").alias("n_quads"),
         *[F.max(F.coalesce(c, F.lit(False)).cast("double")).alias(name) for name, c in flags.items()])
-    return per_page.withColumn("fixed_test", F.col("fixed_mention") * F.col("fixed_country"))
+    return per_page.withColumns({"both": F.col("mention") * F.col("country"),
+                                 "fixed_test": F.col("line_mentions") * F.col("line_states")}) \
+        .drop("line_mentions", "line_states")
 
 
-FEATURES = ["n_quads", "fixed_mention", "fixed_country", "kw_exact", "kw_any_case", "postal_44",
-            "postal_44_loose", "postal_441", "locality_nantes", "country_france", "country_other",
-            "fixed_test"]
+FEATURES = ["n_quads", "mention", "country", "kw_exact", "kw_any_case", "postal_44", "postal_44_loose", "postal_441",
+            "locality_nantes", "country_france", "country_other", "both"]
 
 
 def _pipeline() -> Pipeline:
@@ -80,16 +87,19 @@ def place_page_classifier(lines: DataFrame, labels: DataFrame, model_dir: str |
     """``graph``, ``predicted`` for every page, from a decision tree learned on hand labels.
 
     Labelled pages get the prediction of a model trained without their fold
-    (``FOLDS``-fold cross-fitting by a hash of the page IRI), so their
-    accuracy is honest held-out accuracy; other pages use a model trained on
-    all labels.  With ``model_dir`` the final model and its feature list are
+    (``FOLDS``-fold cross-fitting, each label spread evenly over the folds), so
+    their accuracy is honest held-out accuracy; other pages use a model trained
+    on all labels.  With ``model_dir`` the final model and its feature list are
     saved, with the held-out and fixed-test accuracy next to them;
     ``report`` (a dict) receives the same figures.
     """
-    feats = page_features(lines)
+    require_checkpoint_dir(lines.sparkSession)
+    # One row per page, read by every fit and by the scoring.
+    feats = page_features(lines).checkpoint()
     latest = latest_labels(labels).select("graph", F.col("about_place").cast("double").alias("label"))
-    labelled = feats.join(latest, "graph").withColumn("fold", F.pmod(F.xxhash64("graph"), F.lit(FOLDS)))
-    labelled = labelled.cache()
+    # Folds follow the features, not the page's name: labelled pages are few, one row each.
+    order = Window.partitionBy("label").orderBy(*FEATURES, "graph")
+    labelled = feats.join(latest, "graph").withColumn("fold", F.row_number().over(order) % FOLDS).checkpoint()
     held_out = []
     for k in range(FOLDS):
         train = labelled.where(F.col("fold") != k)
@@ -124,7 +134,6 @@ def place_page_classifier(lines: DataFrame, labels: DataFrame, model_dir: str |
             .select("graph", F.coalesce("p_oof", "p").alias("p"))
     else:
         scored = scored_all
-    labelled.unpersist()
     return scored.select("graph", F.col("p").cast("int").alias("predicted"))
 
 

@@ -24,8 +24,9 @@ from quadsift.functions.terms import (
     subject_of,
     triple_of,
 )
-from quadsift.operators.documents import documents_of_lines, legacy_piece_count, ungroup
+from quadsift.operators.documents import WHOLE_TRIPLE_PATTERN, documents_of_lines, group_by_graph, legacy_piece_count, ungroup
 from quadsift.operators.hosts import count_by_graph
+from quadsift.operators.joins import drop_keys, keep_keys
 from quadsift.operators.lines import once_per_line_id, render_quads, unique_quad_columns, unique_quads
 from quadsift.plans.sql_common import SPO_CTE, host, with_quads
 
@@ -108,9 +109,17 @@ def distinct_quads(lines: DataFrame) -> DataFrame:
     return render_quads(pairs.distinct(), "graph", "triple")
 
 
-def documents_to_quads(docs: DataFrame) -> DataFrame:
-    """Split page documents back into ``(graph, triple)`` rows at safe statement boundaries."""
-    return ungroup(docs)
+def documents_to_quads(lines: DataFrame) -> DataFrame:
+    """The statements that the corpus's page documents split back into: ``graph``, ``triple``.
+
+    A page whose triples all come back whole needs no document: its statements
+    pass through as rows.  Only pages with a triple that could join its
+    neighbours are gathered and split.
+    """
+    quads = unique_quads(lines).select("graph", "triple")
+    odd = lines.where(is_quad("line")).select(graph_of("line").alias("graph"), triple_of("line").alias("triple")) \
+        .where(~F.col("triple").rlike(WHOLE_TRIPLE_PATTERN)).select("graph").distinct()
+    return drop_keys(quads, odd).select("graph", "triple").union(ungroup(group_by_graph(keep_keys(quads, odd))))
 
 
 def legacy_document_pieces(lines: DataFrame) -> DataFrame:

@@ -7,12 +7,13 @@ jobs find and explain them before the extraction jobs read the corpus.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quadsift.operators.joins import lookup
-from quadsift.operators.lines import quarantine_malformed, unique_quad_columns
+from quadsift.functions.terms import graph_of, is_quad, triple_of
+from quadsift.operators.joins import keep_graphs, keep_keys
+from quadsift.operators.lines import once_per_line_id, quarantine_malformed, unique_quad_columns
+from quadsift.operators.materialize import require_checkpoint_dir
 from quadsift.plans.sql_common import with_quads
 
 
@@ -24,18 +25,25 @@ def quarantine_malformed_lines(lines: DataFrame) -> DataFrame:
 def redelivered_lines(lines: DataFrame) -> DataFrame:
     """Physical lines delivered more than once, with their number of rows.
 
-    Copies are identical rows, so grouping on every column is grouping on
-    ``line_id``; with the text as a key (not an aggregated value) this plans as
-    a hash aggregate with map-side combine, never a sort of the corpus.
+    The ids come first, from their own column; only the repeated lines' text
+    is then grouped.
     """
-    per_line = lines.groupBy("line_id", "file_id", "line_no", "line").agg(F.count(F.lit(1)).alias("n_rows"))
-    return per_line.where("n_rows >= 2").select("line_id", "file_id", "line_no", "line", "n_rows")
+    again = lines.groupBy("line_id").count().where("count > 1")
+    return keep_keys(lines, again, "line_id").groupBy("line_id", "file_id", "line_no", "line").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 def duplicate_quads(lines: DataFrame) -> DataFrame:
-    """``(graph, triple)`` pairs carried by two or more distinct lines, with their number."""
-    quads = unique_quad_columns(lines, {"graph": F.col("graph"), "triple": F.col("triple")})
-    counts = quads.groupBy("graph", "triple").agg(F.count(F.lit(1)).alias("n_copies"))
+    """``(graph, triple)`` pairs carried by two or more distinct lines, with their number.
+
+    Candidates are found by a 128-bit hash of page and triple; text is
+    compared for those only.
+    """
+    key = F.md5(F.concat_ws("\n", F.length("graph").cast("string"), "graph", "triple"))
+    keyed = lines.where(is_quad("line")).select("line_id", graph_of("line").alias("graph"), triple_of("line").alias("triple")) \
+        .withColumn("key", key)
+    often = once_per_line_id(keyed.select("line_id", "key")).groupBy("key").count().where("count > 1")
+    counts = once_per_line_id(keep_keys(keyed, often, "key").select("line_id", "graph", "triple")) \
+        .groupBy("graph", "triple").agg(F.count(F.lit(1)).alias("n_copies"))
     return counts.where("n_copies >= 2")
 
 
@@ -56,28 +64,34 @@ def exact_duplicate_pages(lines: DataFrame) -> DataFrame:
         "h1": F.pmod(F.xxhash64("triple"), F.lit(2 ** 31)),
         "h2": F.pmod(F.xxhash64(F.lit("bag"), "triple"), F.lit(2 ** 31)),
     })
-    # One row per page, used three times below: computed once and kept.
+    require_checkpoint_dir(lines.sparkSession)
+    # One row per page, used several times below: computed once and stored.
     prints = hashed.groupBy("graph").agg(
-        F.count(F.lit(1)).alias("n_triples"), F.sum("h1").alias("h1"), F.sum("h2").alias("h2")) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        F.count(F.lit(1)).alias("n_triples"), F.sum("h1").alias("h1"), F.sum("h2").alias("h2")).checkpoint()
     fp = ["n_triples", "h1", "h2"]
-    groups = prints.groupBy(*fp).agg(F.min("graph").alias("group_graph"), F.count(F.lit(1)).alias("size")) \
-        .where("size >= 2")
-    members = prints.join(groups, fp).select("graph", "group_graph", "n_triples")
-    # Statement counts of the candidate pages only, each tagged with its group.
-    quads = unique_quad_columns(lines, {"graph": F.col("graph"), "triple": F.col("triple")})
-    tagged = lookup(quads, members.select("graph", "group_graph"), "graph")
-    counts = tagged.groupBy("group_graph", "graph", "triple").agg(F.count(F.lit(1)).alias("m")) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    distinct_per_page = counts.groupBy("graph").agg(F.count(F.lit(1)).alias("n_distinct"))
-    rep = counts.where(F.col("graph") == F.col("group_graph")).select("group_graph", "triple", "m")
-    matched = counts.join(rep, ["group_graph", "triple", "m"]).groupBy("graph").agg(
-        F.count(F.lit(1)).alias("n_matched"))
-    verified = members.join(distinct_per_page, "graph").join(matched, "graph") \
-        .where(F.col("n_matched") == F.col("n_distinct"))
-    # A group keeps only pages that passed the check; one left alone has no duplicate.
-    sizes = verified.groupBy("group_graph").agg(F.count(F.lit(1)).alias("size")).where("size >= 2")
-    return verified.join(sizes.select("group_graph"), "group_graph").select("graph", "group_graph", "n_triples")
+    shared = prints.groupBy(*fp).count().where("count > 1").select(*fp)
+    left = prints.join(shared, fp).checkpoint()
+    # Statement counts of the candidate pages only; their lines are picked before copies are dropped.
+    quads = keep_graphs(lines.where(is_quad("line")).select(
+        "line_id", graph_of("line").alias("graph"), triple_of("line").alias("triple")), left)
+    counts = once_per_line_id(quads).groupBy("graph", "triple").agg(F.count(F.lit(1)).alias("m")).checkpoint()
+    different = counts.groupBy("graph").agg(F.count(F.lit(1)).alias("n_distinct"))
+    found = None
+    while left.limit(1).count():
+        # Compare each page with the smallest of its fingerprint; those that differ from it are grouped anew.
+        members = left.join(left.groupBy(*fp).agg(F.min("graph").alias("group_graph")), fp)
+        tagged = counts.join(members.select("graph", "group_graph"), "graph")
+        first = tagged.where(F.col("graph") == F.col("group_graph")).select("group_graph", "triple", "m")
+        matched = tagged.join(first, ["group_graph", "triple", "m"]).groupBy("graph").agg(F.count(F.lit(1)).alias("n_matched"))
+        same = members.join(different, "graph").join(matched, "graph").where("n_matched = n_distinct") \
+            .select("graph", "group_graph", "n_triples").checkpoint()
+        found = same if found is None else found.union(same)
+        left = left.join(same.select("graph"), "graph", "left_anti").checkpoint()
+    if found is None:
+        return prints.select("graph", F.col("graph").alias("group_graph"), "n_triples").limit(0)
+    # A page left alone in its group has no duplicate.
+    sizes = found.groupBy("group_graph").count().where("count > 1").select("group_graph")
+    return found.join(sizes, "group_graph").select("graph", "group_graph", "n_triples")
 
 
 def dump_file_reconciliation(manifest: DataFrame, lines: DataFrame) -> DataFrame:

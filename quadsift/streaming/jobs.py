@@ -24,8 +24,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from quadsift.functions.place import mentions_place, states_country
-from quadsift.functions.terms import graph_of, has_graph, is_quad, triple_of
+from quadsift.functions.terms import graph_of, has_graph, is_quad, render_line, triple_of
+from quadsift.operators.documents import group_by_graph
 from quadsift.operators.hosts import sum_by_host
+from quadsift.operators.joins import keep_graphs
 from quadsift.operators.materialize import work_dir
 from quadsift.plans import stages as stage_plans
 from quadsift.plans.sql_common import with_quads
@@ -121,24 +123,22 @@ def malformed_counts_table(spark: SparkSession, dirs: StreamDirs) -> DataFrame:
 
 # --- per-page state: documents and flags --------------------------------------
 
-GRAPH_STATE_SCHEMA = "graph string, n_triples bigint, triples array<string>"
 FLAG_STATE_SCHEMA = "graph string, n_triples bigint, mention boolean, country boolean"
 
 
 def start_graph_index(lines: DataFrame, dirs: StreamDirs, once: bool = False) -> StreamingQuery:
-    """Keep one document per page current as lines arrive (per-page state, update mode)."""
+    """Store each new statement with its page; documents are put together when they are read.
+
+    A batch writes its own statements only, however long the pages are that
+    they belong to.
+    """
     quads = lines.dropDuplicates(["line_id"]).where(is_quad("line")).select(
         graph_of("line").alias("graph"), triple_of("line").alias("triple"))
-    docs = quads.groupBy("graph").agg(F.count(F.lit(1)).alias("n_triples"),
-                                      F.collect_list("triple").alias("triples"))
-    log = UpsertLog(dirs.output, ["graph"])
-    return _writer(docs, dirs, "update", once).foreachBatch(log.foreach_batch()).start()
+    return _writer(quads, dirs, "append", once).format("parquet").option("path", dirs.output).start()
 
 
 def graph_index_table(spark: SparkSession, dirs: StreamDirs) -> DataFrame:
-    state = UpsertLog(dirs.output, ["graph"]).current(spark, GRAPH_STATE_SCHEMA)
-    return state.select("graph", "n_triples",
-                        F.array_join(F.sort_array("triples"), " . ").alias("body"))
+    return group_by_graph(spark.read.schema("graph string, triple string").parquet(dirs.output))
 
 
 def start_page_flags(lines: DataFrame, dirs: StreamDirs, once: bool = False) -> StreamingQuery:
@@ -170,6 +170,26 @@ def place_host_report_from_flags(flags: DataFrame) -> DataFrame:
     return sum_by_host(kept.select("graph", "n_triples"))
 
 
+# --- statements of pages that qualify sooner or later --------------------------
+
+KEYED_SCHEMA = "line_id bigint, graph string, triple string, mention boolean, country boolean"
+
+
+def start_keyed_lines(lines: DataFrame, dirs: StreamDirs, once: bool = False) -> StreamingQuery:
+    """Store each line once with its page and what it says of the page; nothing stored is written again."""
+    keyed = lines.where(has_graph("line")).dropDuplicates(["line_id"]).select(
+        "line_id", graph_of("line").alias("graph"), triple_of("line").alias("triple"), mentions_place("line").alias("mention"),
+        F.coalesce(states_country(triple_of("line")), F.lit(False)).alias("country"))
+    return _writer(keyed, dirs, "append", once).format("parquet").option("path", dirs.output).start()
+
+
+def place_country_quads_table(spark: SparkSession, dirs: StreamDirs) -> DataFrame:
+    """Statements stored so far of all pages that qualify by now, whenever they arrived."""
+    stored = spark.read.schema(KEYED_SCHEMA).parquet(dirs.output)
+    pages = stored.where("mention OR country").groupBy("graph").agg(F.max("mention").alias("m"), F.max("country").alias("c")).where("m AND c")
+    return keep_graphs(stored.where("triple IS NOT NULL"), pages).select("line_id", "graph", render_line("triple", "graph").alias("line"))
+
+
 # --- hourly counts by publication time ----------------------------------------
 
 # The files of one crawl release are published within this many days of each other.
@@ -263,6 +283,13 @@ def stream_place_host_report(spark: SparkSession, tables_dir: str, root: str | N
     return place_host_report_from_flags(page_flags_table(spark, dirs))
 
 
+def stream_place_country_quads(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Statements of pages that mention the place and state France, earlier ones included."""
+    dirs = _dirs(spark, "stream_place_country_quads", root)
+    _run(start_keyed_lines(_lines(spark, tables_dir), dirs, once=True))
+    return place_country_quads_table(spark, dirs)
+
+
 def stream_hourly_quads(spark: SparkSession, tables_dir: str, root: str | None = None,
                         max_delay_hours: int = 48) -> DataFrame:
     """Hourly statement counts by file publication time, late files dropped."""
@@ -292,6 +319,8 @@ STREAM_COUNTRY_HOST_REPORT_SQL = stage_plans.COUNTRY_HOST_COUNTS_SQL
 
 STREAM_PLACE_HOST_REPORT_SQL = stage_plans.PLACE_COUNTRY_HOST_COUNTS_SQL
 
+STREAM_PLACE_COUNTRY_QUADS_SQL = stage_plans.PLACE_COUNTRY_QUAD_LINES_SQL
+
 STREAM_HOURLY_QUADS_SQL = with_quads("""
 SELECT date_trunc('hour', d.published_at) AS window_start, count(DISTINCT q.file_id) AS n_files,
        count(*) AS n_quads, count(DISTINCT q.graph) AS n_graphs

@@ -108,7 +108,7 @@ def test_hosts_follow_the_rules(spark, graphs):
 
 # Made-up statement parts: terms, and literals holding the separator, brackets and escapes.
 TERMS = st.sampled_from(["<s>", "_:b1", "<http://x/p>", '"a . b"', '"x<y>"', '"q\\" . "', '"plain"@en',
-                         "<o . o>", '"t"^^<http://x/d>', "_:b2"])
+                         "<o . o>", '"t"^^<http://x/d>', "_:b2", "_:a\rb", "_:a\u2028b", '"a\rb"'])
 STATEMENTS = st.lists(st.tuples(TERMS, TERMS, TERMS).map(" ".join), min_size=1, max_size=8)
 
 

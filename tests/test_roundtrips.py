@@ -40,7 +40,7 @@ def _balanced(triple: str) -> bool:
 def test_documents_split_back_into_their_statements(spark):
     folder = _folder()
     lines = spark.read.parquet(os.path.join(folder, "quad_lines.parquet"))
-    pieces = profile.documents_to_quads(stages.index_graphs(lines)).collect()
+    pieces = profile.documents_to_quads(lines).collect()
     quads = profile.split_quads(lines).collect()
     got = Counter((r.graph, r.triple) for r in pieces)
     want = Counter((r.graph, r.triple) for r in quads)

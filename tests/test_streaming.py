@@ -19,6 +19,7 @@ CASES = [
      S.STREAM_COUNTRY_HOST_REPORT_SQL),
     (S.start_page_flags, lambda spark, d: S.place_host_report_from_flags(S.page_flags_table(spark, d)),
      S.STREAM_PLACE_HOST_REPORT_SQL),
+    (S.start_keyed_lines, S.place_country_quads_table, S.STREAM_PLACE_COUNTRY_QUADS_SQL),
 ]
 
 
@@ -69,9 +70,15 @@ def test_stream_matches_batch_over_batches_and_restart(spark, start, table, sql)
     assert_same_rows(rows_of(table(spark, dirs)), sql_rows(duck_for(folder), sql))
 
 
-def test_hourly_stream_in_landing_order(spark):
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_hourly_stream_in_any_order(spark, newest_first):
     folder = os.path.join(data_root(), "odd")
     paths = _chunks(spark, folder, 6, "landing")
+    if newest_first:  # files are streamed by modification time
+        for i, path in enumerate(paths):
+            for name in os.listdir(path):
+                os.utime(os.path.join(path, name), (2_000_000_000 - 1000 * i,) * 2)
+        paths = paths[::-1]
     manifest = spark.read.parquet(os.path.join(folder, "dump_files.parquet"))
     dirs = _stream_in_two_runs(spark, lambda lines, m, d, once: S.start_hourly_quads(lines, m, d, once=once),
                                paths, (manifest,))
