@@ -60,10 +60,10 @@ def test_near_copies(spark, monkeypatch):
 
 
 def test_one_large_group_gives_few_links():
-    near = np.array([1 << b for b in range(64)] + [3 << b for b in range(63)], np.uint64)
-    many = np.concatenate([near, near ^ np.uint64(1 << 40)])
-    a, b = simhash._forest(*simhash._linked(np.zeros(len(many), np.int64), np.unique(many)[:len(many)] if len(np.unique(many)) == len(many) else many, 4))
-    assert len(a) == len(np.unique(many)) - 1
+    one_bit = [1 << b for b in range(64)]
+    near = np.unique(np.array(one_bit + [x ^ 1 << 40 for x in one_bit] + [x ^ 6 for x in one_bit], np.uint64))
+    a, b = simhash._forest(*simhash._linked(np.zeros(len(near), np.int64), near, 4))
+    assert len(a) == len(near) - 1
 
 
 def test_shards(spark):
