@@ -8,8 +8,9 @@ keep the best.  An audit searches exactly for the links of a sample of
 vectors; as long as too few of them were found, lists grow and further rounds follow.
 
 Equal vectors of one label are one node.  A list that is full of links may
-hide more of them, so it is enlarged to the vector's whole group: those vectors
-are compared with all members of their connected component, in blocks.
+hide more of them, to members of its group and to others.  So all vectors that
+links connect with a full list are compared with every vector of their label,
+in blocks, until no further vector joins them.
 """
 
 from __future__ import annotations
@@ -155,27 +156,48 @@ def _missed(nodes: DataFrame, lists: DataFrame, least: float, k: int, sample: in
     return 1 - got / there if there else 0.0
 
 
-def _group_links(nodes: DataFrame, groups: DataFrame, full: DataFrame, least: float) -> DataFrame:
-    """``node``, ``linked``: for nodes with a full list, how many vectors of their group are linked, by exact comparison."""
-    members = nodes.join(groups, "node").join(full.withColumn("full", F.lit(True)), "node", "left")
-    sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("size"), F.count("full").alias("asking")).where("asking > 0")
-    parts = F.ceil(F.col("size") / _BLOCK).cast("int")
-    members = members.join(sizes, "component").select("component", "node", "copies", "v", F.coalesce("full", F.lit(False)).alias("full"),
-                                                      parts.alias("parts"), F.pmod(F.xxhash64("node"), parts).cast("int").alias("part"))
-    every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
-    asking = members.where("full").select("component", F.col("part").alias("a"), every.alias("b"), "node", "copies", "v", F.lit(True).alias("asks"))
-    there = members.select("component", every.alias("a"), F.col("part").alias("b"), "node", "copies", "v", F.lit(False).alias("asks"))
+def _gathered(near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first row that links reach from each row and from each column; the number of rows for a column without links."""
+    none = len(near)
+    row = np.arange(none)
+    while True:
+        column = np.where(near, row[:, None], none).min(0, initial=none)
+        new = np.minimum(row, np.where(near, column, none).min(1, initial=none))
+        new = new[new]
+        if (new == row).all():
+            return row, column
+        row = new
+
+
+def _label_links(nodes: DataFrame, asking: DataFrame, least: float) -> DataFrame:
+    """``node``, ``peer``, ``linked``: the nodes of ``asking`` compared with all vectors of their label, in blocks.
 
-    def count(own: pd.DataFrame) -> pd.DataFrame:
-        a, b = own[own["asks"]], own[~own["asks"]]
+    ``linked`` adds up to the number of vectors linked with an asking node.
+    Of the links, as many pairs of ``node`` and ``peer`` are told as keep together what they connect.
+    """
+    members = nodes.join(asking.withColumn("asks", F.lit(True)), "node", "left")
+    sizes = members.groupBy("label").agg(F.count(F.lit(1)).alias("size"), F.count("asks").alias("asking")).where("asking > 0")
+    blocks = lambda n: F.ceil(F.col(n) / _BLOCK).cast("int")
+    part = lambda n: F.pmod(F.xxhash64("node"), blocks(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), blocks(n) - 1))
+    members = members.join(F.broadcast(sizes), "label")
+    own = members.where("asks").select("label", part("asking").alias("a"), every("size").alias("b"), "node", "copies", "v", F.lit(True).alias("asks"))
+    there = members.select("label", every("asking").alias("a"), part("size").alias("b"), "node", "copies", "v", F.lit(False).alias("asks"))
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        a, b = rows[rows["asks"]], rows[~rows["asks"]]
         if a.empty or b.empty:
-            return pd.DataFrame({"node": [], "linked": []}).astype("int64")
+            return pd.DataFrame({"node": [], "peer": [], "linked": []}).astype("int64")
         x, y = (_unit(np.stack(t["v"].to_numpy()).astype(np.float64)) for t in (a, b))
-        near = (x @ y.T >= least) & (a["node"].to_numpy()[:, None] != b["node"].to_numpy())
-        return pd.DataFrame({"node": a["node"].to_numpy(), "linked": near @ b["copies"].to_numpy()})
+        name, other = a["node"].to_numpy(), b["node"].to_numpy()
+        near = (x @ y.T >= least) & (name[:, None] != other)
+        linked, some = near @ b["copies"].to_numpy(), near.any(0)
+        name, linked, near, other = name[linked > 0], linked[linked > 0], near[linked > 0][:, some], other[some]
+        row, column = _gathered(near)
+        return pd.DataFrame({"node": np.append(name, other), "peer": np.append(name[row], name[column]),
+                             "linked": np.append(linked, np.zeros(len(other), np.int64))})
 
-    return asking.union(there).groupBy("component", "a", "b").applyInPandas(count, "node long, linked long") \
-        .groupBy("node").agg(F.sum("linked").alias("linked"))
+    return own.union(there).groupBy("label", "a", "b").applyInPandas(compare, "node long, peer long, linked long")
 
 
 def near_vectors(vectors: DataFrame, least: float = SIMILARITY, k: int = NEIGHBOURS, recall: float = RECALL) -> DataFrame:
@@ -203,15 +225,26 @@ def near_vectors(vectors: DataFrame, least: float = SIMILARITY, k: int = NEIGHBO
             break
         k, seed = 2 * k, seed + 1
         lists = lists.union(_first_lists(nodes.select("node", "label", "v"), k, ORDERS, seed))
-    links = lists.where(F.col("cosine") >= least).checkpoint()
-    groups = connected_components(links.select(F.col("node").alias("src"), F.col("peer").alias("dst")))
-    both = links.select("node", "peer").union(links.select("peer", "node")).distinct()
-    full = links.groupBy("node").count().where(F.col("count") >= k).select("node")
-    listed = both.join(nodes.select(F.col("node").alias("peer"), "copies"), "peer").groupBy("node").agg(F.sum("copies").alias("listed"))
-    counted = nodes.select("label", "v", "node", "copies").join(listed, "node", "left") \
-        .join(_group_links(nodes, groups, full, least), "node", "left").join(groups, "node", "left") \
+    links = lists.where(F.col("cosine") >= least).select("node", "peer").checkpoint()
+    full = links.groupBy("node").count().where(F.col("count") >= k).select("node").checkpoint()
+    known, counts = links, None
+    while True:
+        groups = connected_components(known.select(F.col("node").alias("src"), F.col("peer").alias("dst")))
+        asking = groups.join(groups.join(full, "node").select("component").distinct(), "component").select("node")
+        asking = (asking if counts is None else asking.join(counts, "node", "left_anti")).checkpoint()
+        if asking.isEmpty():
+            break
+        compared = _label_links(nodes, asking, least).checkpoint()
+        known = known.union(compared.select("node", "peer"))
+        new = asking.join(compared, "node", "left").groupBy("node").agg(F.coalesce(F.sum("linked"), F.lit(0)).alias("linked"))
+        counts = (new if counts is None else counts.union(new)).checkpoint()
+    both = links.union(links.select("peer", "node")).distinct()
+    linked = both.join(nodes.select(F.col("node").alias("peer"), "copies"), "peer").groupBy("node").agg(F.sum("copies").alias("linked"))
+    if counts is not None:
+        linked = linked.join(counts, "node", "left_anti").union(counts)
+    counted = nodes.select("label", "v", "node", "copies").join(linked, "node", "left").join(groups, "node", "left") \
         .select("label", "v", F.coalesce("component", "node").alias("component"),
-                (F.coalesce("linked", "listed", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+                (F.coalesce("linked", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     told = rows.where("ok").select("vec_id", "label", "v").join(counted, ["label", "v"])
     smallest = told.groupBy("component").agg(F.min("vec_id").alias("component_id"))
     alone = rows.where("NOT ok").select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))

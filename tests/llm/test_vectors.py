@@ -62,6 +62,17 @@ def test_near_vectors(spark, monkeypatch):
     assert want == Counter(map(tuple, neighbours.near_vectors(spark.createDataFrame(rows, SCHEMA)).collect()))
 
 
+def test_groups_joined_by_weaker_links(spark):
+    """Two groups of near-copies fill each other's lists; the links between the groups are weaker than those within."""
+    rng = np.random.default_rng(5)
+    centre = np.zeros((2, 32))
+    centre[0, 0], centre[1, :2] = 1, (0.95, np.sqrt(1 - 0.95 ** 2))
+    x = np.repeat(centre, 50, axis=0) + rng.normal(size=(100, 32)) * 0.001
+    rows = [(i, [float(c) for c in np.float32(v)], 1) for i, v in enumerate(x)]
+    found = neighbours.near_vectors(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {tuple(r) for r in found} == {(i, 99, 0, i == 0) for i in range(100)}
+
+
 def test_no_vectors(spark):
     assert neighbours.near_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
     assert neighbours.near_vectors(spark.createDataFrame([(1, None, 1)], SCHEMA)).collect()[0]["kept"]
