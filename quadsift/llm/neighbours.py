@@ -4,8 +4,9 @@ Every vector keeps a short list of its nearest known neighbours.  The first
 lists come from several random orders in which near vectors tend to stand close
 together.  Then, round after round, the neighbours of each vector are compared
 with each other, since a neighbour's neighbour is likely a neighbour, and lists
-keep the best.  An audit searches exactly for the links of a sample of
-vectors; as long as too few of them were found, lists grow and further rounds follow.
+keep the best.  Each round also brings new random orders, and an exact search for
+the links of some vectors whose lists are not full of links.  Rounds go on until
+one adds no link to any vector's list.
 
 Equal vectors of one label are one node.  A list that is full of links may
 hide more of them, to members of its group and to others.  So all vectors that
@@ -30,9 +31,8 @@ from quadsift.operators.materialize import require_checkpoint_dir
 SIMILARITY = 0.93
 NEIGHBOURS = 8
 ORDERS = 8
-RECALL = 0.98
-# Vectors whose links are searched for exactly, to measure recall; they are sent to every task.
-AUDITED = 2000
+# Vectors whose links are searched for exactly in each round; they are sent to every task.
+SEARCHED = 2000
 _WINDOW = 256
 _BLOCK = 2048
 
@@ -130,12 +130,12 @@ def _joined(nodes: DataFrame, lists: DataFrame, k: int) -> DataFrame:
     return with_vectors.repartition("node").sortWithinPartitions("node").mapInArrow(compare, _EDGE)
 
 
-def _missed(nodes: DataFrame, lists: DataFrame, least: float, k: int, sample: int) -> float:
-    """Share of the audited vectors' links that the lists lack; a list full of links lacks none, it will be enlarged."""
-    chosen = nodes.orderBy(F.xxhash64("node")).limit(sample)
-    asked = chosen.toPandas()
+def _searched(nodes: DataFrame, lists: DataFrame, least: float, k: int, sample: int, seed: int) -> DataFrame:
+    """All links of a sample of vectors, by exact comparison; vectors with a list full of links are not drawn."""
+    full = lists.where(F.col("cosine") >= least).groupBy("node").count().where(F.col("count") >= k).select("node")
+    asked = nodes.join(full, "node", "left_anti").orderBy(F.xxhash64("node", F.lit(seed))).limit(sample).select("node", "label", "v").toPandas()
     if asked.empty:
-        return 0.0
+        return lists.limit(0)
     name, label, vectors = asked["node"].to_numpy(), asked["label"].to_numpy(), asked["v"].to_numpy()
     sent = nodes.sparkSession.sparkContext.broadcast((name, label, _unit(np.stack(vectors).astype(np.float64))))
 
@@ -149,11 +149,7 @@ def _missed(nodes: DataFrame, lists: DataFrame, least: float, k: int, sample: in
                 i, j = np.nonzero((similar >= least) & (label[:, None] == part["label"].to_numpy()) & (name[:, None] != node))
                 yield _edges(name[i], node[j], similar[i, j])
 
-    exact = nodes.mapInArrow(search, _EDGE).groupBy("node").agg(F.count(F.lit(1)).alias("there"))
-    found = lists.where(F.col("cosine") >= least).groupBy("node").agg(F.count(F.lit(1)).alias("found"))
-    there, got = exact.join(found, "node", "left").select(F.least("there", F.lit(k)).alias("there"), F.coalesce("found", F.lit(0)).alias("found")) \
-        .agg(F.coalesce(F.sum("there"), F.lit(0)), F.coalesce(F.sum(F.least("there", "found")), F.lit(0))).first()
-    return 1 - got / there if there else 0.0
+    return nodes.select("node", "label", "v").mapInArrow(search, _EDGE)
 
 
 def _gathered(near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -200,7 +196,7 @@ def _label_links(nodes: DataFrame, asking: DataFrame, least: float) -> DataFrame
     return own.union(there).groupBy("label", "a", "b").applyInPandas(compare, "node long, peer long, linked long")
 
 
-def near_vectors(vectors: DataFrame, least: float = SIMILARITY, k: int = NEIGHBOURS, recall: float = RECALL) -> DataFrame:
+def near_vectors(vectors: DataFrame, least: float = SIMILARITY, k: int = NEIGHBOURS) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id``, ``kept``: one row per vector of ``embedding``.
 
     Two vectors are linked if their labels are equal and their cosine is at
@@ -218,13 +214,18 @@ def near_vectors(vectors: DataFrame, least: float = SIMILARITY, k: int = NEIGHBO
     widths = rows.where("ok").groupBy(F.size("v").alias("width")).count().orderBy(F.desc("count"), "width").first()
     rows = rows.withColumn("ok", F.col("ok") & (F.size("v") == (widths["width"] if widths else 0)))
     nodes = rows.where("ok").groupBy("label", "v").agg(F.min("row").alias("node"), F.count(F.lit(1)).alias("copies")).checkpoint()
-    lists, seed = _nearest(_first_lists(nodes.select("node", "label", "v"), k, ORDERS, 0), k).checkpoint(), 0
+    lists, known, turn = None, -1, 0
     while True:
+        first = _first_lists(nodes.select("node", "label", "v"), k, ORDERS, turn)
+        lists = _nearest(first if lists is None else lists.union(first), k).checkpoint()
         lists = _nearest(lists.union(_joined(nodes, lists, k)), k).checkpoint()
-        if _missed(nodes, lists, least, k, AUDITED) <= 1 - recall:
+        # A link belongs in the lists of both its vectors.
+        links = lists.union(_searched(nodes, lists, least, k, SEARCHED, turn)).where(F.col("cosine") >= least)
+        lists = _nearest(lists.union(links).union(links.select(F.col("peer").alias("node"), F.col("node").alias("peer"), "cosine")), k).checkpoint()
+        found = lists.where(F.col("cosine") >= least).count()
+        if found == known:
             break
-        k, seed = 2 * k, seed + 1
-        lists = lists.union(_first_lists(nodes.select("node", "label", "v"), k, ORDERS, seed))
+        known, turn = found, turn + 1
     links = lists.where(F.col("cosine") >= least).select("node", "peer").checkpoint()
     full = links.groupBy("node").count().where(F.col("count") >= k).select("node").checkpoint()
     known, counts = links, None

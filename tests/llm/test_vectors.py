@@ -73,6 +73,23 @@ def test_groups_joined_by_weaker_links(spark):
     assert {tuple(r) for r in found} == {(i, 99, 0, i == 0) for i in range(100)}
 
 
+def test_pairs_beside_a_large_group(spark, monkeypatch):
+    """Pairs that few random orders bring together are found, however many links a group beside them has."""
+    monkeypatch.setattr(neighbours, "_WINDOW", 8)
+    monkeypatch.setattr(neighbours, "SEARCHED", 50)
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(2000, 32))
+    x[:700] = x[0] + rng.normal(size=(700, 32)) * 0.01
+    other = rng.normal(size=(60, 32))
+    unit = x[700:760] / np.linalg.norm(x[700:760], axis=1, keepdims=True)
+    other -= (other * unit).sum(1, keepdims=True) * unit
+    x[760:820] = unit + other / np.linalg.norm(other, axis=1, keepdims=True) * np.tan(np.arccos(0.935))
+    rows = [(i, [float(c) for c in np.float32(v)], 1) for i, v in enumerate(x)]
+    found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in neighbours.near_vectors(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert all(found[i] == (699, 0) for i in range(700))
+    assert [i for i in range(60) if found[700 + i] != (1, 700 + i) or found[760 + i] != (1, 700 + i)] == []
+
+
 def test_no_vectors(spark):
     assert neighbours.near_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
     assert neighbours.near_vectors(spark.createDataFrame([(1, None, 1)], SCHEMA)).collect()[0]["kept"]
