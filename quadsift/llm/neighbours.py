@@ -119,9 +119,10 @@ def _joined(nodes: DataFrame, lists: DataFrame, k: int) -> DataFrame:
     def told(rows: pa.RecordBatch, first: np.ndarray) -> pa.RecordBatch:
         out = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         if rows.num_rows:
-            x, peer = _unit(matrix(rows["v"])), rows["peer"].to_numpy()
+            peer = rows["peer"].to_numpy()
             for a, b in zip(first, first[1:]):
-                similar = x[a:b] @ x[a:b].T
+                x = _unit(matrix(rows["v"].slice(a, b - a)))
+                similar = x @ x.T
                 np.fill_diagonal(similar, -3)
                 i, j = _best(similar, 3)
                 out.append((peer[a + i], peer[a + j], similar[i, j]))
@@ -136,18 +137,21 @@ def _searched(nodes: DataFrame, lists: DataFrame, least: float, k: int, sample:
     asked = nodes.join(full, "node", "left_anti").orderBy(F.xxhash64("node", F.lit(seed))).limit(sample).select("node", "label", "v").toPandas()
     if asked.empty:
         return lists.limit(0)
-    name, label, vectors = asked["node"].to_numpy(), asked["label"].to_numpy(), asked["v"].to_numpy()
-    sent = nodes.sparkSession.sparkContext.broadcast((name, label, _unit(np.stack(vectors).astype(np.float64))))
+    by_width = {width: (own["node"].to_numpy(), own["label"].to_numpy(), _unit(np.stack(own["v"].to_numpy()).astype(np.float64)))
+                for width, own in asked.groupby(asked["v"].map(len))}
+    sent = nodes.sparkSession.sparkContext.broadcast(by_width)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        name, label, x = sent.value
         for batch in batches:
-            for at in range(0, batch.num_rows, _BLOCK):
-                part = batch.slice(at, _BLOCK)
-                node = part["node"].to_numpy()
-                similar = x @ _unit(matrix(part["v"])).T
-                i, j = np.nonzero((similar >= least) & (label[:, None] == part["label"].to_numpy()) & (name[:, None] != node))
-                yield _edges(name[i], node[j], similar[i, j])
+            widths = batch["v"].value_lengths().to_numpy()
+            for width, (name, label, x) in sent.value.items():
+                same = batch.filter(pa.array(widths == width))
+                for at in range(0, same.num_rows, _BLOCK):
+                    part = same.slice(at, _BLOCK)
+                    node = part["node"].to_numpy()
+                    similar = x @ _unit(matrix(part["v"])).T
+                    i, j = np.nonzero((similar >= least) & (label[:, None] == part["label"].to_numpy()) & (name[:, None] != node))
+                    yield _edges(name[i], node[j], similar[i, j])
 
     return nodes.select("node", "label", "v").mapInArrow(search, _EDGE)
 
@@ -199,21 +203,21 @@ def _label_links(nodes: DataFrame, asking: DataFrame, least: float) -> DataFrame
 def near_vectors(vectors: DataFrame, least: float = SIMILARITY, k: int = NEIGHBOURS) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id``, ``kept``: one row per vector of ``embedding``.
 
-    Two vectors are linked if their labels are equal and their cosine is at
-    least ``least``.  ``component_id`` is the smallest ``vec_id`` that links
+    Two vectors are linked if their labels and lengths are equal and their cosine
+    is at least ``least``.  ``component_id`` is the smallest ``vec_id`` that links
     reach; only vectors that name their group are ``kept``.  Vectors that are
-    null, zero or empty, hold null or non-finite components or have another
-    length than most, and those without a label, are linked with nothing.  Repeated rows are linked with each
-    other.  An empty table gives no rows.
+    null, zero or empty or hold null or non-finite components, and those without
+    a label, are linked with nothing.  Repeated rows are linked with each other.  An empty table gives no rows.
     """
     require_checkpoint_dir(vectors.sparkSession)
     some = F.exists("embedding", lambda x: x != 0)
     rows = vectors.select("vec_id", F.col("label").cast("long").alias("label"), F.col("embedding").alias("v"),
                           (usable("embedding") & F.coalesce(some, F.lit(False)) & F.col("label").isNotNull()).alias("ok")) \
         .withColumn("row", F.monotonically_increasing_id()).checkpoint()
-    widths = rows.where("ok").groupBy(F.size("v").alias("width")).count().orderBy(F.desc("count"), "width").first()
-    rows = rows.withColumn("ok", F.col("ok") & (F.size("v") == (widths["width"] if widths else 0)))
-    nodes = rows.where("ok").groupBy("label", "v").agg(F.min("row").alias("node"), F.count(F.lit(1)).alias("copies")).checkpoint()
+    # From here on, a label is a number for both the label and the length.
+    kinds = rows.where("ok").select("label", F.size("v").alias("width")).distinct().withColumn("kind", F.monotonically_increasing_id()).checkpoint()
+    fine = rows.where("ok").withColumn("width", F.size("v")).join(F.broadcast(kinds), ["label", "width"]).select("vec_id", "row", F.col("kind").alias("label"), "v")
+    nodes = fine.groupBy("label", "v").agg(F.min("row").alias("node"), F.count(F.lit(1)).alias("copies")).checkpoint()
     lists, known, turn = None, -1, 0
     while True:
         first = _first_lists(nodes.select("node", "label", "v"), k, ORDERS, turn)
@@ -246,7 +250,7 @@ def near_vectors(vectors: DataFrame, least: float = SIMILARITY, k: int = NEIGHBO
     counted = nodes.select("label", "v", "node", "copies").join(linked, "node", "left").join(groups, "node", "left") \
         .select("label", "v", F.coalesce("component", "node").alias("component"),
                 (F.coalesce("linked", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    told = rows.where("ok").select("vec_id", "label", "v").join(counted, ["label", "v"])
+    told = fine.select("vec_id", "label", "v").join(counted, ["label", "v"])
     smallest = told.groupBy("component").agg(F.min("vec_id").alias("component_id"))
     alone = rows.where("NOT ok").select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     return told.join(smallest, "component").select("vec_id", "n_links", "component_id").union(alone) \
