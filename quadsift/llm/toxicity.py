@@ -7,7 +7,9 @@ The first number of each half starts as the word's evidence: how much more
 often it occurs in toxic than in other texts.  All is trained in numpy on a
 bounded sample of labelled documents.  Languages, guessed from the words,
 differ in how strongly their toxic words respond, so each has a threshold of
-its own; scores are shifted so that it lies at the same value for all.
+its own, set by the scores of all labelled documents; a language with few toxic
+ones takes the common threshold.  Scores are shifted so that it lies at the
+same value for all.
 """
 
 from __future__ import annotations
@@ -33,6 +35,10 @@ FILTERS = 8
 ROUNDS = 3
 # Share of truly toxic texts among those above a threshold, at least.
 PRECISION = 0.8
+# Toxic and other texts that a language needs for a threshold of its own, and toxic ones above it.
+ENOUGH = 20
+# Log-odds are counted in steps of this size to find thresholds.
+STEP = 0.01
 # Texts whose score reaches this value count as toxic.
 TOXIC = 0.3
 _PAD = 1 << BITS
@@ -94,8 +100,8 @@ def _evidence(toxic: np.ndarray, clean: np.ndarray, totals: tuple[int, int], own
     return np.log((np.maximum(t, 0) + 1) / (totals[1] + 2)) - np.log((np.maximum(c, 0) + 1) / (totals[0] + 2))
 
 
-def _fit(words: list[np.ndarray], toxic: np.ndarray, langs: np.ndarray, clean_weight: float) -> ToxicityModel:
-    """Train on documents given as their buckets; ``clean_weight``: how many clean documents one in the sample stands for."""
+def _fit(words: list[np.ndarray], toxic: np.ndarray, langs: np.ndarray) -> tuple[ToxicityModel, np.ndarray, np.ndarray]:
+    """Train on documents given as their buckets; also their languages and log-odds, without their own evidence."""
     rng, totals = np.random.default_rng(7), (int((toxic == 0).sum()), int((toxic == 1).sum()))
     counts = np.zeros((2, 2, _PAD + 1))
     names = sorted({x for x in langs if x is not None})
@@ -151,34 +157,44 @@ def _fit(words: list[np.ndarray], toxic: np.ndarray, langs: np.ndarray, clean_we
         r = np.maximum(model.responses(seen(i)).max(1), 0)
         raw[i] = model.weights[:-1] @ r + model.weights[-1]
         guess[i] = model.language(own[:, :-2], np.array([0, own.shape[1] - 2]))[0]
-    weight = np.where(toxic == 1, 1.0, clean_weight)
-    enough = lambda rows: min(np.bincount(toxic[rows], minlength=2)) >= 10
-    among = held if enough(held) else np.ones(len(words), bool)
-    model.thresholds = np.full(model.languages.shape[1], _threshold(raw[among], toxic[among], weight[among]))
-    for k in range(len(model.thresholds)):
-        if enough(own := among & (guess == k)):
-            model.thresholds[k] = _threshold(raw[own], toxic[own], weight[own])
     model.tables[:, :, 0] = views[2]
-    return model
+    return model, guess, raw
 
 
-def _threshold(raw: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> float:
-    """The value that parts toxic from clean best by F1, where most above it are toxic; above all if that is nowhere."""
-    order = np.argsort(-raw)
-    hit, alarm = np.cumsum((toxic * weight)[order]), np.cumsum(((1 - toxic) * weight)[order])
-    quality = np.where(hit >= PRECISION * (hit + alarm), 2 * hit / (hit + alarm + (toxic * weight).sum()), 0)
+def _threshold(raw: np.ndarray, toxic: np.ndarray, count: np.ndarray, precision: float, hits: int = 1) -> float | None:
+    """The value that parts toxic from clean best by F1, where ``precision`` and ``hits`` are reached above it; None if nowhere."""
+    value, at = np.unique(-raw, return_inverse=True)
+    hit, alarm = (np.cumsum(np.bincount(at, count * (toxic == label), len(value))) for label in (1, 0))
+    if not len(value) or not hit[-1]:
+        return None
+    quality = np.where((hit >= precision * (hit + alarm)) & (hit >= hits), 2 * hit / (hit + alarm + hit[-1]), 0)
     best = int(np.argmax(quality))
-    if not quality[best]:
-        return float(raw[order[0]]) + 1
-    return float(raw[order[best]] + raw[order[min(best + 1, len(raw) - 1)]]) / 2
+    return -float(value[best] + value[min(best + 1, len(value) - 1)]) / 2 if quality[best] else None
+
+
+def _thresholds(languages: int, guess: np.ndarray, raw: np.ndarray, toxic: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """Of each language, or the common one where its own is missing or rests on few texts."""
+    common = _threshold(raw, toxic, count, PRECISION, ENOUGH)
+    if common is None:
+        common = _threshold(raw, toxic, count, PRECISION)
+    if common is None:
+        common = _threshold(raw, toxic, count, 0)
+    out = np.full(languages, common)
+    for k in range(languages):
+        own = guess == k
+        if min(np.bincount(toxic[own], count[own], 2)) >= ENOUGH:
+            cut = _threshold(raw[own], toxic[own], count[own], PRECISION, ENOUGH)
+            out[k] = common if cut is None else cut
+    return out
 
 
 def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
     """Learn ``toxic`` (0 or 1) of ``labels`` from the texts in ``docs`` with the same ``doc_id``.
 
-    At most ``sample`` documents of each class, chosen by a hash of their id,
-    with a text of at most 30,000 bytes.  Rows whose id, text or label is null
-    are left out; a document labelled both ways counts as toxic.  Without
+    The network learns from at most ``sample`` documents of each class, chosen by
+    a hash of their id, with a text of at most 30,000 bytes; thresholds come from
+    all labelled documents.  Rows whose id, text or label is null are left out;
+    a document labelled both ways counts as toxic.  Without
     labels of both classes every text scores the share of toxic ones.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
@@ -208,8 +224,26 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityM
     words = [np.frombuffer(r["words"], np.int32).reshape(2, -1) for r in got]
     for own in words:
         own.flags.writeable = False
-    stands_for = (totals[0] / totals[1]) * (toxic == 1).sum() / (toxic == 0).sum()
-    return _fit(words, toxic, np.array([r["lang"] for r in got], object), float(stands_for))
+    model, guess, raw = _fit(words, toxic, np.array([r["lang"] for r in got], object))
+    sent = docs.sparkSession.sparkContext.broadcast(model)
+
+    def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", 1_000_000):
+            if batch.num_rows:
+                words, begin = _words(batch["text"])
+                step = np.round(sent.value.raw(words, begin) / STEP).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["short"], pa.array(sent.value.language(words, begin)), pa.array(step)],
+                                                 ["doc_id", "short", "guess", "step"])
+
+    # Texts are scored where they lie; only their numbers are joined with the labels.
+    texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text", (F.octet_length("text") <= SAMPLE_BYTES).alias("short"))
+    learned = chosen.select("doc_id", F.lit(True).alias("learned"))
+    others = texts.mapInArrow(judged, f"doc_id {kind}, short boolean, guess long, step long").join(known, "doc_id") \
+        .join(F.broadcast(learned), "doc_id", "left").where("NOT (short AND learned IS NOT NULL)").groupBy("guess", "step", "toxic").count().toPandas()
+    model.thresholds = _thresholds(
+        model.languages.shape[1], np.append(guess, others["guess"]).astype(int), np.append(np.round(raw / STEP), others["step"]) * STEP,
+        np.append(toxic, others["toxic"]).astype(int), np.append(np.ones(len(toxic)), others["count"]))
+    return model
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", output: str = "score") -> DataFrame:

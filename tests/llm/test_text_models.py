@@ -43,6 +43,32 @@ def test_toxicity_of_held_out_texts(spark):
     assert all(0 <= x <= 1 for x in found.values()) and found[900] < toxicity.TOXIC
 
 
+def test_thresholds_rest_on_enough_texts():
+    rng = np.random.default_rng(4)
+    # Of the second language, two clean texts score above all of the few toxic ones.
+    raw = np.concatenate([rng.normal(3, 0.5, 300), rng.normal(-3, 0.5, 3000), [5, 5], rng.normal(3, 0.5, 7), rng.normal(-3, 0.5, 500)])
+    toxic = np.repeat([1, 0, 0, 1, 0], [300, 3000, 2, 7, 500])
+    guess = np.repeat([0, 1], [3300, 509])
+    cuts = toxicity._thresholds(3, guess, raw, toxic, np.ones(len(raw)))
+    assert (np.abs(cuts) < 2).all() and cuts[1] == cuts[2]
+
+
+def test_thresholds_use_all_labels(spark):
+    """Few documents are learned from; the others set thresholds that keep toxic texts of both languages apart."""
+    def text(i):
+        lang = ("aa", "bb")[i % 2]
+        # Made up for the test: rude words of an invented language.
+        return " ".join(prose(lang, 30, 7000 + i).split() + [RUDE[lang][i // 2 % len(RUDE[lang])]] * (3 if i % 10 < 2 else 0))
+
+    docs = documents(spark, [(i, text(i), ("aa", "bb")[i % 2], None, None) for i in range(1500)])
+    labels = spark.createDataFrame([(i, int(i % 10 < 2)) for i in range(1000)], "doc_id long, toxic int")
+    found = toxicity.with_toxicity(docs, toxicity.train(docs, labels, sample=60)).where("doc_id >= 1000").collect()
+    for lang in (0, 1):
+        toxic = [r["score"] >= toxicity.TOXIC for r in found if r["doc_id"] % 10 == lang]
+        clean = [r["score"] >= toxicity.TOXIC for r in found if r["doc_id"] % 10 >= 2 and r["doc_id"] % 2 == lang]
+        assert sum(toxic) >= 0.8 * len(toxic) and sum(clean) <= 0.05 * len(clean)
+
+
 def test_toxicity_with_one_class(spark):
     labels = spark.createDataFrame([(1, 0)], "doc_id long, toxic int")
     assert {r["score"] for r in toxicity.with_toxicity(documents(spark), toxicity.train(documents(spark), labels)).collect()} == {0.0}
