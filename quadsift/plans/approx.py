@@ -7,7 +7,7 @@ small, fixed state per key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadsift.functions.terms import SpoParts, graph_of, host_of, is_quad, triple_of
@@ -47,15 +47,17 @@ def approx_graph_size_quantiles(lines: DataFrame, levels=QUANTILE_LEVELS,
 def approx_frequent_predicates(lines: DataFrame, min_share: float = 0.01) -> DataFrame:
     """``predicate``, ``share_est`` for predicates holding at least ``min_share`` of all statements.
 
-    Counts per predicate are partial aggregates (the predicate vocabulary is
-    small next to the corpus).  Statements without a readable predicate are
-    counted under none, so the total is the sum of the same small result.
+    Counts per predicate are partial aggregates.  Statements without a readable
+    predicate are counted under none, so the total is the sum of the same counts;
+    its single row is joined to them, and they stay distributed.
     """
     spo = SpoParts("triple")
     quads = unique_quad_columns(lines, {"predicate": F.when(spo.valid, spo.predicate)})
     counts = quads.groupBy("predicate").agg(F.count(F.lit(1)).alias("n"))
-    share = (F.col("n") / F.sum("n").over(Window.partitionBy())).alias("share_est")
-    return counts.select("predicate", share).where(F.col("predicate").isNotNull() & (F.col("share_est") >= min_share))
+    total = counts.agg(F.sum("n").alias("total"))
+    # Null predicates go by their share: a filter on the predicate would move below one of the two counts, and both would read the corpus.
+    share = F.when(F.col("predicate").isNotNull(), F.col("n") / F.col("total")).alias("share_est")
+    return counts.crossJoin(F.broadcast(total)).select("predicate", share).where(F.col("share_est") >= min_share)
 
 
 def sample_graphs(lines: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:

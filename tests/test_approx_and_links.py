@@ -57,6 +57,13 @@ def test_frequent_predicates(spark):
             assert p not in got
 
 
+def test_frequent_predicates_stay_distributed(spark):
+    found = jobs.approx_frequent_predicates(spark, _folder())
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "Window" not in plan and "ReusedExchange" in plan
+
+
 def test_sample_keeps_whole_pages_and_is_repeatable(spark):
     folder = _folder()
     con = duck_for(folder)
