@@ -91,10 +91,10 @@ def test_pairs_beside_a_large_group(spark, monkeypatch):
 
 
 def test_vectors_of_several_lengths(spark):
-    rows = [(i, [float(i == j) for j in range(4)], 1) for i in range(4)]
+    rows = [(i, [float(i == j) for j in range(5)], 1) for i in range(5)]
     rows += [(10, [1.0, 2.0], 1), (11, [1.0, 2.0], 1), (12, [1.0, 2.1], 1), (13, [1.0, 2.0], 2), (14, [1.0, 2.0, 0.0], 1)]
     found = {tuple(r) for r in neighbours.near_vectors(spark.createDataFrame(rows, SCHEMA)).collect()}
-    assert found == {(i, 0, i, True) for i in (0, 1, 2, 3, 13, 14)} | {(10, 2, 10, True), (11, 2, 10, False), (12, 2, 10, False)}
+    assert found == {(i, 0, i, True) for i in (0, 1, 2, 3, 4, 13, 14)} | {(10, 2, 10, True), (11, 2, 10, False), (12, 2, 10, False)}
 
 
 def test_no_vectors(spark):
