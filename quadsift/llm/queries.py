@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadsift.llm import encoding, kd_search, language_id, lattice_score, neighbours, packing, personal_data, sharding, simhash, toxicity
+from quadsift.llm import encoding, kd_search, language_id, lattice_score, neighbours, packing, personal_data, secret_scan, sharding, simhash, toxicity
 from quadsift.llm.byte_bpe import read_vocabulary
 from quadsift.llm.common import fold
 
@@ -83,3 +83,12 @@ def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
               for k, name in enumerate(personal_data.KINDS)]
     return found.select("doc_id", *counts, F.sha2(personal_data.as_text("strict").cast("binary"), 256).alias("base_sha256"),
                         personal_data.as_text("spans").alias("spans"))
+
+
+def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """Where each document holds passwords, tokens and keys."""
+    found = secret_scan.with_secrets(documents(spark, tables).select("doc_id", "text"))
+    fixed = secret_scan.KINDS[:3]
+    counts = [F.expr(f"CAST(size(filter(secrets, c -> c.kind = '{k}')) AS long)").alias(f"n_{k}") for k in fixed]
+    return found.select("doc_id", *counts, F.sha2(secret_scan.as_text("secrets", fixed).cast("binary"), 256).alias("base_sha256"),
+                        secret_scan.as_text("secrets").alias("spans"))
