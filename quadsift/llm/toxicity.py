@@ -8,8 +8,8 @@ often it occurs in toxic than in other texts.  All is trained in numpy on a
 bounded sample of labelled documents.  Languages, guessed from the words,
 differ in how strongly their toxic words respond, so each has a threshold of
 its own, set by the scores of all labelled documents; a language with few toxic
-ones takes the common threshold.  Scores are shifted so that it lies at the
-same value for all.
+ones takes the common threshold, and if the labels tell nothing about the texts, none
+is called toxic.  Scores are shifted so that the threshold lies at the same value for all.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from quadsift.llm.common import schema_with
 from quadsift.llm.texts import ALPHANUMERIC, lower_ascii, slices, text_bytes, word_bounds, word_hashes
+from quadsift.operators.joins import keep_keys
 
 # Labelled documents to learn from, of each class, and the longest text among them in bytes.
 SAMPLE = 3000
@@ -37,6 +38,8 @@ ROUNDS = 3
 PRECISION = 0.8
 # Toxic and other texts that a language needs for a threshold of its own, and toxic ones above it.
 ENOUGH = 20
+# Where no value parts toxic texts from others well enough, the threshold lies this far above all log-odds seen.
+MARGIN = 3.0
 # Log-odds are counted in steps of this size to find thresholds.
 STEP = 0.01
 # Texts whose score reaches this value count as toxic.
@@ -178,7 +181,7 @@ def _thresholds(languages: int, guess: np.ndarray, raw: np.ndarray, toxic: np.nd
     if common is None:
         common = _threshold(raw, toxic, count, PRECISION)
     if common is None:
-        common = _threshold(raw, toxic, count, 0)
+        common = float(raw.max()) + MARGIN
     out = np.full(languages, common)
     for k in range(languages):
         own = guess == k
@@ -235,8 +238,8 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityM
                 yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["short"], pa.array(sent.value.language(words, begin)), pa.array(step)],
                                                  ["doc_id", "short", "guess", "step"])
 
-    # Texts are scored where they lie; only their numbers are joined with the labels.
-    texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text", (F.octet_length("text") <= SAMPLE_BYTES).alias("short"))
+    # Only labelled texts are scored; their numbers are then joined with the labels.
+    texts = keep_keys(docs.where("text IS NOT NULL"), known, "doc_id").select("doc_id", "text", (F.octet_length("text") <= SAMPLE_BYTES).alias("short"))
     learned = chosen.select("doc_id", F.lit(True).alias("learned"))
     others = texts.mapInArrow(judged, f"doc_id {kind}, short boolean, guess long, step long").join(known, "doc_id") \
         .join(F.broadcast(learned), "doc_id", "left").where("NOT (short AND learned IS NOT NULL)").groupBy("guess", "step", "toxic").count().toPandas()

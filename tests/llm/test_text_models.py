@@ -69,6 +69,14 @@ def test_thresholds_use_all_labels(spark):
         assert sum(toxic) >= 0.8 * len(toxic) and sum(clean) <= 0.05 * len(clean)
 
 
+def test_labels_that_tell_nothing_flag_next_to_nothing(spark):
+    rng = np.random.default_rng(8)
+    docs = documents(spark, [(i, prose(("aa", "bb")[i % 2], 30, 9000 + i), ("aa", "bb")[i % 2], None, None) for i in range(900)])
+    labels = spark.createDataFrame([(i, int(x < 0.2)) for i, x in enumerate(rng.random(600))], "doc_id long, toxic int")
+    found = toxicity.with_toxicity(docs, toxicity.train(docs, labels))
+    assert found.where(f"score >= {toxicity.TOXIC}").count() <= 45
+
+
 def test_toxicity_with_one_class(spark):
     labels = spark.createDataFrame([(1, 0)], "doc_id long, toxic int")
     assert {r["score"] for r in toxicity.with_toxicity(documents(spark), toxicity.train(documents(spark), labels)).collect()} == {0.0}
