@@ -68,9 +68,11 @@ def keep_graphs(df: DataFrame, graphs: DataFrame,
 
 
 def lookup(df: DataFrame, table: DataFrame, on: str,
-           max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> DataFrame:
+           max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES, how: str = "inner") -> DataFrame:
     """Rows of ``df`` with a match in ``table`` (one row per key), extended by its columns.
 
+    With ``how='left'`` rows without a match stay, with nulls.
+
     Like ``keep_keys``, the table is computed once, kept spread round-robin,
     and measured (bytes of its string columns plus eight per other value);
     it is broadcast under ``max_broadcast_bytes``, else joined by a shuffle
@@ -82,5 +84,5 @@ def lookup(df: DataFrame, table: DataFrame, on: str,
     row = stored.agg(F.count(F.lit(1)).alias("n"), *[s.alias(f"b{i}") for i, s in enumerate(sizes)]).first()
     nbytes = sum(int(row[f"b{i}"] or 0) for i in range(len(sizes))) + _PER_KEY_OVERHEAD * int(row["n"] or 0)
     if nbytes <= max_broadcast_bytes:
-        return df.join(F.broadcast(stored), on)
-    return df.join(_spread(stored), on)
+        return df.join(F.broadcast(stored), on, how)
+    return df.join(_spread(stored), on, how)

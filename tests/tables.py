@@ -7,6 +7,7 @@ import os
 
 import duckdb
 import pytest
+from pyspark.sql import Row
 
 TABLE_NAMES = ("quad_lines", "dump_files", "graph_lists", "graph_labels", "place_terms")
 
@@ -29,6 +30,8 @@ def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    if isinstance(v, (list, dict, Row)):  # structs as tuples
+        return (list if isinstance(v, list) else tuple)(_norm(x) for x in (v.values() if isinstance(v, dict) else v))
     if isinstance(v, float):
         return round(v, 9)
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:

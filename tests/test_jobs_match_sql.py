@@ -12,11 +12,12 @@ import pytest
 
 from tables import assert_same_rows, data_root, duck_for, rows_of, sql_rows
 from quadsift.jobs import checks as check_jobs
+from quadsift.jobs import entities as entity_jobs
 from quadsift.jobs import links as link_jobs
 from quadsift.jobs import profile as profile_jobs
 from quadsift.jobs import reports as report_jobs
 from quadsift.jobs import stages as stage_jobs
-from quadsift.plans import links, lists, places, profile, quality, reports, stages
+from quadsift.plans import entities, links, lists, places, profile, quality, reports, stages
 
 CASES = [
     (stage_jobs.find_place_graphs, stages.PLACE_GRAPHS_SQL),
@@ -71,6 +72,10 @@ CASES = [
     (link_jobs.cross_host_links, links.CROSS_HOST_LINKS_SQL),
     (link_jobs.host_link_components, links.HOST_LINK_COMPONENTS_SQL),
     (link_jobs.same_as_clusters, links.SAME_AS_CLUSTERS_SQL),
+    (entity_jobs.entity_records, entities.ENTITY_RECORDS_SQL),
+    (entity_jobs.fused_entities, entities.FUSED_ENTITIES_SQL),
+    (entity_jobs.merged_ntriples, entities.MERGED_NTRIPLES_SQL),
+    (entity_jobs.place_directory, entities.PLACE_DIRECTORY_SQL),
     (report_jobs.place_page_report, reports.PLACE_PAGE_REPORT_SQL),
     (report_jobs.extraction_funnel, reports.EXTRACTION_FUNNEL_SQL),
     (report_jobs.missed_place_pages, reports.MISSED_PLACE_PAGES_SQL),
