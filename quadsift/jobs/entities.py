@@ -1,11 +1,11 @@
-"""Entity, merge and search jobs over the tables folder (see ``quadsift.plans.entities`` and ``search_index``)."""
+"""Entity, merge and search jobs over the tables folder (see ``quadsift.plans.entities``, ``listings`` and ``search_index``)."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quadsift.operators.materialize import work_dir
-from quadsift.plans import entities, search_index
+from quadsift.plans import entities, listings, search_index
 from quadsift.sinks import files
 from quadsift.sources import tables
 
@@ -38,3 +38,8 @@ def page_search_index(spark: SparkSession, tables_dir: str, output: str | None =
     folder = output or work_dir(spark, "page-search-index")
     search_index.store_index(search_index.page_words(tables.quad_lines(spark, tables_dir)), folder)
     return search_index.read_index(spark, folder)
+
+
+def match_business_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Business listings, those of one business under one name."""
+    return listings.match_business_listings(tables.quad_lines(spark, tables_dir))
