@@ -14,9 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadsift.functions.place import DEFAULT_KEYWORDS, DEFAULT_POSTAL_PREFIXES, has_postal_prefix, contains_keyword
-from quadsift.operators.lines import once_per_line_id
+from quadsift.operators.documents import ungroup
+from quadsift.operators.hosts import host_count_lines
+from quadsift.operators.lines import once_per_line_id, render_quads
+from quadsift.operators.materialize import work_dir
 from quadsift.plans import stages
+from quadsift.plans.lists import list_host_reports
 from quadsift.sinks import files
+from quadsift.sinks.steps import SavedSteps
 from quadsift.sources import tables
 from quadsift.sources.text import read_graph_list, read_quad_lines
 
@@ -147,6 +152,30 @@ def place_graph_index(spark: SparkSession, tables_dir: str,
     return docs
 
 
+def saved_list_host_reports(spark: SparkSession, tables_dir: str, predicate: str = stages.VCARD_COUNTRY,
+                            value: str = stages.DEFAULT_COUNTRY, folder: str | None = None) -> DataFrame:
+    """The site report of every saved list, from one scan of the corpus.
+
+    The steps are saved under ``folder`` (default: a new one beside the checkpoints), and a run
+    with the same folder goes on after the last finished one:
+
+    - ``quads``: every line of the pages on any list, unchanged, as N-Quads text
+    - ``documents``: one document per page, as a SequenceFile of texts
+    - ``statements``: the statements that these documents hold, as N-Quads text
+    - ``country``: the statements of pages that state the country, as N-Quads text
+    - ``reports``: ``host,count`` lines in a folder for each list
+    """
+    lists, saved = tables.graph_lists(spark, tables_dir), SavedSteps(spark, folder or work_dir(spark, "list-reports"))
+    quads = saved.step("quads", lambda path: files.write_quad_lines(
+        stages.extract_graphs(tables.quad_lines(spark, tables_dir), lists.select("graph")), path))
+    documents = saved.step("documents", lambda path: index_graph_documents(spark, tables_dir, output=path, text_paths=quads))
+    saved.step("statements", lambda path: files.write_quad_lines(render_quads(ungroup(files.read_sequence_file(spark, documents))), path))
+    country = saved.step("country", lambda path: refine_country_quads(spark, tables_dir, predicate, value, output=path, text_paths=quads))
+    reports = list_host_reports(_lines(spark, tables_dir, country), lists)
+    saved.step("reports", lambda path: host_count_lines(reports, "list_name").write.partitionBy("list_name").text(path))
+    return reports
+
+
 def keyword_lines(spark: SparkSession, tables_dir: str,
                   keywords: Iterable[str] = DEFAULT_KEYWORDS) -> DataFrame:
     """Raw lines containing a keyword anywhere (URLs included), each ``line_id`` once."""

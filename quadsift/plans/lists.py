@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadsift.functions.terms import graph_of, has_graph
+from quadsift.operators.hosts import count_by_graph, with_host
 from quadsift.operators.joins import keep_keys
+from quadsift.operators.lines import unique_quad_columns
+from quadsift.plans.sql_common import france, host, with_quads
 from quadsift.plans.stages import find_graphs
 
 # White space trimmed from both ends of a saved entry: space, tab, CR, LF.
@@ -59,6 +62,17 @@ def graph_list_drift(lines: DataFrame, lists: DataFrame, list_name: str) -> Data
     return both.select("graph", status.alias("status")).where(F.col("status").isNotNull())
 
 
+def list_host_reports(lines: DataFrame, lists: DataFrame) -> DataFrame:
+    """``list_name``, ``host``, ``n_triples``: statements per website over the pages of each list that ``lines`` holds.
+
+    Pages are counted once and only then matched with the lists, so a page on many
+    lists multiplies one short row.  List values are compared as saved.
+    """
+    listed = lists.select("list_name", "graph").distinct()
+    counted = with_host(count_by_graph(unique_quad_columns(lines, {"graph": F.col("graph")})))
+    return counted.join(listed, "graph").groupBy("list_name", "host").agg(F.sum("n_triples").cast("bigint").alias("n_triples"))
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements of the results.
 # ---------------------------------------------------------------------------
@@ -103,3 +117,10 @@ SELECT graph, 'gone' AS status FROM saved WHERE graph NOT IN (SELECT graph FROM
 LOADED_GRAPH_LIST_SQL = """
 SELECT DISTINCT graph FROM graph_lists WHERE list_name = 'saved/nantes-000-000'
 """
+
+SAVED_LIST_HOST_REPORTS_SQL = with_quads(f"""
+SELECT list_name, {host('q.graph')} AS host, count(*) AS n_triples
+FROM (SELECT DISTINCT list_name, graph FROM graph_lists) l JOIN quads q ON q.graph = l.graph
+WHERE q.graph IN (SELECT graph FROM quads WHERE {france()})
+GROUP BY 1, 2
+""")

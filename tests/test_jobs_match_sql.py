@@ -67,6 +67,7 @@ CASES = [
     (check_jobs.host_place_share, places.HOST_PLACE_SHARE_SQL),
     (check_jobs.extractor_statement_counts, places.EXTRACTOR_STATEMENT_COUNTS_SQL),
     (check_jobs.label_agreement, places.LABEL_AGREEMENT_SQL),
+    (stage_jobs.saved_list_host_reports, lists.SAVED_LIST_HOST_REPORTS_SQL),
     (check_jobs.graph_list_coverage, lists.GRAPH_LIST_COVERAGE_SQL),
     (check_jobs.graph_list_drift, lists.GRAPH_LIST_DRIFT_SQL),
     (link_jobs.cross_host_links, links.CROSS_HOST_LINKS_SQL),
