@@ -1,11 +1,11 @@
-"""Entity, merge and search jobs over the tables folder (see ``quadsift.plans.entities``, ``listings`` and ``search_index``)."""
+"""Entity, merge and search jobs over the tables folder (see ``quadsift.plans.entities``, ``listings``, ``patterns`` and ``search_index``)."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quadsift.operators.materialize import work_dir
-from quadsift.plans import entities, listings, search_index
+from quadsift.plans import entities, listings, patterns, search_index
 from quadsift.sinks import files
 from quadsift.sources import tables
 
@@ -43,3 +43,8 @@ def page_search_index(spark: SparkSession, tables_dir: str, output: str | None =
 def match_business_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Business listings, those of one business under one name."""
     return listings.match_business_listings(tables.quad_lines(spark, tables_dir))
+
+
+def predicate_patterns(spark: SparkSession, tables_dir: str, min_share: float = 0.1) -> DataFrame:
+    """Which predicates occur together on the things of each class."""
+    return patterns.predicate_patterns(tables.quad_lines(spark, tables_dir), min_share)
