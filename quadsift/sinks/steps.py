@@ -15,14 +15,18 @@ class SavedSteps:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _finished(self, name: str) -> list[str]:
+    def finished(self, name: str) -> list[str]:
+        """The folders of the finished steps that ``name``, a glob, matches, in order; of a step done twice the first."""
         marks = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}-*/_SUCCESS")
         found = marks.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(marks)
-        return sorted(str(x.getPath().getParent()) for x in found or [])
+        steps = {}
+        for path in sorted(str(x.getPath().getParent()) for x in found or []):
+            steps.setdefault(path.rsplit("-", 1)[0], path)
+        return list(steps.values())
 
     def step(self, name: str, write: Callable[[str], object]) -> str:
         """The folder of a finished step; ``write`` is called with a new one if there is none yet."""
-        done = self._finished(name)
+        done = self.finished(name)
         if done:
             return done[0]
         path = f"{self.root}/{name}-{uuid.uuid4().hex}"

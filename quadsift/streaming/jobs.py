@@ -31,6 +31,7 @@ from quadsift.operators.joins import keep_graphs
 from quadsift.operators.materialize import work_dir
 from quadsift.plans import stages as stage_plans
 from quadsift.plans.sql_common import with_quads
+from quadsift.sinks.steps import SavedSteps
 from quadsift.sources import tables
 from quadsift.streaming.sinks import UpsertLog
 
@@ -172,22 +173,56 @@ def place_host_report_from_flags(flags: DataFrame) -> DataFrame:
 
 # --- statements of pages that qualify sooner or later --------------------------
 
-KEYED_SCHEMA = "line_id bigint, graph string, triple string, mention boolean, country boolean"
+# Waiting statements are sorted by this many groups of pages, so few row groups are read to find a page's earlier ones.
+WAITING_GROUPS = 256
+_KEYED = "line_id bigint, graph string, triple string, mention boolean, country boolean"
+_PAGES = "graph string, batch bigint, mention boolean, country boolean"
+_EMITTED = "line_id bigint, graph string, line string"
 
 
-def start_keyed_lines(lines: DataFrame, dirs: StreamDirs, once: bool = False) -> StreamingQuery:
-    """Store each line once with its page and what it says of the page; nothing stored is written again."""
+def start_place_country_quads(lines: DataFrame, dirs: StreamDirs, once: bool = False) -> StreamingQuery:
+    """Emit the statements of pages that mention the place and state the country, each once.
+
+    A batch's lines are stored, and what they say of their pages is added to a log with a
+    row for each page and batch.  The batch then emits its own statements on pages that
+    qualify by now, and the earlier ones of pages that have qualified with it.  Each of the three steps is
+    a folder that counts once it is finished, so a batch that is run again after a stop adds nothing twice.
+    """
     keyed = lines.where(has_graph("line")).dropDuplicates(["line_id"]).select(
         "line_id", graph_of("line").alias("graph"), triple_of("line").alias("triple"), mentions_place("line").alias("mention"),
         F.coalesce(states_country(triple_of("line")), F.lit(False)).alias("country"))
-    return _writer(keyed, dirs, "append", once).format("parquet").option("path", dirs.output).start()
+    return _writer(keyed, dirs, "append", once).foreachBatch(lambda batch, number: _emit_qualified(batch, number, dirs)).start()
+
+
+def _emit_qualified(batch: DataFrame, number: int, dirs: StreamDirs) -> None:
+    spark, steps = batch.sparkSession, SavedSteps(batch.sparkSession, dirs.output)
+    group = F.pmod(F.xxhash64("graph"), F.lit(WAITING_GROUPS)).cast("int")
+    own = steps.step(f"lines-{number:09d}", lambda path: batch.withColumn("group", group).sortWithinPartitions("group").write.parquet(path))
+    told = lambda *paths: spark.read.schema(f"{_KEYED}, `group` int").parquet(*paths)
+    steps.step(f"pages-{number:09d}", lambda path: told(own).groupBy("graph").agg(
+        F.lit(number).cast("bigint").alias("batch"), F.max("mention").alias("mention"), F.max("country").alias("country")).write.parquet(path))
+
+    def emit(path: str) -> None:
+        log = spark.read.schema(_PAGES).parquet(*steps.finished("pages-*"))
+        before = F.col("batch") < number
+        flags = [F.max(c).alias(c) for c in ("mention", "country")] + [F.max(F.when(before, F.col(c))).alias(f"{c}_before") for c in ("mention", "country")]
+        pages = log.where(F.col("batch") <= number).groupBy("graph").agg(*flags).where("mention AND country").checkpoint()
+        # A page that is new in this batch has no flags from before, one that had qualified has both.
+        late = pages.where("NOT (mention_before AND country_before)").select("graph", group.alias("group"))
+        rows = keep_graphs(told(own).where("triple IS NOT NULL"), pages)
+        groups = [r["group"] for r in late.select("group").distinct().collect()]
+        earlier = [x for x in steps.finished("lines-*") if x.rsplit("/", 1)[1] < f"lines-{number:09d}"]
+        if groups and earlier:
+            rows = rows.union(keep_graphs(told(*earlier).where(F.col("group").isin(groups) & F.col("triple").isNotNull()), late))
+        rows.select("line_id", "graph", render_line("triple", "graph").alias("line")).write.parquet(path)
+
+    steps.step(f"emitted-{number:09d}", emit)
 
 
 def place_country_quads_table(spark: SparkSession, dirs: StreamDirs) -> DataFrame:
-    """Statements stored so far of all pages that qualify by now, whenever they arrived."""
-    stored = spark.read.schema(KEYED_SCHEMA).parquet(dirs.output)
-    pages = stored.where("mention OR country").groupBy("graph").agg(F.max("mention").alias("m"), F.max("country").alias("c")).where("m AND c")
-    return keep_graphs(stored.where("triple IS NOT NULL"), pages).select("line_id", "graph", render_line("triple", "graph").alias("line"))
+    """What the stream has emitted so far."""
+    done = SavedSteps(spark, dirs.output).finished("emitted-*")
+    return spark.read.schema(_EMITTED).parquet(*done) if done else spark.createDataFrame([], _EMITTED)
 
 
 # --- hourly counts by publication time ----------------------------------------
@@ -286,7 +321,7 @@ def stream_place_host_report(spark: SparkSession, tables_dir: str, root: str | N
 def stream_place_country_quads(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Statements of pages that mention the place and state France, earlier ones included."""
     dirs = _dirs(spark, "stream_place_country_quads", root)
-    _run(start_keyed_lines(_lines(spark, tables_dir), dirs, once=True))
+    _run(start_place_country_quads(_lines(spark, tables_dir), dirs, once=True))
     return place_country_quads_table(spark, dirs)
 
 

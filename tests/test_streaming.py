@@ -19,7 +19,7 @@ CASES = [
      S.STREAM_COUNTRY_HOST_REPORT_SQL),
     (S.start_page_flags, lambda spark, d: S.place_host_report_from_flags(S.page_flags_table(spark, d)),
      S.STREAM_PLACE_HOST_REPORT_SQL),
-    (S.start_keyed_lines, S.place_country_quads_table, S.STREAM_PLACE_COUNTRY_QUADS_SQL),
+    (S.start_place_country_quads, S.place_country_quads_table, S.STREAM_PLACE_COUNTRY_QUADS_SQL),
 ]
 
 
@@ -110,3 +110,20 @@ def test_hourly_stream_drops_files_that_land_too_late(spark, scratch_dir):
     got = [tuple(r) for r in S.hourly_quads_table(spark, dirs).collect()]
     assert got == [(datetime(2016, 10, 1, 10, 0), 1, 2, 2)]
     assert [r.file_id for r in late_dump_files(manifest).collect()] == [2]
+
+
+def test_earlier_statements_follow_once_their_page_qualifies(spark, scratch_dir):
+    """Made-up statements in four batches: each is emitted once, as soon as its page has both facts."""
+    france, place = '_:a <http://www.w3.org/2006/vcard/ns#country-name> "France"', '_:a <p> "Nantes"'
+    batches = [[(1, f'_:a <p> "first" <{g}>   .') for g in ("a",)] + [(2, f"{place} <b>   ."), (3, "<a> .")], [(4, f"{france} <a>   ."), (5, f"{france} <b>   .")],
+               [(6, f"{place} <a>   ."), (4, f"{france} <a>   .")], [(7, '_:a <p> "last" <a>   .'), (8, f"{france} <c>   .")]]
+    dirs, seen = S.StreamDirs(f"{scratch_dir}/stream"), []
+    for i, rows in enumerate(batches):
+        spark.createDataFrame([(n, 1, n, x) for n, x in rows], S.LINE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/landing")
+        S._run(S.start_place_country_quads(S.read_line_stream(spark, f"{scratch_dir}/landing"), dirs, once=True))
+        seen.append(sorted(r["line_id"] for r in S.place_country_quads_table(spark, dirs).collect()))
+    assert seen == [[], [2, 5], [1, 2, 4, 5, 6], [1, 2, 4, 5, 6, 7]]
+    # A batch that is run again, as after a stop before it was committed, adds nothing.
+    again = spark.createDataFrame([(7, "a", '_:a <p> "last"', False, False)], S._KEYED)
+    S._emit_qualified(again, 3, dirs)
+    assert S.place_country_quads_table(spark, dirs).count() == 6
