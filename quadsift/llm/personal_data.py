@@ -22,12 +22,17 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone")
 # Documents from which candidates are taken to train on, about; chosen by a hash of their id.
 SAMPLE = 60_000
+# Matches that are counted or compared together, and characters of text that are reached together.
+BLOCK = 256
+CHUNK = 1000
+LONG = 8 * CHUNK
 # Share of held-out candidates above the calibrated score that are strict spans.
 PRECISION = 0.98
 
@@ -77,19 +82,39 @@ def _passes(kind: int) -> Callable[[Column], Column]:
             lambda c: _luhn(digits(c)), lambda c: F.length(digits(c)).between(10, 15))[kind]
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, also where lambdas read it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _blocks(items: Column) -> Column:
+    """An array cut into arrays of ``BLOCK`` items."""
+    return F.when(F.size(items) > 0, F.transform(F.sequence(F.lit(0), F.floor((F.size(items) - 1) / BLOCK).cast("int")),
+                                                 lambda k: F.slice(items, k * BLOCK + 1, F.lit(BLOCK)))).otherwise(F.slice(F.array(items), 1, 0))
+
+
 def _matches(text: Column, pattern: str, kind: int) -> Column:
-    """All matches from left to right with their places in characters."""
+    """All matches from left to right with their places in characters.
+
+    Lengths are summed by blocks and then within them, so the work grows with the
+    number of matches and not with its square.
+    """
     hits, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
-    steps = F.zip_with(hits, F.slice(gaps, F.lit(1), F.size(hits)), lambda h, g: F.struct(h.alias("hit"), F.length(g).alias("gap")))
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("spans"))
+    steps = F.zip_with(hits, F.slice(gaps, F.lit(1), F.size(hits)), lambda h, g: F.struct(h.alias("hit"), F.length(g).alias("gap"), F.length(h).alias("size")))
+    total = lambda block: F.aggregate(block, F.lit(0), lambda n, step: n + step["gap"] + step["size"])
 
     def add(known: Column, step: Column) -> Column:
         start = known["at"] + step["gap"]
-        stop = start + F.length(step["hit"])
+        stop = start + step["size"]
         span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), stop.alias("stop"), step["hit"].alias("hit"))
         return F.struct(stop.alias("at"), F.array_append(known["spans"], span).alias("spans"))
 
-    found = F.aggregate(steps, begin, add, lambda known: known["spans"])
+    def placed(blocks: Column) -> Column:
+        begins = F.aggregate(blocks, F.array(F.lit(0)), lambda known, block: F.array_append(known, F.element_at(known, -1) + total(block)))
+        of = lambda block, begin: F.aggregate(block, F.struct(begin.alias("at"), F.array().cast(f"array<{_SPAN}>").alias("spans")), add, lambda known: known["spans"])
+        return F.flatten(F.zip_with(blocks, F.slice(begins, F.lit(1), F.size(blocks)), of))
+
+    found = _let(_let(steps, _blocks), placed)
     return F.when(text.like(_GUARD[kind]) & (text.rlike("[0-9]") if kind else F.lit(True)), found).otherwise(
         F.array().cast(f"array<{_SPAN}>"))
 
@@ -100,12 +125,36 @@ def strict_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*each))
 
 
+def _chunks(text: Column) -> Column:
+    """A long text in pieces of ``CHUNK`` characters, so that a place is reached without reading all before it."""
+    return F.when(F.length(text) <= LONG, F.array(text)).otherwise(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{CHUNK}}}"), F.lit(0)))
+
+
 def _candidates(text: Column) -> Column:
     """Spans of the loose patterns with twelve characters of context on either side."""
-    around = lambda c: F.struct(*(c[n].alias(n) for n in ("start", "kind", "stop", "hit")),
-                                text.substr(F.greatest(c["start"] - 11, F.lit(1)), F.least(c["start"], F.lit(12))).alias("before"),
-                                text.substr(c["stop"] + 1, F.lit(12)).alias("after"))
-    return F.transform(F.concat(*(_matches(text, p, k) for k, p in enumerate(_LOOSE))), around)
+    def around(chunks: Column, c: Column) -> Column:
+        def near(start: Column, size: Column) -> Column:
+            k = F.floor(start / CHUNK).cast("int")
+            pair = F.concat(F.coalesce(F.get(chunks, k), F.lit("")), F.coalesce(F.get(chunks, k + 1), F.lit("")))
+            return F.when(F.size(chunks) == 1, F.substr(F.get(chunks, F.lit(0)), start + 1, size)).otherwise(F.substr(pair, start - k * CHUNK + 1, size))
+
+        return F.struct(*(c[n].alias(n) for n in ("start", "kind", "stop", "hit")),
+                        near(F.greatest(c["start"] - 12, F.lit(0)), F.least(c["start"], F.lit(12))).alias("before"), near(c["stop"], F.lit(12)).alias("after"))
+
+    found = F.concat(*(_matches(text, p, k) for k, p in enumerate(_LOOSE)))
+    return _let(_chunks(text), lambda chunks: F.transform(found, lambda c: around(chunks, c)))
+
+
+def _met(spans: str, others: str, where: str = "true", wanted: bool = True) -> str:
+    """SQL for the ``spans`` c that meet some span s of ``others`` for which ``where`` holds, or those that meet none.
+
+    The others are looked through by blocks, and only those that reach c are opened.
+    """
+    inner = f"exists(b.own, s -> s.start < c.stop AND s.stop > c.start AND {where})"
+    blocks = f"""transform(filter(transform(sequence(0, size(o) div {BLOCK}), k -> slice(o, k * {BLOCK} + 1, {BLOCK})), own -> size(own) > 0),
+        own -> struct(own, array_min(transform(own, s -> s.start)) AS low, array_max(transform(own, s -> s.stop)) AS high))"""
+    return f"""element_at(transform(transform(array({others}), o -> {blocks}), blocks -> filter({spans}, c ->
+        {'' if wanted else 'NOT'} exists(blocks, b -> b.low < c.stop AND b.high > c.start AND {inner}))), 1)"""
 
 
 @dataclass
@@ -137,12 +186,12 @@ def train(docs: DataFrame, sample: int = SAMPLE) -> SpanModel | None:
     share = min(1.0, sample / max(1, docs.count()))
     chosen = docs.where((F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)) & F.col("text").rlike("[0-9@]"))
     near = F.concat(*(_matches(F.col("text"), p, k) for k, p in enumerate(_STRICT)))
-    rows = chosen.select("doc_id", strict_spans(F.col("text")).alias("strict"), near.alias("near"), F.explode(_candidates(F.col("text"))).alias("c"))
-    meets = "{0}, s -> s.start < c.stop AND s.stop > c.start"
-    rows = rows.selectExpr(
-        "doc_id", *(f"CAST({f} AS double) AS f{i}" for i, f in enumerate(FEATURES)),
-        f"CASE WHEN exists({meets.format('strict')} AND s.kind = c.kind) THEN 1.0D WHEN NOT exists({meets.format('near')}) THEN 0.0D END AS label",
-        "pmod(xxhash64(doc_id, 1), 4) = 0 AS held").where("label IS NOT NULL")
+    rows = chosen.select("doc_id", strict_spans(F.col("text")).alias("strict"), near.alias("near"), _candidates(F.col("text")).alias("spans"))
+    # Candidates that meet a strict span of their kind, and those that resemble no strict pattern.
+    right, wrong = _met("spans", "strict", "s.kind = c.kind"), _met("spans", "near", wanted=False)
+    rows = rows.selectExpr("doc_id", f"transform({right}, c -> struct(c, 1.0D AS label)) AS found", f"transform({wrong}, c -> struct(c, 0.0D AS label)) AS other") \
+        .selectExpr("doc_id", "inline(concat(found, other))")
+    rows = rows.selectExpr("doc_id", *(f"CAST({f} AS double) AS f{i}" for i, f in enumerate(FEATURES)), "label", "pmod(xxhash64(doc_id, 1), 4) = 0 AS held")
     rows = VectorAssembler(inputCols=[f"f{i}" for i in range(len(FEATURES))], outputCol="features").transform(rows) \
         .select("features", "label", "held").checkpoint()
     classes = {(r["held"], r["label"]) for r in rows.groupBy("held", "label").count().collect()}
@@ -150,11 +199,11 @@ def train(docs: DataFrame, sample: int = SAMPLE) -> SpanModel | None:
         return None
     fitted = GBTClassifier(maxIter=10, maxDepth=3, seed=1).fit(rows.where("NOT held"))
     score = " + ".join(f"{w!r}D * ({_as_sql(t.toDebugString)})" for w, t in zip(map(float, fitted.treeWeights), fitted.trees))
-    held = fitted.transform(rows.where("held")).select("label", "rawPrediction").collect()
-    found = np.array(sorted(((float(r["rawPrediction"][1]), r["label"]) for r in held), reverse=True))
-    right = np.cumsum(found[:, 1]) / np.arange(1, len(found) + 1)
-    good = np.flatnonzero((right >= PRECISION) & (np.append(np.diff(found[:, 0]), -1) < 0))
-    return SpanModel(score, float(found[good[-1], 0])) if len(good) else None
+    # Trees give few different scores, so their counts are a short table.
+    held = fitted.transform(rows.where("held")).groupBy(vector_to_array("rawPrediction")[1].alias("score")).agg(
+        F.count(F.lit(1)).alias("all"), F.sum("label").alias("right")).orderBy(F.desc("score")).toPandas()
+    good = np.flatnonzero(held["right"].cumsum() / held["all"].cumsum() >= PRECISION)
+    return SpanModel(score, float(held["score"][good[-1]])) if len(good) else None
 
 
 def with_spans(docs: DataFrame, model: SpanModel | None) -> DataFrame:
@@ -169,15 +218,13 @@ def with_spans(docs: DataFrame, model: SpanModel | None) -> DataFrame:
     docs = docs.withColumn("strict", strict_spans(text))
     if model is None:
         return docs.withColumn("spans", F.col("strict"))
-    apart = "NOT exists({0}, s -> s.start < c.stop AND s.stop > c.start{1})"
     features = ", ".join(f"CAST({f} AS double)" for f in FEATURES)
-    better = " AND (s.score > c.score OR s.score = c.score AND (s.start < c.start OR s.start = c.start AND s.kind < c.kind))"
+    better = "(s.score > c.score OR s.score = c.score AND (s.start < c.start OR s.start = c.start AND s.kind < c.kind))"
     return docs.withColumn("spans", F.when(text.rlike("[0-9@]"), _candidates(text)).otherwise(F.array().cast(
-        f"array<{_SPAN[:-1]},before:string,after:string>>"))).withColumn("spans", F.expr(
-            f"filter(spans, c -> {apart.format('strict', '')})")).withColumn("spans", F.expr(
-                f"transform(spans, c -> struct(c.start, c.kind, c.stop, c.hit, array({features}) AS f))")).withColumn("spans", F.expr(
-                    f"filter(transform(spans, c -> struct(c.start, c.kind, c.stop, c.hit, {model.score} AS score)), c -> c.score >= {model.least!r}D)")) \
-        .withColumn("spans", F.expr(f"""array_sort(concat(strict, transform(filter(spans, c -> {apart.format('spans', better)}),
+        f"array<{_SPAN[:-1]},before:string,after:string>>"))).withColumn("spans", F.expr(_met("spans", "strict", wanted=False))).withColumn("spans", F.expr(
+            f"transform(spans, c -> struct(c.start, c.kind, c.stop, c.hit, array({features}) AS f))")).withColumn("spans", F.expr(
+                f"filter(transform(spans, c -> struct(c.start, c.kind, c.stop, c.hit, {model.score} AS score)), c -> c.score >= {model.least!r}D)")) \
+        .withColumn("spans", F.expr(f"""array_sort(concat(strict, transform({_met('spans', 'spans', better, wanted=False)},
             c -> struct(c.start, c.kind, c.stop, c.hit))))"""))
 
 
@@ -188,12 +235,20 @@ def as_text(spans: str) -> Column:
 
 
 def redacted(docs: DataFrame, model: SpanModel | None) -> DataFrame:
-    """``docs`` with every span of ``text`` replaced by its kind in brackets; null texts stay null."""
-    found = with_spans(docs, model)
+    """``docs`` with every span of ``text`` replaced by its kind in brackets; null texts stay null, and other columns as they are."""
+    found = with_spans(docs.select(F.struct("*").alias("row"), "text"), model)
     names = ", ".join(f"'[{k.upper()}]'" for k in KINDS)
-    clean = F.expr(f"""aggregate(spans, struct(0 AS at, '' AS told), (known, c) -> struct(
+    # Each chunk is told without its spans; a span's name stands where it starts, unless a span before it reaches that place.
+    begin, end = f"i * {CHUNK}", f"(i * {CHUNK} + length(chunk))"
+    blocks = f"transform(sequence(0, size(spans) div {BLOCK}), k -> slice(spans, k * {BLOCK} + 1, {BLOCK}))"
+    near = f"""flatten(transform(filter(blocks, block -> size(block) > 0 AND block[0].start < {end} AND array_max(transform(block, c -> c.stop)) > {begin}),
+        block -> filter(block, c -> c.start < {end} AND c.stop > {begin})))"""
+    told = f"""aggregate({near}, struct({begin} AS at, '' AS told), (known, c) -> struct(
         greatest(known.at, c.stop) AS at,
         concat(known.told, CASE WHEN c.start >= known.at
-            THEN concat(substring(text, known.at + 1, c.start - known.at), array({names})[c.kind]) ELSE '' END) AS told),
-        known -> concat(known.told, substring(text, known.at + 1)))""")
-    return found.withColumn("text", F.when(F.size("spans") > 0, clean).otherwise(F.col("text"))).drop("strict", "spans")
+            THEN concat(substring(chunk, known.at - {begin} + 1, c.start - known.at), array({names})[c.kind]) ELSE '' END) AS told),
+        known -> concat(known.told, CASE WHEN known.at < {end} THEN substring(chunk, known.at - {begin} + 1) ELSE '' END))"""
+    found = found.withColumn("chunks", _chunks(F.col("text")))
+    clean = F.expr(f"array_join(element_at(transform(array({blocks}), blocks -> transform(chunks, (chunk, i) -> {told})), 1), '')")
+    clean = F.when(F.size("spans") > 0, clean).otherwise(F.col("text"))
+    return found.withColumn("clean", clean).select(*(F.col("clean" if c == "text" else f"row.`{c}`").alias(c) for c in docs.columns))

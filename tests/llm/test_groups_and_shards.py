@@ -116,7 +116,25 @@ def test_near_misses_are_learned_and_redacted(spark):
     # Made up for the test: card numbers with and without a valid check digit, and years and amounts.
     good, bad = "4111 1111 1111 1111", "4111 1111 1111 1112"
     texts = [f"paid by {good} on that day" if i % 2 else f"from 1.2.20{i} to 30 11 1987 34 all" for i in range(200)] + [f"paid by {bad} on that day"]
-    docs = spark.createDataFrame(list(enumerate([*texts, None])), "doc_id long, text string")
-    rows = {r["doc_id"]: r["text"] for r in personal_data.redacted(docs, personal_data.train(docs)).collect()}
+    docs = spark.createDataFrame(list(enumerate([*texts, None])), "doc_id long, text string").selectExpr("*", "1 AS spans", "2 AS chunks")
+    found = personal_data.redacted(docs, personal_data.train(docs))
+    assert found.columns == docs.columns and {(r["spans"], r["chunks"]) for r in found.collect()} == {(1, 2)}
+    rows = {r["doc_id"]: r["text"] for r in found.collect()}
     assert rows[1] == rows[200] == "paid by [CARD] on that day"
     assert rows[2] == texts[2] and rows[201] is None
+
+
+def test_long_texts_with_many_matches(spark):
+    """A text of thousands of numbers gives what its lines give one by one.  The numbers are made up for the test."""
+    lines = [f"line {i}: +33 2 40 {i:08d} or 10.0.{i % 300}.7, é{i}@mail.example" for i in range(1500)]
+    text = "\n".join(lines)
+    docs = spark.createDataFrame([(-1, text), *enumerate(lines)], "doc_id long, text string")
+    rows = {r["doc_id"]: r["strict"] for r in personal_data.with_spans(docs, None).collect()}
+    at, want = 0, []
+    for i, line in enumerate(lines):
+        want += [(s["start"] + at, s["kind"], s["stop"] + at, s["hit"]) for s in rows[i]]
+        at += len(line) + 1
+    assert [tuple(s) for s in rows[-1]] == want and all(text[a:b] == hit for a, _, b, hit in want)
+    clean = {r["doc_id"]: r["text"] for r in personal_data.redacted(docs, None).collect()}
+    assert clean[-1] == "\n".join(clean[i] for i in range(len(lines)))
+    assert personal_data.redacted(docs.limit(0), None).count() == 0
