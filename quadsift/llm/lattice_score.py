@@ -34,6 +34,8 @@ from quadsift.operators.materialize import require_checkpoint_dir
 # Words from this share of all tokens up are sent to every task: at most 500,000, of at most 64 bytes.
 COMMON_SHARE = 2e-6
 COMMON_BYTES = 64
+# Words whose cuts are weighed together; a byte of them takes some 300 bytes of memory.
+WORD_BYTES = 500_000
 # Languages with scores of their own, by their number of training documents; the others share the last scores.
 LANGUAGES = 8
 
@@ -146,7 +148,7 @@ def word_table(docs: DataFrame, vocabulary: str, languages: int) -> tuple[DataFr
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = ByteBpe.of(vocabulary)
         sums = np.zeros((languages, len(bpe.tokens)))
-        for batch in batches:
+        for batch in slices(batches, "word", WORD_BYTES):
             ids, begin = bpe.encode(spaced(batch["word"]))
             for k in every:
                 sums[k] += np.bincount(ids, np.repeat(batch[own[k]].to_numpy(), np.diff(begin)), minlength=sums.shape[1])
@@ -162,7 +164,7 @@ def word_table(docs: DataFrame, vocabulary: str, languages: int) -> tuple[DataFr
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = Lattice(vocabulary, sent.value)
-        for batch in batches:
+        for batch in slices(batches, "word", WORD_BYTES):
             seen = np.stack([batch[c].to_numpy() for c in own])
             with np.errstate(divide="ignore"):
                 whole = np.log(np.maximum(seen - corpus.discount[:, None], 0))
@@ -198,15 +200,16 @@ def scored(docs: DataFrame, vocabulary: str, learn: str = "learn", language: str
     for k, name in enumerate(main):
         kind = F.when(F.col(language).eqNullSafe(F.lit(name)), k).otherwise(kind)
     every = range(max(1, len(main)))
-    docs = docs.withColumn("kind", F.when(training, kind).otherwise(-1).cast("int"))
+    added = ("text", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    names = {f"c{i}": c for i, c in enumerate(c for c in docs.columns if c not in added)}
+    kept = list(names)
+    docs = docs.select("text", F.when(training, kind).otherwise(-1).cast("int").alias("kind"), *(F.col(f"`{c}`").alias(own) for own, c in names.items()))
     words, corpus, n_all = word_table(docs, vocabulary, len(every))
     common = words.where((F.col("n") >= COMMON_SHARE * n_all) & (F.octet_length("word") <= COMMON_BYTES)).drop("n").toPandas()
     sent = docs.sparkSession.sparkContext.broadcast((
         pa.array(common["word"], pa.large_string()), common["seen"].to_numpy(), common[[f"p{k}" for k in every]].to_numpy().T))
     train_tokens = int(corpus.tokens.sum())
     norm = float(train_tokens + 0.5 * (corpus.distinct + 1))
-    added = ("text", "kind", "word", "n_tokens", "n_known", "train_tokens", "base_score", "score")
-    kept = [c for c in docs.columns if c not in added]
     parts = ["_tokens", "_known", "_base", *(f"_s{k}" for k in every)]
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -228,12 +231,12 @@ def scored(docs: DataFrame, vocabulary: str, learn: str = "learn", language: str
                  pa.array(np.append(np.zeros(size, np.int64), n[~here])), *(pa.array(np.append(s, none)) for s in sums)],
                 [*kept, "_row", "word", "_n", *parts])
 
-    rows = docs.select(*(F.col(f"`{c}`") for c in kept), "text", F.monotonically_increasing_id().alias("_row"))
+    rows = docs.select(*kept, "text", F.monotonically_increasing_id().alias("_row"))
     told = rows.mapInArrow(summed, schema_with(rows.drop("text"), ", ".join(["word string", "_n long", *(f"{c} double" for c in parts)])))
     n, seen = F.col("_n"), F.col("seen")
     rare = {"_known": F.when(seen > 0, n), "_base": n * F.log((seen + 0.5) / norm), **{f"_s{k}": n * F.col(f"p{k}") for k in every}}
     sums = told.join(words.select("word", "seen", *(f"p{k}" for k in every)), "word", "left").groupBy("_row").agg(
-        *(F.first(f"`{c}`", ignorenulls=True).alias(c) for c in kept), F.sum("_tokens").alias("_tokens"), *(F.sum(F.col(c) + F.coalesce(x, F.lit(0))).alias(c) for c, x in rare.items()))
+        *(F.first(c, ignorenulls=True).alias(c) for c in kept), F.sum("_tokens").alias("_tokens"), *(F.sum(F.col(c) + F.coalesce(x, F.lit(0))).alias(c) for c, x in rare.items()))
     # The end of a document, and how common its language is.
     ends = int(corpus.documents.sum())
     begin = np.log(np.maximum(corpus.documents, 0.5) / max(1, ends)) + np.log(np.maximum(corpus.documents, 0.5) / np.maximum(1, corpus.tokens))
@@ -241,7 +244,7 @@ def scored(docs: DataFrame, vocabulary: str, learn: str = "learn", language: str
     most = F.greatest(*each) if len(each) > 1 else each[0]
     score = most + F.log(sum(F.exp(x - most) for x in each))
     return sums.select(
-        *(F.col(f"`{c}`") for c in kept),
+        *(F.col(own).alias(c) for own, c in names.items()),
         (F.col("_tokens") + 1).cast("long").alias("n_tokens"), (F.col("_known") + int(ends > 0)).cast("long").alias("n_known"),
         F.lit(train_tokens).cast("long").alias("train_tokens"),
         ((F.col("_base") + float(np.log((ends + 0.5) / norm))) / float(np.log(10))).alias("base_score"),

@@ -113,8 +113,9 @@ def shards(docs: DataFrame, count: int = SHARDS, columns: list[str] | None = Non
     """
     require_checkpoint_dir(docs.sparkSession)
     kept = [F.col(f"`{c}`") for c in columns or docs.columns if c not in ("size", "shard", "slot")]
+    # Columns to carry along lie in a struct, so their names meet none of those used here.
     rows = docs.select(
-        *kept, (F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1).alias("_size"),
+        F.struct(*kept).alias("row"), (F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1).alias("_size"),
         F.xxhash64(F.coalesce("text", F.lit(""))).alias("_first"),
         F.xxhash64("doc_id", F.monotonically_increasing_id()).alias("_second")).checkpoint()
     total, number = rows.agg(F.sum("_size"), F.count(F.lit(1))).first()
@@ -135,5 +136,5 @@ def shards(docs: DataFrame, count: int = SHARDS, columns: list[str] | None = Non
 
     order = Window.partitionBy("_piece").orderBy("_first", "_second")
     placed = rows.withColumn("_piece", piece("_first", "_second")).withColumn("_at", F.row_number().over(order) - 1)
-    return placed.join(F.broadcast(sent), "_piece").withColumn("slot", F.col("_before") + F.col("_at")) \
-        .withColumnRenamed("_size", "size").drop("_piece", "_first", "_second", "_before", "_at")
+    return placed.join(F.broadcast(sent), "_piece").select(
+        "row.*", F.col("_size").alias("size"), "shard", (F.col("_before") + F.col("_at")).alias("slot"))

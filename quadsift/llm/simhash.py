@@ -276,7 +276,8 @@ def without_near_copies(docs: DataFrame, shingle: int = SHINGLE, max_bits: int =
     Of repeated rows one stays.  Rows without an id stay only if their whole
     group has none, and then all do.
     """
-    keyed = docs.withColumn("_hash", F.xxhash64("text"))
+    # Other columns lie in a struct meanwhile, so their names meet none of those used here.
+    keyed = docs.select("doc_id", "text", F.struct("*").alias("row"), F.xxhash64("text").alias("_hash"))
     groups = near_copies(keyed, shingle, max_bits, ("_hash",)).where("doc_id IS NOT NULL OR component_id IS NOT NULL").checkpoint()
     chosen = groups.where("doc_id = component_id").groupBy("doc_id").agg(F.min("_hash").alias("_hash"))
     gone = groups.select("doc_id", "_hash").distinct().join(chosen, ["doc_id", "_hash"], "left_anti").checkpoint()
@@ -292,4 +293,4 @@ def without_near_copies(docs: DataFrame, shingle: int = SHINGLE, max_bits: int =
         twice = side(again)
         kept = kept.join(twice, ["doc_id", "_hash"], "left_anti").unionByName(
             kept.join(twice, ["doc_id", "_hash"], "left_semi").dropDuplicates(["doc_id", "_hash"]))
-    return kept.drop("_hash")
+    return kept.select("row.*")

@@ -8,7 +8,8 @@ import pyarrow as pa
 import xxhash
 from made_rows import ODD_TEXTS, documents
 
-from quadsift.llm import personal_data, sharding, simhash
+from quadsift.llm import lattice_score, personal_data, sharding, simhash
+from quadsift.llm.byte_bpe import read_vocabulary
 
 
 def fingerprint(text):
@@ -87,6 +88,15 @@ def test_one_text_in_most_rows_is_shared_out(spark):
     assert sharding.shards(documents(spark, []), 8).count() == 0
 
 
+def test_columns_with_any_name_are_kept(spark):
+    named = ["_size", "_first", "_piece", "_before", "_hash", "row", "_row", "kind", "word", "seen", "c0", "p0"]
+    docs = documents(spark).selectExpr("doc_id", "text", "lang", "doc_id % 2 = 0 AS learn", *(f"concat('{c}', doc_id) AS {c}" for c in named))
+    for found in (sharding.shards(docs, 4), simhash.without_near_copies(docs), lattice_score.scored(docs, read_vocabulary())):
+        assert set(named) <= set(found.columns)
+        rows = found.where("doc_id IS NOT NULL").collect()
+        assert rows and all(r[c] == f"{c}{r['doc_id']}" for r in rows for c in named)
+
+
 # Made up for the test; no such persons, cards or hosts exist.
 PRIVATE = ["a@b.c_d@e.f x@y.z", "@@a@b.co", "4111 1111 1111 1111", "4111111111111111 2024", "1.2.3.4.5.6.7.8 256.1.1.1 000.1.2.3",
            "+1 (017) 555-7713 +44 20 7946 0958 ..", "é😀 a@b.co", "", None, "1..2.3.4.5 x1.2.3.4", "4111-1111-1111-1111.",
