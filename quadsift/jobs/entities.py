@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quadsift.operators.materialize import work_dir
@@ -48,3 +50,18 @@ def match_business_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def predicate_patterns(spark: SparkSession, tables_dir: str, min_share: float = 0.1) -> DataFrame:
     """Which predicates occur together on the things of each class."""
     return patterns.predicate_patterns(tables.quad_lines(spark, tables_dir), min_share)
+
+
+def completed_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Addresses with the country that others of their locality state, where they state none."""
+    return entities.completed_addresses(tables.quad_lines(spark, tables_dir))
+
+
+def match_graph_pattern(spark: SparkSession, tables_dir: str, pattern: Sequence[tuple[str, str, str]] = entities.EVENTS) -> DataFrame:
+    """All ways to read a pattern of statements on each page; by default which events start when and in which town."""
+    return entities.match_graph_pattern(tables.quad_lines(spark, tables_dir), pattern)
+
+
+def suggested_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that would find the pages labelled as being about the place."""
+    return search_index.suggested_keywords(tables.quad_lines(spark, tables_dir), tables.graph_labels(spark, tables_dir))

@@ -6,15 +6,20 @@ page only; IRIs name the same thing everywhere.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quadsift.functions.literals import literal_text
 from quadsift.functions.terms import SpoParts, graph_of, is_iri_term, is_quad, triple_of
 from quadsift.operators.graphs import connected_components
 from quadsift.operators.joins import keep_graphs, lookup
 from quadsift.operators.materialize import require_checkpoint_dir
 from quadsift.plans.links import SAME_AS_PREDICATES
-from quadsift.plans.profile import LOCALITY_PREDICATES, POSTAL_PREDICATES, RDF_TYPE, SCHEMA_HTTP, SCHEMA_HTTPS, VCARD, statement_parts
+from quadsift.plans.profile import COUNTRY_PREDICATES, LOCALITY_PREDICATES, POSTAL_PREDICATES, RDF_TYPE, SCHEMA_HTTP, SCHEMA_HTTPS, VCARD, statement_parts
 from quadsift.plans.sql_common import SPO_CTE, with_quads
 
 
@@ -124,6 +129,69 @@ def place_directory(lines: DataFrame, keyword: str = "Nantes", prefix: str = "44
         *[least(F.col("predicate").isin(*own)).alias(name) for name, own in DIRECTORY_FIELDS.items()]).where("address IS NOT NULL")
 
 
+def completed_addresses(lines: DataFrame) -> DataFrame:
+    """``graph``, ``subject``, ``locality``, ``country``, ``inferred``: addresses with a country where they state none.
+
+    The country is then the one that other addresses of the locality, in any letter case, state on most pages;
+    of equals the smallest, and null where none states one.  Values are trimmed;
+    of several the smallest counts.
+    """
+    value = F.nullif(F.trim(literal_text("object")), F.lit(""))
+    rows = statement_parts(lines, where=F.col("predicate").isin(*LOCALITY_PREDICATES, *COUNTRY_PREDICATES), once=False).withColumn("value", value)
+    least = lambda own: F.array_min(F.collect_set(F.when(F.col("predicate").isin(*own), F.col("value"))))
+    addresses = rows.groupBy("graph", "subject").agg(least(LOCALITY_PREDICATES).alias("locality"), least(COUNTRY_PREDICATES).alias("country")) \
+        .where("locality IS NOT NULL").withColumn("town", F.lower("locality")).checkpoint()
+    stated = addresses.where("country IS NOT NULL").select("town", "country", "graph").distinct().groupBy("town", "country").count()
+    # The smallest of the most frequent, one short row per town and country at a time.
+    usual = stated.groupBy("town").agg(F.min(F.struct(-F.col("count"), "country")).getField("country").alias("usual"))
+    return lookup(addresses, usual, "town", how="left").select(
+        "graph", "subject", "locality", F.coalesce("country", "usual").alias("country"), F.col("country").isNull().alias("inferred"))
+
+
+# What starts when and in which town: events with their date and the town of their venue.
+EVENTS = (
+    ("?event", RDF_TYPE, f"<{SCHEMA_HTTP}Event>"),
+    ("?event", f"<{SCHEMA_HTTP}startDate>", "?start"),
+    ("?event", f"<{SCHEMA_HTTP}location>", "?venue"),
+    ("?venue", f"<{SCHEMA_HTTP}addressLocality>", "?town"),
+)
+
+
+def match_graph_pattern(lines: DataFrame, pattern: Sequence[tuple[str, str, str]] = EVENTS) -> DataFrame:
+    """``graph`` and a column for each variable: all ways to read ``pattern`` in the statements of one page.
+
+    A pattern is a list of (subject, predicate, object); terms that start with ``?`` are
+    variables and stand for one term throughout, others match exact text.  The
+    statements that any part can match are stored once; parts are then joined by page and
+    shared variables, those that share one first.
+    """
+    require_checkpoint_dir(lines.sparkSession)
+    places = ("subject", "predicate", "object")
+    variable = lambda term: term.startswith("?")
+
+    def matches(part: tuple[str, str, str]) -> Column:
+        fixed = [F.col(c) == F.lit(t) for c, t in zip(places, part) if not variable(t)]
+        again = [F.col(a) == F.col(b) for (a, x), (b, y) in combinations(zip(places, part), 2) if variable(x) and x == y]
+        return reduce(Column.__and__, [*fixed, *again], F.lit(True))
+
+    if not pattern:
+        raise ValueError("the pattern has no part")
+    stored = statement_parts(lines, where=reduce(Column.__or__, map(matches, pattern)), once=False).distinct().checkpoint()
+
+    def read(part: tuple[str, str, str]) -> DataFrame:
+        names = {t: c for c, t in zip(places, part) if variable(t)}
+        return stored.where(matches(part)).select("graph", *[F.col(c).alias(t[1:]) for t, c in names.items()]).distinct()
+
+    left, found = list(pattern), None
+    while left:
+        known = set(found.columns) if found else set()
+        part = max(left, key=lambda p: sum(variable(t) and t[1:] in known for t in p))
+        left.remove(part)
+        rows = read(part)
+        found = rows if found is None else found.join(rows, [c for c in rows.columns if c in known])
+    return found.select("graph", *dict.fromkeys(t[1:] for part in pattern for t in part if variable(t)))
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements of the results.
 # ---------------------------------------------------------------------------
@@ -188,3 +256,25 @@ JOIN (
 WHERE regexp_matches(l.predicate, '^<(http://www.w3.org/2006/vcard/ns#adr|https?://schema.org/(address|location))>$')
 GROUP BY l.graph, l.subject
 """, SPO_CTE)
+
+COMPLETED_ADDRESSES_SQL = with_quads(r"""
+SELECT a.graph, a.subject, a.locality, coalesce(a.country, u.country) AS country, a.country IS NULL AS inferred
+FROM addresses a LEFT JOIN usual u ON u.town = lower(a.locality)
+""", SPO_CTE, r"""addresses AS (
+  SELECT graph, subject,
+    min(value) FILTER (WHERE regexp_matches(predicate, '^<(http://www.w3.org/2006/vcard/ns#locality|https?://schema.org/addressLocality)>$')) AS locality,
+    min(value) FILTER (WHERE regexp_matches(predicate, '^<(http://www.w3.org/2006/vcard/ns#country-name|https?://schema.org/addressCountry)>$')) AS country
+  FROM (SELECT *, nullif(trim(regexp_extract(object, '(?s)^"(.*)"', 1)), '') AS value FROM spo)
+  GROUP BY graph, subject HAVING locality IS NOT NULL
+)""", """usual AS (
+  SELECT town, country FROM (SELECT lower(locality) AS town, country, count(DISTINCT graph) AS n FROM addresses WHERE country IS NOT NULL GROUP BY 1, 2)
+  QUALIFY row_number() OVER (PARTITION BY town ORDER BY n DESC, country) = 1
+)""")
+
+EVENTS_SQL = with_quads("""
+SELECT DISTINCT e.graph, e.subject AS event, s.object AS start, v.object AS venue, t.object AS town
+FROM spo e JOIN spo s ON s.graph = e.graph AND s.subject = e.subject AND s.predicate = '<http://schema.org/startDate>'
+JOIN spo v ON v.graph = e.graph AND v.subject = e.subject AND v.predicate = '<http://schema.org/location>'
+JOIN spo t ON t.graph = e.graph AND t.subject = v.object AND t.predicate = '<http://schema.org/addressLocality>'
+WHERE e.predicate = '<http://www.w3.org/1999/02/22-rdf-syntax-ns#type>' AND e.object = '<http://schema.org/Event>'
+""", SPO_CTE)

@@ -8,12 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quadsift.functions.literals import literal_text, unescaped, words_of
-from quadsift.functions.terms import SpoParts
+from quadsift.functions.terms import SpoParts, graph_of, is_quad
+from quadsift.operators.joins import keep_graphs, lookup
 from quadsift.operators.lines import unique_quads
+from quadsift.plans.profile import statement_parts
 
 # Folders that a stored index is dealt over, by a hash of the word.
 FOLDERS = 64
@@ -63,3 +65,20 @@ def pages_with(spark: SparkSession, path: str, words: Iterable[str], folders: in
     names, places = [r["word"] for r in asked], sorted({r["folder"] for r in asked})
     hits = spark.read.parquet(path).where(F.col("folder").isin(places) & F.col("word").isin(names))
     return hits.groupBy("graph").agg(F.sum("n_uses").alias("n_uses"), F.count(F.lit(1)).alias("n")).where(F.col("n") == len(names)).drop("n")
+
+
+def suggested_keywords(lines: DataFrame, labels: DataFrame) -> DataFrame:
+    """``word``, ``n_graphs``, ``n_labeled``, ``n_about``, ``f1``: how well each word finds the pages labelled as about the place.
+
+    A page's newest label counts.  ``f1`` weighs the labelled pages that have the word against
+    all pages of the corpus labelled so.  Only words on such a page are told.
+    """
+    newest = Window.partitionBy("graph").orderBy(F.desc("labeled_at"), F.desc("label_id"))
+    known = labels.withColumn("at", F.row_number().over(newest)).where("at = 1").select("graph", (F.col("about_place") == 1).alias("about"))
+    graphs = lines.where(is_quad("line")).select(graph_of("line").alias("graph"))
+    wanted = keep_graphs(graphs, known.where("about")).distinct().count()
+    words = F.explode(F.array_distinct(words_of(unescaped(literal_text("object"))))).alias("word")
+    used = statement_parts(lines, keep=("graph", "object"), once=False).select("graph", words).distinct()
+    return lookup(used, known, "graph", how="left").groupBy("word").agg(
+        F.count(F.lit(1)).alias("n_graphs"), F.count("about").alias("n_labeled"), F.count(F.when(F.col("about"), 1)).alias("n_about")) \
+        .where("n_about > 0").withColumn("f1", 2 * F.col("n_about") / (F.col("n_labeled") + wanted))

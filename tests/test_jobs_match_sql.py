@@ -73,6 +73,8 @@ CASES = [
     (link_jobs.cross_host_links, links.CROSS_HOST_LINKS_SQL),
     (link_jobs.host_link_components, links.HOST_LINK_COMPONENTS_SQL),
     (link_jobs.same_as_clusters, links.SAME_AS_CLUSTERS_SQL),
+    (entity_jobs.completed_addresses, entities.COMPLETED_ADDRESSES_SQL),
+    (entity_jobs.match_graph_pattern, entities.EVENTS_SQL),
     (entity_jobs.entity_records, entities.ENTITY_RECORDS_SQL),
     (entity_jobs.fused_entities, entities.FUSED_ENTITIES_SQL),
     (entity_jobs.merged_ntriples, entities.MERGED_NTRIPLES_SQL),
