@@ -52,6 +52,11 @@ def predicate_patterns(spark: SparkSession, tables_dir: str, min_share: float =
     return patterns.predicate_patterns(tables.quad_lines(spark, tables_dir), min_share)
 
 
+def entity_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Everything a page says about each thing on it, parts of any depth included."""
+    return entities.entity_descriptions(tables.quad_lines(spark, tables_dir))
+
+
 def completed_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Addresses with the country that others of their locality state, where they state none."""
     return entities.completed_addresses(tables.quad_lines(spark, tables_dir))

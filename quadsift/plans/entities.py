@@ -148,6 +148,37 @@ def completed_addresses(lines: DataFrame) -> DataFrame:
         "graph", "subject", "locality", F.coalesce("country", "usual").alias("country"), F.col("country").isNull().alias("inferred"))
 
 
+def entity_descriptions(lines: DataFrame) -> DataFrame:
+    """``graph``, ``root``, ``subject``, ``predicate``, ``object``, ``depth``: all that a page says of each thing, its parts included.
+
+    Parts are the blank nodes that a thing's statements lead to, and theirs in turn; ``depth`` is the
+    fewest steps to them.  Roots are all things that no other one leads to, everything with a name of its own,
+    and the members of circles that are reached from neither.  Each round of the search goes a step down
+    from all things at once and is stored, so there are as many rounds as parts are nested.
+    """
+    require_checkpoint_dir(lines.sparkSession)
+    parts = statement_parts(lines, once=False).distinct().checkpoint()
+    subjects = parts.select("graph", F.col("subject").alias("node")).distinct().checkpoint()
+    steps = parts.where(F.col("object").startswith("_:")).select("graph", F.col("subject").alias("node"), F.col("object").alias("to")).distinct() \
+        .join(subjects.withColumnRenamed("node", "to"), ["graph", "to"], "left_semi").checkpoint()
+
+    def reached(roots: DataFrame) -> DataFrame:
+        new, depth = roots.select("graph", F.col("node").alias("root"), "node", F.lit(0).cast("long").alias("depth")).checkpoint(), 0
+        found = new
+        while not new.isEmpty():
+            depth += 1
+            new = new.join(steps, ["graph", "node"]).select("graph", "root", F.col("to").alias("node"), F.lit(depth).cast("long").alias("depth")).distinct() \
+                .join(found, ["graph", "root", "node"], "left_anti").select("graph", "root", "node", "depth").checkpoint()
+            found = found.union(new)
+        return found
+
+    led_to = steps.where("node <> to").select("graph", F.col("to").alias("node"))
+    first = subjects.where(~F.col("node").startswith("_:")).union(subjects.where(F.col("node").startswith("_:")).join(led_to, ["graph", "node"], "left_anti"))
+    found = reached(first)
+    found = found.union(reached(subjects.join(found, ["graph", "node"], "left_anti")))
+    return parts.join(found.withColumnRenamed("node", "subject"), ["graph", "subject"]).select("graph", "root", "subject", "predicate", "object", "depth")
+
+
 # What starts when and in which town: events with their date and the town of their venue.
 EVENTS = (
     ("?event", RDF_TYPE, f"<{SCHEMA_HTTP}Event>"),

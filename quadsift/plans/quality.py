@@ -35,10 +35,10 @@ def redelivered_lines(lines: DataFrame) -> DataFrame:
 def duplicate_quads(lines: DataFrame) -> DataFrame:
     """``(graph, triple)`` pairs carried by two or more distinct lines, with their number.
 
-    Candidates are found by a 128-bit hash of page and triple; text is
+    Candidates are found by a 64-bit hash of page and triple; text is
     compared for those only.
     """
-    key = F.md5(F.concat_ws("\n", F.length("graph").cast("string"), "graph", "triple"))
+    key = F.xxhash64("graph", "triple")
     keyed = lines.where(is_quad("line")).select("line_id", graph_of("line").alias("graph"), triple_of("line").alias("triple")) \
         .withColumn("key", key)
     often = once_per_line_id(keyed.select("line_id", "key")).groupBy("key").count().where("count > 1")
