@@ -61,6 +61,13 @@ def drop_keys(df: DataFrame, keys: DataFrame, on: str = "graph",
     return df.join(_key_side(keys, on, max_broadcast_bytes), on, "left_anti")
 
 
+def split_by_keys(df: DataFrame, keys: DataFrame, on: str = "graph",
+                  max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> tuple[DataFrame, DataFrame]:
+    """``drop_keys`` and ``keep_keys`` of the same rows, with the key set computed once for both."""
+    side = _key_side(keys, on, max_broadcast_bytes)
+    return df.join(side, on, "left_anti"), df.join(side, on, "left_semi")
+
+
 def keep_graphs(df: DataFrame, graphs: DataFrame,
                 max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> DataFrame:
     """Rows of ``df`` on the pages listed in ``graphs`` (column ``graph``)."""

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadsift.functions.terms import graph_of, has_graph, is_quad, render_line, triple_of
-from quadsift.operators.joins import drop_keys, keep_keys
+from quadsift.operators.joins import split_by_keys
 
 
 def with_graph(lines: DataFrame, line: str = "line") -> DataFrame:
@@ -49,8 +49,8 @@ def drop_copies(df: DataFrame, lines: DataFrame) -> DataFrame:
     corpus; a set of ids too large to broadcast is joined by a shuffle.
     """
     again = lines.groupBy("line_id").count().where("count > 1")
-    once, more = drop_keys(df, again, "line_id"), keep_keys(df, again, "line_id").distinct()
-    return once.union(more).select(*df.columns)
+    once, more = split_by_keys(df, again, "line_id")
+    return once.union(more.distinct()).select(*df.columns)
 
 
 def split_quads(lines: DataFrame, *keep: str) -> DataFrame:

@@ -26,7 +26,7 @@ from quadsift.functions.terms import (
 )
 from quadsift.operators.documents import WHOLE_TRIPLE_PATTERN, documents_of_lines, group_by_graph, legacy_piece_count, ungroup
 from quadsift.operators.hosts import count_by_graph
-from quadsift.operators.joins import drop_keys, keep_keys
+from quadsift.operators.joins import split_by_keys
 from quadsift.operators.lines import once_per_line_id, render_quads, unique_quad_columns, unique_quads
 from quadsift.plans.sql_common import SPO_CTE, host, with_quads
 
@@ -119,7 +119,8 @@ def documents_to_quads(lines: DataFrame) -> DataFrame:
     quads = unique_quads(lines).select("graph", "triple")
     odd = lines.where(is_quad("line")).select(graph_of("line").alias("graph"), triple_of("line").alias("triple")) \
         .where(~F.col("triple").rlike(WHOLE_TRIPLE_PATTERN)).select("graph").distinct()
-    return drop_keys(quads, odd).select("graph", "triple").union(ungroup(group_by_graph(keep_keys(quads, odd))))
+    whole, gathered = split_by_keys(quads, odd)
+    return whole.select("graph", "triple").union(ungroup(group_by_graph(gathered.select("graph", "triple"))))
 
 
 def legacy_document_pieces(lines: DataFrame) -> DataFrame:
