@@ -59,9 +59,13 @@ def write_sequence_file(docs: DataFrame, path: str) -> None:
     fs = jvm_path.getFileSystem(docs.sparkSession._jsc.hadoopConfiguration())
     if fs.exists(jvm_path):
         raise FileExistsError(f"output folder already exists: {path}")
-    docs.select("graph", "body").rdd.map(tuple).saveAsSequenceFile(path)
+    rows = docs.select("graph", "body").rdd.map(tuple)
+    if rows.isEmpty():  # the writer needs a record to know the types
+        fs.create(docs.sparkSession._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")).close()
+    else:
+        rows.saveAsSequenceFile(path)
 
 
 def read_sequence_file(spark, path: str) -> DataFrame:
     """Read back a document SequenceFile as ``graph``, ``body``."""
-    return spark.sparkContext.sequenceFile(path).toDF(["graph", "body"])
+    return spark.createDataFrame(spark.sparkContext.sequenceFile(path), "graph string, body string")

@@ -37,3 +37,9 @@ def test_steps_and_restart(spark, scratch_dir):
     assert run() == want
     assert {s: len(glob.glob(f"{folder}/{s}-*")) for s in ("quads", "documents", "statements", "country", "reports")} == {
         "quads": 1, "documents": 1, "statements": 1, "country": 2, "reports": 1}
+
+
+def test_no_saved_lists(spark, scratch_dir):
+    spark.createDataFrame([(0, 1, 0, LINES[0])], "line_id long, file_id long, line_no long, line string").write.parquet(f"{scratch_dir}/quad_lines.parquet")
+    spark.createDataFrame([], "entry_id long, list_name string, graph string").write.parquet(f"{scratch_dir}/graph_lists.parquet")
+    assert saved_list_host_reports(spark, scratch_dir).count() == 0
