@@ -61,7 +61,8 @@ def _grams(texts: pa.Array) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.nda
     found = []
     some = spread[:-2] | spread[1:-1]
     keep = np.flatnonzero(some)
-    runs = np.zeros(len(keep), np.uint32)
+    # Not zero, or a run that begins with a blank would equal the run without it.
+    runs = np.ones(len(keep), np.uint32)
     for k in range(max(LENGTHS)):
         runs = (runs ^ spread[np.minimum(keep + k, len(spread) - 1)]) * np.uint32(0x9E3779B1)
         if k + 1 in LENGTHS:

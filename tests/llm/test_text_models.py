@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import random
 import re
 from collections import Counter
 
@@ -23,6 +24,38 @@ def test_languages_of_unseen_texts(spark):
     assert all((rows[i]["lang_pred"], rows[i]["score"]) == ("und", 0.0) for i in (50, 51, 52))
 
 
+def test_language_scores_against_plain_counts(spark):
+    """Bayes' rule over counted runs of letters; so few different runs occur that none share a bucket."""
+    rng = random.Random(4)
+    text = lambda letters, n: "".join(rng.choice(letters) for _ in range(n))
+    # Made up for the test: languages that differ in how often they use four letters, with odd signs between.
+    taught = [(text(letters, rng.randrange(90)), lang) for lang, letters, n in (("x", "aaAb ", 30), ("y", "abbt-", 20), ("z", "tTen\n", 9)) for _ in range(n)]
+    taught += taught[:3]
+    asked = [text("aabten 7", rng.randrange(1, 25)) for _ in range(60)]
+
+    def runs(t):
+        plain = " " + "".join(c.lower() if c.isalpha() else " " for c in t) + "  "
+        return [plain[i:i + n] for i in range(len(t) + 1) if plain[i:i + 2] != "  " for n in (1, 2, 3)]
+
+    counts = {lang: Counter(r for t, own in taught if own == lang for r in runs(t)) for lang in "xyz"}
+    share = Counter(lang for _, lang in taught)
+
+    def want(t):
+        if not any(c.isalpha() for c in t):
+            return "und", 0.0
+        total = {lang: math.log(share[lang] / len(taught)) + sum(
+            math.log((c[r] + 0.5) / (sum(c.values()) + 0.5 * language_id.BUCKETS)) for r in runs(t)) / 3 for lang, c in counts.items()}
+        best = max(total, key=total.get)
+        return best, 1 / sum(math.exp(v - total[best]) for v in total.values())
+
+    learned = language_id.train(documents(spark, [(i, t, lang, None, None) for i, (t, lang) in enumerate(taught)]))
+    found = language_id.with_language(documents(spark, [(i, t, None, None, None) for i, t in enumerate(asked)]), learned).collect()
+    assert len(found) == len(asked)
+    for r in found:
+        lang, score = want(asked[r["doc_id"]])
+        assert r["lang_pred"] == lang and math.isclose(r["score"], score, abs_tol=1e-5), (r, lang, score)
+
+
 def test_no_labelled_language(spark):
     learned = language_id.train(documents(spark, []))
     assert {r["lang_pred"] for r in language_id.with_language(documents(spark), learned).collect()} == {"und"}
