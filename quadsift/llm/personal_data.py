@@ -27,8 +27,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone")
-# Documents from which candidates are taken to train on, about; chosen by a hash of their id.
-SAMPLE = 60_000
 # Matches that are counted or compared together, and characters of text that are reached together.
 BLOCK = 256
 CHUNK = 1000
@@ -181,10 +179,13 @@ def _as_sql(tree: str) -> str:
     return node()
 
 
-def train(docs: DataFrame, sample: int = SAMPLE) -> SpanModel | None:
-    """Learn from the candidates of about ``sample`` documents; None if they hold no examples of both kinds."""
-    share = min(1.0, sample / max(1, docs.count()))
-    chosen = docs.where((F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)) & F.col("text").rlike("[0-9@]"))
+def train(docs: DataFrame) -> SpanModel | None:
+    """Learn from the candidates of all documents; None if they hold no examples of both kinds.
+
+    Candidates of equal features and label are one row with their number as its
+    weight, so what the trees read grows with the variety of formats.
+    """
+    chosen = docs.where(F.col("text").rlike("[0-9@]"))
     near = F.concat(*(_matches(F.col("text"), p, k) for k, p in enumerate(_STRICT)))
     rows = chosen.select("doc_id", strict_spans(F.col("text")).alias("strict"), near.alias("near"), _candidates(F.col("text")).alias("spans"))
     # Candidates that meet a strict span of their kind, and those that resemble no strict pattern.
@@ -192,16 +193,17 @@ def train(docs: DataFrame, sample: int = SAMPLE) -> SpanModel | None:
     rows = rows.selectExpr("doc_id", f"transform({right}, c -> struct(c, 1.0D AS label)) AS found", f"transform({wrong}, c -> struct(c, 0.0D AS label)) AS other") \
         .selectExpr("doc_id", "inline(concat(found, other))")
     rows = rows.selectExpr("doc_id", *(f"CAST({f} AS double) AS f{i}" for i, f in enumerate(FEATURES)), "label", "pmod(xxhash64(doc_id, 1), 4) = 0 AS held")
-    rows = VectorAssembler(inputCols=[f"f{i}" for i in range(len(FEATURES))], outputCol="features").transform(rows) \
-        .select("features", "label", "held").checkpoint()
+    names = [f"f{i}" for i in range(len(FEATURES))]
+    rows = rows.groupBy(*names, "label", "held").agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    rows = VectorAssembler(inputCols=names, outputCol="features").transform(rows).select("features", "label", "held", "weight").checkpoint()
     classes = {(r["held"], r["label"]) for r in rows.groupBy("held", "label").count().collect()}
     if len(classes) < 4:
         return None
-    fitted = GBTClassifier(maxIter=10, maxDepth=3, seed=1).fit(rows.where("NOT held"))
+    fitted = GBTClassifier(maxIter=10, maxDepth=3, seed=1, weightCol="weight").fit(rows.where("NOT held"))
     score = " + ".join(f"{w!r}D * ({_as_sql(t.toDebugString)})" for w, t in zip(map(float, fitted.treeWeights), fitted.trees))
     # Trees give few different scores, so their counts are a short table.
     held = fitted.transform(rows.where("held")).groupBy(vector_to_array("rawPrediction")[1].alias("score")).agg(
-        F.count(F.lit(1)).alias("all"), F.sum("label").alias("right")).orderBy(F.desc("score")).toPandas()
+        F.sum("weight").alias("all"), F.sum(F.col("label") * F.col("weight")).alias("right")).orderBy(F.desc("score")).toPandas()
     good = np.flatnonzero(held["right"].cumsum() / held["all"].cumsum() >= PRECISION)
     return SpanModel(score, float(held["score"][good[-1]])) if len(good) else None
 

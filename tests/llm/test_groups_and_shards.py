@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from made_rows import ODD_TEXTS, documents
+from pyspark.sql import functions as F
 
 from quadsift.llm import lattice_score, personal_data, sharding, simhash
 from quadsift.llm.byte_bpe import read_vocabulary
@@ -148,3 +149,11 @@ def test_long_texts_with_many_matches(spark):
     clean = {r["doc_id"]: r["text"] for r in personal_data.redacted(docs, None).collect()}
     assert clean[-1] == "\n".join(clean[i] for i in range(len(lines)))
     assert personal_data.redacted(docs.limit(0), None).count() == 0
+
+
+def test_personal_data_is_learned_from_all_documents(spark):
+    """The few documents with numbers are spread over a large corpus, and none of them may be missed."""
+    # Made up for the test: addresses and numbers in unusual forms.
+    text = F.expr("CASE WHEN pmod(xxhash64(id), 1000000) >= 999000 THEN concat('mail a', id, '@example.org or see 12/34/56/78/90/12/', id) ELSE 'plain' END")
+    docs = spark.range(130_000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    assert personal_data.train(docs) is not None
