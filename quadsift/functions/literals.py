@@ -41,5 +41,11 @@ def unescaped(text: str | Column) -> Column:
 
 
 def words_of(text: str | Column) -> Column:
-    """All words of a text from left to right, in lower case, accents kept."""
-    return F.transform(F.regexp_extract_all(col_of(text), F.lit(WORD_PATTERN), F.lit(0)), F.lower)
+    """All words of a text from left to right, in lower case, accents kept.
+
+    ASCII letters are lowered all at once; others word by word, as the small form
+    of some depends on where the word ends.
+    """
+    t = col_of(text)
+    words = lambda of: F.regexp_extract_all(of, F.lit(WORD_PATTERN), F.lit(0))
+    return F.when(F.octet_length(t) == F.length(t), words(F.lower(t))).otherwise(F.transform(words(t), F.lower))

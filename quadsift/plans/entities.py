@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadsift.functions.literals import literal_text
-from quadsift.functions.terms import SpoParts, graph_of, is_iri_term, is_quad, triple_of
+from quadsift.functions.terms import SpoParts, is_iri_term
 from quadsift.operators.graphs import connected_components
 from quadsift.operators.joins import keep_graphs, lookup
+from quadsift.operators.lines import split_quads
 from quadsift.operators.materialize import require_checkpoint_dir
 from quadsift.plans.links import SAME_AS_PREDICATES
 from quadsift.plans.profile import COUNTRY_PREDICATES, LOCALITY_PREDICATES, POSTAL_PREDICATES, RDF_TYPE, SCHEMA_HTTP, SCHEMA_HTTPS, VCARD, statement_parts
@@ -72,9 +73,8 @@ def merged_ntriples(lines: DataFrame) -> DataFrame:
     ``line`` gives blank nodes new labels, digests of the page and the old label, so
     labels of different pages never meet and those of one page still agree.
     """
-    pairs = lines.where(is_quad("line")).select(graph_of("line").alias("graph"), triple_of("line").alias("triple"))
     spo = SpoParts("triple")
-    pairs = pairs.where(spo.valid).distinct()
+    pairs = split_quads(lines).where(spo.valid).distinct()
     blank = spo.subject.startswith("_:") | spo.object.startswith("_:")
     local = pairs.where(blank).select("graph", "triple", F.lit(1).cast("long").alias("n_graphs"))
     shared = pairs.where(~blank).groupBy("triple").agg(F.min("graph").alias("graph"), F.count(F.lit(1)).alias("n_graphs"))

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadsift.functions.terms import SpoParts, graph_of, iri_text, is_iri_term, is_quad, link_host_of, triple_of
+from quadsift.functions.terms import iri_text, is_iri_term, link_host_of
 from quadsift.operators.graphs import connected_components, link_rank
-from quadsift.operators.lines import once_per_line_id
+from quadsift.operators.lines import once_per_line_id, split_quads, split_triples
 from quadsift.plans.sql_common import SPO_CTE, with_quads
 
 # Predicates that declare two IRIs to name the same thing.
@@ -29,14 +29,10 @@ def _objects(lines: DataFrame, prefilter=None) -> DataFrame:
     ``prefilter`` is a cheap necessary condition on ``triple`` applied before
     the triple is split, so most statements never reach the split.
     """
-    quads = lines.where(is_quad("line")).select(
-        "line_id", graph_of("line").alias("graph"), triple_of("line").alias("triple"))
+    quads = split_quads(lines, "line_id")
     if prefilter is not None:
         quads = quads.where(prefilter)
-    spo = SpoParts("triple")
-    return quads.where(spo.valid).select(
-        "line_id", "graph", spo.subject.alias("subject"), spo.predicate.alias("predicate"),
-        spo.object.alias("object"))
+    return split_triples(quads, "line_id", "graph")
 
 
 def cross_host_links(lines: DataFrame) -> DataFrame:

@@ -27,7 +27,8 @@ from quadsift.functions.terms import (
 from quadsift.operators.documents import WHOLE_TRIPLE_PATTERN, documents_of_lines, group_by_graph, legacy_piece_count, ungroup
 from quadsift.operators.hosts import count_by_graph
 from quadsift.operators.joins import split_by_keys
-from quadsift.operators.lines import once_per_line_id, render_quads, unique_quad_columns, unique_quads
+from quadsift.operators.lines import once_per_line_id, render_quads, split_triples, unique_quad_columns, unique_quads
+from quadsift.operators.lines import split_quads as split_quads_of
 from quadsift.plans.sql_common import SPO_CTE, host, with_quads
 
 RDF_TYPE = "<http://www.w3.org/1999/02/22-rdf-syntax-ns#type>"
@@ -77,12 +78,7 @@ def statement_parts(lines: DataFrame, where: Column | None = None,
     ``once=False`` copies of a line are kept, for callers that count distinct
     values anyway.
     """
-    quads = lines.where(is_quad("line")).select(
-        "line_id", graph_of("line").alias("graph"), triple_of("line").alias("triple"))
-    spo = SpoParts("triple")
-    parts = quads.where(spo.valid).select(
-        "line_id", "graph", spo.subject.alias("subject"), spo.predicate.alias("predicate"),
-        spo.object.alias("object"))
+    parts = split_triples(split_quads_of(lines, "line_id"), "line_id", "graph")
     if where is not None:
         parts = parts.where(where)
     if not once:

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quadsift.functions.literals import literal_text, unescaped, words_of
-from quadsift.functions.terms import SpoParts, graph_of, is_quad
+from quadsift.functions.terms import graph_of, is_quad
 from quadsift.operators.joins import keep_graphs, lookup
-from quadsift.operators.lines import unique_quads
+from quadsift.operators.lines import split_triples, unique_quads
 from quadsift.plans.profile import statement_parts
 
 # Folders that a stored index is dealt over, by a hash of the word.
@@ -28,8 +28,8 @@ def page_words(lines: DataFrame) -> DataFrame:
     however often it was delivered.  Words are counted where the lines are read,
     so a word that is everywhere sends one row per page and task.
     """
-    text = literal_text(SpoParts("triple").object)
-    literals = unique_quads(lines).select("graph", text.alias("text")).where("text IS NOT NULL")
+    objects = split_triples(unique_quads(lines), "graph", terms=("object",))
+    literals = objects.select("graph", literal_text("object").alias("text")).where("text IS NOT NULL")
     words = literals.select("graph", F.explode(words_of(unescaped("text"))).alias("word"))
     return words.groupBy("word", "graph").agg(F.count(F.lit(1)).alias("n_uses"))
 
