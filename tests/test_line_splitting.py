@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from quadsift.plans import entities, links, search_index
+from quadsift.plans import entities, incremental, links, search_index
 
 
 def _lines(spark, n=40, files=1):
@@ -25,3 +25,10 @@ def test_filters_on_parts_do_not_cut_the_line_again(spark):
     lines = _lines(spark)
     for df in (search_index.page_words(lines), entities.merged_ntriples(lines), links.cross_host_links(lines)):
         assert _filters(df) and not any("substring(line" in x for x in _filters(df))
+
+
+def test_loads_of_many_files_take_few_runs(spark, scratch_dir):
+    manifest = spark.range(300).selectExpr("id AS file_id", "'x' AS extractor", "timestamp_seconds(id) AS landed_at")
+    found = incremental.ingest_quad_lines(spark, f"{scratch_dir}/load", _lines(spark, 600, 300), manifest)
+    assert found.count() == 600
+    assert len(incremental.FileProgress(spark, f"{scratch_dir}/load").runs()) <= incremental.INGEST_RUNS
