@@ -8,7 +8,6 @@ and lines are not joined with terms.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -21,25 +20,33 @@ from quadsift.operators.lines import once_per_line_id
 from quadsift.plans.sql_common import france, host, place, with_quads
 
 def _with_terms(lines: DataFrame, terms: DataFrame) -> DataFrame:
-    """Lines with a graph, and all search terms as one array value ``terms``."""
-    every = terms.agg(F.collect_set(F.struct("place", "kind", "predicate", "term"))).scalar()
+    """Lines with a graph, and the texts to look for as arrays of places and texts.
+
+    ``words`` and ``codes`` mention a place, ``countries`` state its country.
+    They are put together once, so a line is only searched for them.
+    """
+    of = lambda kind, text: F.collect_set(F.when((F.col("kind") == kind) & text.isNotNull(), F.struct("place", text.alias("text"))))
+    codes = F.flatten(F.array(*(of("postal_prefix", F.concat(F.lit(m), "term")) for m in POSTAL_MARKERS)))
+    country = F.concat("predicate", F.lit(' "'), "term", F.lit('"'))
+    every = terms.agg(F.struct(of("keyword", F.col("term")).alias("words"), codes.alias("codes"), of("country", country).alias("countries"))).scalar()
     return lines.where(has_graph("line")).select("*", every.alias("terms"))
 
 
-def _places(terms: Column, test: Callable[[Column], Column]) -> Column:
-    """The places of the terms that pass ``test``, each once."""
-    return F.array_distinct(F.transform(F.filter(terms, lambda t: F.coalesce(test(t), F.lit(False))), lambda t: t["place"]))
+def _places(texts: Column, line: Column) -> Column:
+    """The places of the texts that a line holds."""
+    return F.transform(F.filter(texts, lambda t: line.contains(t["text"])), lambda t: t["place"])
 
 
 def _mentioned(terms: Column, line: Column) -> Column:
     """Places that a line mentions by keyword or postal prefix."""
-    postal = lambda t: reduce(lambda a, b: a | b, [line.contains(F.concat(F.lit(m), t["term"])) for m in POSTAL_MARKERS])
-    return _places(terms, lambda t: ((t["kind"] == "keyword") & line.contains(t["term"])) | ((t["kind"] == "postal_prefix") & postal(t)))
+    postal = reduce(lambda a, b: a | b, [line.contains(m) for m in POSTAL_MARKERS])
+    words = _places(terms["words"], line)
+    return F.array_distinct(F.when(postal, F.concat(words, _places(terms["codes"], line))).otherwise(words))
 
 
 def _stated(terms: Column, triple: Column) -> Column:
     """Places whose country a triple states."""
-    return _places(terms, lambda t: (t["kind"] == "country") & triple.contains(F.concat(t["predicate"], F.lit(' "'), t["term"], F.lit('"'))))
+    return F.array_distinct(_places(terms["countries"], triple))
 
 
 def place_graphs_by_place(lines: DataFrame, terms: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from quadsift.plans import entities, incremental, links, search_index
+from quadsift.plans import entities, incremental, links, places, search_index
 
 
 def _lines(spark, n=40, files=1):
@@ -32,3 +32,12 @@ def test_loads_of_many_files_take_few_runs(spark, scratch_dir):
     found = incremental.ingest_quad_lines(spark, f"{scratch_dir}/load", _lines(spark, 600, 300), manifest)
     assert found.count() == 600
     assert len(incremental.FileProgress(spark, f"{scratch_dir}/load").runs()) <= incremental.INGEST_RUNS
+
+
+def test_place_texts_are_put_together_once(spark):
+    terms = spark.createDataFrame([("p", "keyword", None, "Word 1"), ("p", "postal_prefix", None, "44"), ("q", "country", "<c>", "X"), ("q", "keyword", None, None)],
+                                  "place string, kind string, predicate string, term string")
+    found = places.place_graphs_by_place(_lines(spark), terms)
+    assert {r["place"] for r in found.collect()} == {"p"}
+    # Of each line only the search itself is left.
+    assert "postal_prefix" not in "".join(x for x in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Generate explode" in x)
