@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from quadsift.functions.place import has_postal_prefix, mentions_place, states_country
 from quadsift.functions.terms import SpoParts, graph_of, has_graph, is_quad, triple_of
+from quadsift.operators.lines import split_quads, split_triples
 from quadsift.operators.materialize import require_checkpoint_dir
 from quadsift.plans.places import latest_labels
 from quadsift.plans.profile import COUNTRY_PREDICATES, LOCALITY_PREDICATES, POSTAL_PREDICATES
@@ -155,10 +156,11 @@ def page_topic_clusters(lines: DataFrame, k: int = TOPICS, buckets: int = TOPIC_
     ``buckets`` slots (a pivot over known slot numbers, so no page's
     statements are gathered), L2-normalised, and clustered with k-means.
     """
-    quads = lines.where(is_quad("line")).select(graph_of("line").alias("graph"), triple_of("line").alias("t"))
-    spo = SpoParts("t")
-    preds = quads.where(spo.valid).select("graph", F.pmod(F.xxhash64(spo.predicate), F.lit(buckets)).alias("b"))
-    hist = preds.groupBy("graph").pivot("b", list(range(buckets))).count().na.fill(0)
+    require_checkpoint_dir(lines.sparkSession)
+    preds = split_triples(split_quads(lines), "graph", terms=("predicate",)) \
+        .select("graph", F.pmod(F.xxhash64("predicate"), F.lit(buckets)).alias("b"))
+    # One row per page, read by every round of the clustering and by the scoring.
+    hist = preds.groupBy("graph").pivot("b", list(range(buckets))).count().na.fill(0).checkpoint()
     cols = [str(i) for i in range(buckets)]
     assembler = VectorAssembler(inputCols=cols, outputCol="raw")
     norm = Normalizer(inputCol="raw", outputCol="features", p=2.0)

@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from quadsift.plans import entities, incremental, links, places, search_index
+from quadsift.plans import entities, incremental, learn, links, places, search_index
 
 
 def _lines(spark, n=40, files=1):
@@ -41,3 +41,9 @@ def test_place_texts_are_put_together_once(spark):
     assert {r["place"] for r in found.collect()} == {"p"}
     # Of each line only the search itself is left.
     assert "postal_prefix" not in "".join(x for x in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Generate explode" in x)
+
+
+def test_page_topics_read_the_corpus_once(spark, scratch_dir):
+    _lines(spark).write.parquet(f"{scratch_dir}/lines")
+    found = learn.page_topic_clusters(spark.read.parquet(f"{scratch_dir}/lines"), k=2)
+    assert found.count() == 35 and not found.inputFiles()
