@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadsift.functions.terms import SpoParts, graph_of, host_of, is_quad, triple_of
-from quadsift.operators.lines import unique_quad_columns
+from quadsift.functions.terms import SpoParts, graph_of, host_of, is_quad
+from quadsift.operators.lines import split_quads, unique_quad_columns
 from quadsift.plans.profile import triples_per_graph
 
 QUANTILE_LEVELS = (0.5, 0.9, 0.99, 0.999)
@@ -93,12 +93,10 @@ NEAR_DUPLICATE_MIN_SIMILARITY = 0.8
 BLANK_LABEL_PATTERN = r"_:[^ ]*"
 
 
-def page_statement_sets(lines: DataFrame) -> DataFrame:
-    """``graph``, ``s``: distinct statements of each page, blank-node labels replaced by '_:'."""
+def page_statements(lines: DataFrame) -> DataFrame:
+    """``graph``, ``s``: statements of each page, repeats included, blank-node labels replaced by '_:'."""
     norm = F.regexp_replace("triple", BLANK_LABEL_PATTERN, "_:")
-    quads = lines.where(is_quad("line")).select(graph_of("line").alias("graph"),
-                                                triple_of("line").alias("triple"))
-    return quads.select("graph", norm.alias("s")).distinct()
+    return split_quads(lines).select("graph", norm.alias("s"))
 
 
 def page_signatures(lines: DataFrame, size: int = MINHASH_SIZE) -> DataFrame:
@@ -106,12 +104,13 @@ def page_signatures(lines: DataFrame, size: int = MINHASH_SIZE) -> DataFrame:
 
     One partially aggregated ``groupBy('graph')`` of ``size`` minimums: a page
     holding a large share of the corpus is one key of a map-side combine.
+    Repeats do not change a minimum, so signatures are taken where the lines are
+    read, a row for each page and task; only hashes are moved to count the set.
     """
-    sets = page_statement_sets(lines).select("graph", F.xxhash64("s").alias("h"))
-    agg = sets.groupBy("graph").agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.min(F.xxhash64("h", F.lit(i))).alias(f"m{i}") for i in range(size)])
-    return agg.select("graph", "n", F.array(*[F.col(f"m{i}") for i in range(size)]).alias("sig"))
+    hashes = page_statements(lines).select("graph", F.xxhash64("s").alias("h"))
+    counts = hashes.distinct().groupBy("graph").agg(F.count(F.lit(1)).alias("n"))
+    least = hashes.groupBy("graph").agg(*[F.min(F.xxhash64("h", F.lit(i))).alias(f"m{i}") for i in range(size)])
+    return least.select("graph", F.array(*[F.col(f"m{i}") for i in range(size)]).alias("sig")).join(counts, "graph").select("graph", "n", "sig")
 
 
 def near_duplicate_pages(lines: DataFrame, min_similarity: float = NEAR_DUPLICATE_MIN_SIMILARITY,

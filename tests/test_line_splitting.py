@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from quadsift.plans import entities, incremental, learn, links, places, search_index
+from quadsift.plans import approx, entities, incremental, learn, links, places, search_index
 
 
 def _lines(spark, n=40, files=1):
@@ -47,3 +47,8 @@ def test_page_topics_read_the_corpus_once(spark, scratch_dir):
     _lines(spark).write.parquet(f"{scratch_dir}/lines")
     found = learn.page_topic_clusters(spark.read.parquet(f"{scratch_dir}/lines"), k=2)
     assert found.count() == 35 and not found.inputFiles()
+
+
+def test_signatures_move_no_statement_text(spark):
+    plan = approx.page_signatures(_lines(spark))._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(graph#\d+, s#", plan)
