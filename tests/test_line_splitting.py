@@ -21,8 +21,9 @@ def _filters(df) -> list[str]:
     return [x for x in plan.splitlines() if re.search(r"(^|[ +:-])Filter ", x)]
 
 
-def test_filters_on_parts_do_not_cut_the_line_again(spark):
-    lines = _lines(spark)
+def test_filters_on_parts_do_not_cut_the_line_again(spark, scratch_dir):
+    _lines(spark).write.parquet(f"{scratch_dir}/lines")
+    lines = spark.read.parquet(f"{scratch_dir}/lines")
     for df in (search_index.page_words(lines), entities.merged_ntriples(lines), links.cross_host_links(lines)):
         assert _filters(df) and not any("substring(line" in x for x in _filters(df))
 
