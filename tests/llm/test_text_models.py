@@ -76,6 +76,17 @@ def test_toxicity_of_held_out_texts(spark):
     assert all(0 <= x <= 1 for x in found.values()) and found[900] < toxicity.TOXIC
 
 
+def test_toxicity_learns_from_every_labelled_text(spark):
+    """However many texts of a class there are, and however long they are."""
+    # Made up for the test: a rude word of an invented language, in long texts only.
+    rows = [(i, "tona gorba " * 3000 if i % 400 == 0 else prose("aa", 4, i), "aa", None, None) for i in range(4000)]
+    labels = spark.createDataFrame([(i, int(i % 400 == 0)) for i in range(4000)], "doc_id long, toxic int")
+    model = toxicity.train(documents(spark, rows), labels)
+    assert math.isclose(model.share, 10 / 4000)
+    low, high = model.scores(pa.array(["tona vera lomi", "tona gorba tona gorba"]))
+    assert low < toxicity.TOXIC <= high
+
+
 def test_thresholds_rest_on_enough_texts():
     rng = np.random.default_rng(4)
     # Of the second language, two clean texts score above all of the few toxic ones.
