@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadsift.functions.literals import literal_text
-from quadsift.functions.terms import SpoParts, is_iri_term
+from quadsift.functions.terms import is_iri_term
 from quadsift.operators.graphs import connected_components
 from quadsift.operators.joins import keep_graphs, lookup
-from quadsift.operators.lines import split_quads
+from quadsift.operators.lines import split_quads, split_triples
 from quadsift.operators.materialize import require_checkpoint_dir
 from quadsift.plans.links import SAME_AS_PREDICATES
 from quadsift.plans.profile import COUNTRY_PREDICATES, LOCALITY_PREDICATES, POSTAL_PREDICATES, RDF_TYPE, SCHEMA_HTTP, SCHEMA_HTTPS, VCARD, statement_parts
@@ -72,11 +72,11 @@ def merged_ntriples(lines: DataFrame) -> DataFrame:
     belong to their page.  ``graph`` is the smallest page that makes the statement.
     ``line`` gives blank nodes new labels, digests of the page and the old label, so
     labels of different pages never meet and those of one page still agree.
+    Terms are cut once from each distinct statement, so both kinds come from one pass over the corpus.
     """
-    spo = SpoParts("triple")
-    pairs = split_quads(lines).where(spo.valid).distinct()
-    blank = spo.subject.startswith("_:") | spo.object.startswith("_:")
-    local = pairs.where(blank).select("graph", "triple", F.lit(1).cast("long").alias("n_graphs"))
+    pairs = split_triples(split_quads(lines).distinct(), "graph", "triple")
+    subject, predicate, obj = F.col("subject"), F.col("predicate"), F.col("object")
+    blank = subject.startswith("_:") | obj.startswith("_:")
     shared = pairs.where(~blank).groupBy("triple").agg(F.min("graph").alias("graph"), F.count(F.lit(1)).alias("n_graphs"))
 
     def renamed(term: Column) -> Column:
@@ -84,8 +84,9 @@ def merged_ntriples(lines: DataFrame) -> DataFrame:
         key = F.sha2(F.concat_ws(":", F.length("graph").cast("string"), "graph", label), 256)
         return F.when(term.startswith("_:"), F.concat(F.lit("_:b"), F.left(key, F.lit(32)), F.substring(term, F.length(label) + 1, F.length(term)))).otherwise(term)
 
-    line = F.concat(renamed(spo.subject), F.lit(" "), spo.predicate, F.lit(" "), renamed(spo.object), F.lit(" ."))
-    return local.select("graph", "triple", "n_graphs", line.alias("line")).union(
+    line = F.concat(renamed(subject), F.lit(" "), predicate, F.lit(" "), renamed(obj), F.lit(" ."))
+    local = pairs.where(blank).select("graph", "triple", F.lit(1).cast("long").alias("n_graphs"), line.alias("line"))
+    return local.union(
         shared.select("graph", "triple", "n_graphs", F.concat("triple", F.lit(" .")).alias("line")))
 
 

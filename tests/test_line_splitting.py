@@ -53,3 +53,11 @@ def test_page_topics_read_the_corpus_once(spark, scratch_dir):
 def test_signatures_move_no_statement_text(spark):
     plan = approx.page_signatures(_lines(spark))._jdf.queryExecution().executedPlan().toString()
     assert not re.search(r"hashpartitioning\(graph#\d+, s#", plan)
+
+
+def test_merged_statements_read_the_corpus_once(spark, scratch_dir):
+    _lines(spark).write.parquet(f"{scratch_dir}/lines")
+    found = entities.merged_ntriples(spark.read.parquet(f"{scratch_dir}/lines"))
+    assert len(found.collect()) == 40
+    # Statements with blank nodes and those without come from the same shuffle.
+    assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()
