@@ -56,7 +56,9 @@ def fused_entities(lines: DataFrame) -> DataFrame:
     objects that are blank nodes, as they mean nothing off their page.
     """
     parts = statement_parts(lines, once=False).withColumn("node", _node("subject")).where("node IS NOT NULL")
-    same = parts.where(F.col("predicate").isin(*SAME_AS_PREDICATES)).select(F.col("node").alias("src"), _node("object").alias("dst"))
+    # Few lines hold such a predicate; only they are cut for the links.
+    same = statement_parts(lines.where(F.col("line").contains("sameAs>")), where=F.col("predicate").isin(*SAME_AS_PREDICATES), once=False) \
+        .select(_node("subject").alias("src"), _node("object").alias("dst")).where("src IS NOT NULL")
     groups = connected_components(same.where("dst IS NOT NULL").distinct()).select("node", F.col("component").alias("entity"))
     facts = parts.where(~F.col("predicate").isin(*SAME_AS_PREDICATES) & ~F.col("object").startswith("_:")).select("node", "graph", "predicate", "object")
     # Names outside all groups stand for themselves.

@@ -6,6 +6,10 @@ import re
 
 from pyspark.sql import functions as F
 
+from quadsift.functions.literals import literal_text
+from quadsift.functions.terms import SPO_PATTERN, graph_of, triple_of
+from quadsift.operators.graphs import connected_components
+from quadsift.operators.lines import split_quads, split_triples
 from quadsift.plans import approx, entities, incremental, learn, links, places, search_index
 
 
@@ -61,3 +65,21 @@ def test_merged_statements_read_the_corpus_once(spark, scratch_dir):
     assert len(found.collect()) == 40
     # Statements with blank nodes and those without come from the same shuffle.
     assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_fast_cuts_follow_the_pattern(spark):
+    # Made-up lines: letters of several bytes at every place where a text is cut, and missing parts.
+    triples = ['<é> <ü> "ö"', "_:é <ü> <😀>", " <p> x", "<a b> <c d> ", "<a> <b>", "<a>  <b> c", "<a <b> c", "é", "", "<a> <b c", "a <b>c <d> e", '<a> <b> "x\n> <y> z"', ">", "<", "< > < >  "]
+    texts = [t + gap + g for t in triples for gap in ("", " ", "é", "😀", "  ") for g in ("<http://é/>   .", "<> .\r", "<é", "é> ", " ", ">")]
+    lines = spark.createDataFrame([*((t,) for t in texts), (None,)], "line string")
+    quads = lines.select("line", graph_of("line").alias("graph"), triple_of("line").alias("triple")).where("triple IS NOT NULL")
+    assert sorted(split_quads(lines, "line").collect()) == sorted(quads.collect())
+    terms = quads.where(F.col("triple").rlike(SPO_PATTERN)).select("line", *(F.regexp_extract("triple", SPO_PATTERN, i).alias(c) for i, c in ((1, "subject"), (2, "predicate"), (3, "object"))))
+    assert sorted(split_triples(quads, "line").collect()) == sorted(terms.collect()) != []
+
+
+def test_queries_do_not_search_terms_with_patterns(spark, scratch_dir):
+    _lines(spark).write.parquet(f"{scratch_dir}/lines")
+    for query in (entities.entity_records, entities.fused_entities, entities.match_graph_pattern):
+        plan = query(spark.read.parquet(f"{scratch_dir}/lines"))._jdf.queryExecution().optimizedPlan().toString()
+        assert "regexp_extract" not in plan and "RLIKE" not in plan
