@@ -119,8 +119,10 @@ def place_directory(lines: DataFrame, keyword: str = "Nantes", prefix: str = "44
         | (F.col("predicate").isin(*POSTAL_PREDICATES) & F.col("object").startswith('"' + prefix))
     told = [p for own in DIRECTORY_FIELDS.values() for p in own]
     require_checkpoint_dir(lines.sparkSession)
-    places = statement_parts(lines, where=in_place, keep=("graph", "subject"), once=False).distinct().checkpoint()
-    parts = keep_graphs(statement_parts(lines, where=F.col("predicate").isin(*ADDRESS_LINKS, *told), once=False), places)
+    # Most lines hold neither text and need not be cut to find the addresses.
+    hit = lines.where(F.col("line").contains(keyword) | F.col("line").contains('"' + prefix))
+    places = statement_parts(hit, where=in_place, keep=("graph", "subject"), once=False).distinct().checkpoint()
+    parts = keep_graphs(statement_parts(lines, where=F.col("predicate").isin(*ADDRESS_LINKS, *told), once=False), places).checkpoint()
     pointing = parts.where(F.col("predicate").isin(*ADDRESS_LINKS)).select("graph", "subject", F.col("object").alias("address")) \
         .join(places.withColumnRenamed("subject", "address"), ["graph", "address"], "left_semi")
     # An address and a told value are rows of one kind, so a single grouping gathers both.

@@ -83,3 +83,8 @@ def test_queries_do_not_search_terms_with_patterns(spark, scratch_dir):
     for query in (entities.entity_records, entities.fused_entities, entities.match_graph_pattern):
         plan = query(spark.read.parquet(f"{scratch_dir}/lines"))._jdf.queryExecution().optimizedPlan().toString()
         assert "regexp_extract" not in plan and "RLIKE" not in plan
+
+
+def test_the_directory_keeps_its_rows_for_both_uses(spark, scratch_dir):
+    _lines(spark).write.parquet(f"{scratch_dir}/lines")
+    assert not entities.place_directory(spark.read.parquet(f"{scratch_dir}/lines")).inputFiles()
