@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quadsift.functions.terms import iri_text, is_iri_term, link_host_of
 from quadsift.operators.graphs import connected_components, link_rank
-from quadsift.operators.lines import once_per_line_id, split_quads, split_triples
+from quadsift.operators.lines import once_per_line_id, settled, split_quads, split_triples
 from quadsift.plans.sql_common import SPO_CTE, with_quads
 
 # Predicates that declare two IRIs to name the same thing.
@@ -38,10 +38,10 @@ def _objects(lines: DataFrame, prefilter=None) -> DataFrame:
 def cross_host_links(lines: DataFrame) -> DataFrame:
     """``source_host``, ``target_host``, ``n_links``: statements linking one site to another."""
     # An IRI object ends the triple with '>'.
-    linked = _objects(lines, F.col("triple").endswith(">")).where(is_iri_term("object")).select(
+    linked = settled(_objects(lines, F.col("triple").endswith(">")).where(is_iri_term("object")).select(
         "line_id",
         link_host_of("graph").alias("source_host"),
-        link_host_of(iri_text("object")).alias("target_host"))
+        link_host_of(iri_text("object")).alias("target_host")), "source_host", "target_host")
     edges = linked.where((F.col("source_host") != "") & (F.col("target_host") != "")
                          & (F.col("source_host") != F.col("target_host")))
     return once_per_line_id(edges).groupBy("source_host", "target_host").agg(

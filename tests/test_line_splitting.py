@@ -88,3 +88,9 @@ def test_queries_do_not_search_terms_with_patterns(spark, scratch_dir):
 def test_the_directory_keeps_its_rows_for_both_uses(spark, scratch_dir):
     _lines(spark).write.parquet(f"{scratch_dir}/lines")
     assert not entities.place_directory(spark.read.parquet(f"{scratch_dir}/lines")).inputFiles()
+
+
+def test_filters_on_linked_sites_do_not_search_them_again(spark, scratch_dir):
+    _lines(spark).write.parquet(f"{scratch_dir}/lines")
+    found = _filters(links.cross_host_links(spark.read.parquet(f"{scratch_dir}/lines")))
+    assert found and not any("regexp_extract" in x for x in found)
