@@ -26,8 +26,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     label changes; every round's labels are written to the checkpoint folder.
     """
     require_checkpoint_dir(edges.sparkSession)
-    pairs = edges.select("src", "dst")
-    adj = pairs.union(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint()
+    # Both directions of an edge come from one row, so the edges are worked out once.
+    both = F.inline(F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))))
+    adj = edges.select(both).distinct().checkpoint()
     labels = adj.groupBy(F.col("src").alias("node")).agg(F.least("src", F.min("dst")).alias("label")) \
         .withColumn("changed", F.lit(True)).checkpoint()
     while labels.where("changed").limit(1).count():

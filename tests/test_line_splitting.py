@@ -94,3 +94,15 @@ def test_filters_on_linked_sites_do_not_search_them_again(spark, scratch_dir):
     _lines(spark).write.parquet(f"{scratch_dir}/lines")
     found = _filters(links.cross_host_links(spark.read.parquet(f"{scratch_dir}/lines")))
     assert found and not any("regexp_extract" in x for x in found)
+
+
+def test_edges_are_worked_out_once_for_both_directions(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(node):
+        seen.add(1)
+        return node
+
+    edges = spark.range(20).select(F.udf(counted)(F.col("id").cast("string")).alias("src"), F.lit("a").alias("dst"))
+    assert connected_components(edges).count() == 21
+    assert seen.value == 20
