@@ -106,3 +106,8 @@ def test_edges_are_worked_out_once_for_both_directions(spark):
     edges = spark.range(20).select(F.udf(counted)(F.col("id").cast("string")).alias("src"), F.lit("a").alias("dst"))
     assert connected_components(edges).count() == 21
     assert seen.value == 20
+
+
+def test_the_index_moves_only_repeated_lines_by_id(spark):
+    plan = incremental.documents_delta(_lines(spark))._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" in plan
