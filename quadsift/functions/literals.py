@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quadsift.functions.terms import col_of
+from quadsift.functions.terms import after_bytes, col_of, first_bytes
 
 # Escapes of N-Quads that stand for one character each, by the letter after the backslash.
 ESCAPES = {"t": "\t", "b": "\b", "n": "\n", "r": "\r", "f": "\f", '"': '"', "'": "'", "\\": "\\"}
@@ -22,7 +22,8 @@ WORD_PATTERN = r"[\p{L}\p{M}\p{N}]++"
 def literal_text(term: str | Column) -> Column:
     """What lies between the first and last quote of a literal, as written; NULL for other terms."""
     t = col_of(term)
-    return F.when(t.like('"%"%'), F.regexp_extract(t, r'(?s)^"(.*)"', 1))
+    last = F.octet_length(t) - F.octet_length(F.substring_index(t, '"', -1)) - F.lit(1)
+    return F.when(t.startswith('"') & (last >= 1), first_bytes(after_bytes(t, F.lit(1)), last - F.lit(1)))
 
 
 def unescaped(text: str | Column) -> Column:

@@ -12,15 +12,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quadsift.functions.literals import literal_text, unescaped, words_of
-from quadsift.functions.terms import graph_of, is_quad
 from quadsift.operators.joins import keep_graphs, lookup
-from quadsift.operators.lines import split_triples, unique_quads
+from quadsift.operators.lines import settled, split_quads, split_triples, unique_quads
 from quadsift.plans.profile import statement_parts
 
 # Folders that a stored index is dealt over, by a hash of the word.
 FOLDERS = 64
 
 
+def _literals(objects: DataFrame) -> DataFrame:
+    """``graph``, ``text``: the decoded text of each literal, worked out once however often the search for words mentions it."""
+    written = settled(objects.select("graph", literal_text("object").alias("text")), "text").where("text IS NOT NULL")
+    return settled(written.select("graph", unescaped("text").alias("text")), "text")
+
+
 def page_words(lines: DataFrame) -> DataFrame:
     """``word``, ``graph``, ``n_uses``: how often each word occurs in the literals of a page.
 
@@ -29,8 +34,7 @@ def page_words(lines: DataFrame) -> DataFrame:
     so a word that is everywhere sends one row per page and task.
     """
     objects = split_triples(unique_quads(lines), "graph", terms=("object",))
-    literals = objects.select("graph", literal_text("object").alias("text")).where("text IS NOT NULL")
-    words = literals.select("graph", F.explode(words_of(unescaped("text"))).alias("word"))
+    words = _literals(objects).select("graph", F.explode(words_of("text")).alias("word"))
     return words.groupBy("word", "graph").agg(F.count(F.lit(1)).alias("n_uses"))
 
 
@@ -75,10 +79,9 @@ def suggested_keywords(lines: DataFrame, labels: DataFrame) -> DataFrame:
     """
     newest = Window.partitionBy("graph").orderBy(F.desc("labeled_at"), F.desc("label_id"))
     known = labels.withColumn("at", F.row_number().over(newest)).where("at = 1").select("graph", (F.col("about_place") == 1).alias("about"))
-    graphs = lines.where(is_quad("line")).select(graph_of("line").alias("graph"))
-    wanted = keep_graphs(graphs, known.where("about")).distinct().count()
-    words = F.explode(F.array_distinct(words_of(unescaped(literal_text("object"))))).alias("word")
-    used = statement_parts(lines, keep=("graph", "object"), once=False).select("graph", words).distinct()
+    wanted = keep_graphs(split_quads(lines).select("graph"), known.where("about")).distinct().count()
+    literals = _literals(statement_parts(lines, keep=("graph", "object"), once=False))
+    used = literals.select("graph", F.explode(F.array_distinct(words_of("text"))).alias("word")).distinct()
     return lookup(used, known, "graph", how="left").groupBy("word").agg(
         F.count(F.lit(1)).alias("n_graphs"), F.count("about").alias("n_labeled"), F.count(F.when(F.col("about"), 1)).alias("n_about")) \
         .where("n_about > 0").withColumn("f1", 2 * F.col("n_about") / (F.col("n_labeled") + wanted))

@@ -78,6 +78,19 @@ def test_fast_cuts_follow_the_pattern(spark):
     assert sorted(split_triples(quads, "line").collect()) == sorted(terms.collect()) != []
 
 
+def test_literal_text_lies_between_the_outer_quotes(spark):
+    # Made-up terms.
+    terms = ['"a"', '""', '"', '"é"@fr', '"a"b"c"^^<x>', 'a"b"', "<a>", "", '"é\n😀"', '"""', None]
+    rows = spark.createDataFrame([(t,) for t in terms], "t string").select(literal_text("t")).collect()
+    assert [r[0] for r in rows] == ["a", "", None, "é", 'a"b"c', None, None, None, "é\n😀", '"', None]
+
+
+def test_literals_are_decoded_once_for_their_words(spark, scratch_dir):
+    _lines(spark).write.parquet(f"{scratch_dir}/lines")
+    plan = search_index.page_words(spark.read.parquet(f"{scratch_dir}/lines"))._jdf.queryExecution().optimizedPlan().toString()
+    assert not any("transform" in x and "startswith" in x.lower() for x in plan.splitlines() if "Generate explode" in x)
+
+
 def test_queries_do_not_search_terms_with_patterns(spark, scratch_dir):
     _lines(spark).write.parquet(f"{scratch_dir}/lines")
     for query in (entities.entity_records, entities.fused_entities, entities.match_graph_pattern):
