@@ -88,6 +88,17 @@ def test_sequence_file_round_trip(spark, scratch_dir):
         files.write_sequence_file(docs, out)
 
 
+def test_sequence_file_needs_no_python_workers(spark, scratch_dir, monkeypatch):
+    rows = [("http://one.example/é", '_:x <p> "кафе"'), ("http://two.example/", "")]
+    docs = spark.createDataFrame(rows, "graph string, body string").checkpoint()
+    # A worker that cannot start fails every task that would pass a document through Python.
+    monkeypatch.setattr(spark.sparkContext, "pythonExec", "/no/such/python")
+    files.write_sequence_file(docs, os.path.join(scratch_dir, "docs"))
+    assert sorted(map(tuple, files.read_sequence_file(spark, os.path.join(scratch_dir, "docs")).collect())) == rows
+    files.write_sequence_file(docs.where("false"), os.path.join(scratch_dir, "none"))
+    assert files.read_sequence_file(spark, os.path.join(scratch_dir, "none")).collect() == []
+
+
 def test_numbered_lines_across_many_splits(spark, scratch_dir):
     # Made-up text files, read in small splits so each file spans many tasks.
     expected = {}
