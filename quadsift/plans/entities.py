@@ -158,14 +158,15 @@ def entity_descriptions(lines: DataFrame) -> DataFrame:
 
     Parts are the blank nodes that a thing's statements lead to, and theirs in turn; ``depth`` is the
     fewest steps to them.  Roots are all things that no other one leads to, everything with a name of its own,
-    and the members of circles that are reached from neither.  Each round of the search goes a step down
-    from all things at once and is stored, so there are as many rounds as parts are nested.
+    and the members of circles that are reached from neither.  The search follows only the statements that
+    lead on, which are few.  Each round goes a step down from all things at once and is stored, so there are as
+    many rounds as parts are nested.  The corpus is then read once for what is told, and its statements are
+    moved once: what the search did not find is a root.
     """
     require_checkpoint_dir(lines.sparkSession)
-    parts = statement_parts(lines, once=False).distinct().checkpoint()
-    subjects = parts.select("graph", F.col("subject").alias("node")).distinct().checkpoint()
-    steps = parts.where(F.col("object").startswith("_:")).select("graph", F.col("subject").alias("node"), F.col("object").alias("to")).distinct() \
-        .join(subjects.withColumnRenamed("node", "to"), ["graph", "to"], "left_semi").checkpoint()
+    leading = lines.where(F.col("line").contains("> _:"))
+    steps = statement_parts(leading, where=F.col("object").startswith("_:") & (F.col("subject") != F.col("object")), once=False) \
+        .select("graph", F.col("subject").alias("node"), F.col("object").alias("to")).distinct().checkpoint()
 
     def reached(roots: DataFrame) -> DataFrame:
         new, depth = roots.select("graph", F.col("node").alias("root"), "node", F.lit(0).cast("long").alias("depth")).checkpoint(), 0
@@ -177,11 +178,13 @@ def entity_descriptions(lines: DataFrame) -> DataFrame:
             found = found.union(new)
         return found
 
-    led_to = steps.where("node <> to").select("graph", F.col("to").alias("node"))
-    first = subjects.where(~F.col("node").startswith("_:")).union(subjects.where(F.col("node").startswith("_:")).join(led_to, ["graph", "node"], "left_anti"))
-    found = reached(first)
-    found = found.union(reached(subjects.join(found, ["graph", "node"], "left_anti")))
-    return parts.join(found.withColumnRenamed("node", "subject"), ["graph", "subject"]).select("graph", "root", "subject", "predicate", "object", "depth")
+    led_to = steps.select("graph", F.col("to").alias("node")).distinct()
+    below = reached(steps.select("graph", "node").distinct().join(led_to, ["graph", "node"], "left_anti")).where("depth > 0")
+    below = below.union(reached(led_to.join(below, ["graph", "node"], "left_anti")))
+    # Dealt out by subject, copies meet and the search's results are joined without moving the statements again.
+    told = statement_parts(lines, once=False).repartition("graph", "subject").distinct()
+    return told.join(below.withColumnRenamed("node", "subject"), ["graph", "subject"], "left").select(
+        "graph", F.coalesce("root", "subject").alias("root"), "subject", "predicate", "object", F.coalesce("depth", F.lit(0).cast("long")).alias("depth"))
 
 
 # What starts when and in which town: events with their date and the town of their venue.

@@ -124,3 +124,11 @@ def test_edges_are_worked_out_once_for_both_directions(spark):
 def test_the_index_moves_only_repeated_lines_by_id(spark):
     plan = incremental.documents_delta(_lines(spark))._jdf.queryExecution().optimizedPlan().toString()
     assert "LeftAnti" in plan
+
+
+def test_descriptions_move_the_statements_once(spark, scratch_dir):
+    _lines(spark).write.parquet(f"{scratch_dir}/lines")
+    found = entities.entity_descriptions(spark.read.parquet(f"{scratch_dir}/lines"))
+    # They come straight from the corpus, not from a stored copy, and by subject only.
+    assert found.inputFiles() and found.count() == 40
+    assert not re.search(r"hashpartitioning\(graph#\d+, subject#\d+, predicate#", found._jdf.queryExecution().executedPlan().toString())
