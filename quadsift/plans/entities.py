@@ -202,7 +202,8 @@ def match_graph_pattern(lines: DataFrame, pattern: Sequence[tuple[str, str, str]
     A pattern is a list of (subject, predicate, object); terms that start with ``?`` are
     variables and stand for one term throughout, others match exact text.  The
     statements that any part can match are stored once; parts are then joined by page and
-    shared variables, those that share one first.
+    shared variables, those that share one first.  Only lines that hold all the exact texts of
+    some part are cut into terms.
     """
     require_checkpoint_dir(lines.sparkSession)
     places = ("subject", "predicate", "object")
@@ -213,9 +214,13 @@ def match_graph_pattern(lines: DataFrame, pattern: Sequence[tuple[str, str, str]
         again = [F.col(a) == F.col(b) for (a, x), (b, y) in combinations(zip(places, part), 2) if variable(x) and x == y]
         return reduce(Column.__and__, [*fixed, *again], F.lit(True))
 
+    def held(part: tuple[str, str, str]) -> Column:
+        return reduce(Column.__and__, [F.col("line").contains(F.lit(t)) for t in part if not variable(t)], F.lit(True))
+
     if not pattern:
         raise ValueError("the pattern has no part")
-    stored = statement_parts(lines, where=reduce(Column.__or__, map(matches, pattern)), once=False).distinct().checkpoint()
+    likely = lines.where(reduce(Column.__or__, map(held, pattern)))
+    stored = statement_parts(likely, where=reduce(Column.__or__, map(matches, pattern)), once=False).distinct().checkpoint()
 
     def read(part: tuple[str, str, str]) -> DataFrame:
         names = {t: c for c, t in zip(places, part) if variable(t)}

@@ -132,3 +132,13 @@ def test_descriptions_move_the_statements_once(spark, scratch_dir):
     # They come straight from the corpus, not from a stored copy, and by subject only.
     assert found.inputFiles() and found.count() == 40
     assert not re.search(r"hashpartitioning\(graph#\d+, subject#\d+, predicate#", found._jdf.queryExecution().executedPlan().toString())
+
+
+def test_patterns_cut_only_lines_that_hold_their_texts(spark, monkeypatch):
+    cut, parts = [], entities.statement_parts
+    monkeypatch.setattr(entities, "statement_parts", lambda lines, **how: cut.append(lines.count()) or parts(lines, **how))
+    name = "<http://schema.org/name>"
+    assert entities.match_graph_pattern(_lines(spark), [("?x", name, '"Word 7"')]).count() == 1
+    assert entities.match_graph_pattern(_lines(spark), [("?x", name, '"Word 7"'), ("_:a7", "?how", "?what")]).count() == 1
+    assert entities.match_graph_pattern(_lines(spark), [("?x", "?how", "?what")]).count() == 40
+    assert cut == [1, 1, 40]
