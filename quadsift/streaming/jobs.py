@@ -243,26 +243,32 @@ def start_hourly_quads(lines: DataFrame, manifest: DataFrame, dirs: StreamDirs,
     order, so the watermark trails the latest publication time by that window
     and ``max_delay_hours``: no on-time line is dropped, and the
     deduplication and window state stay bounded.
+
+    Only counting statements needs each line once.  Pages are the same with
+    copies, so they are gathered where the lines are read, and the lines are
+    moved without their text.  A row of the output counts the statements of a
+    file (no ``graph``) or names a page (no ``file_id``).
     """
     files = manifest.select("file_id", "published_at", "landed_at")
     on_time = (F.unix_micros("landed_at") - F.unix_micros("published_at")) <= F.lit(max_delay_hours * 3600 * 10**6)
-    timed = lines.join(files, "file_id").where(on_time) \
-        .withWatermark("published_at", f"{24 * release_days + max_delay_hours} hours")
-    unique = timed.dropDuplicates(["line_id", "published_at"]).where(is_quad("line"))
-    per_key = unique.groupBy(F.window("published_at", "1 hour").alias("w"), "file_id",
-                             graph_of("line").alias("graph")).agg(F.count(F.lit(1)).alias("n"))
-    out = per_key.select(F.col("w.start").alias("window_start"), "file_id", "graph", "n")
+    # Whole hours as event time, and one more hour of delay: both kinds of rows are late at the same moment.
+    timed = lines.join(files, "file_id").where(on_time & is_quad("line")) \
+        .withColumn("window_start", F.window("published_at", "1 hour").start) \
+        .withWatermark("window_start", f"{24 * release_days + max_delay_hours + 1} hours")
+    counted = timed.select("window_start", "file_id", "line_id").dropDuplicates(["line_id", "window_start"]) \
+        .select("window_start", "file_id", F.lit(None).cast("string").alias("graph"), "line_id")
+    pages = timed.select("window_start", F.lit(None).cast("bigint").alias("file_id"), graph_of("line").alias("graph"),
+                         F.lit(None).cast("bigint").alias("line_id"))
+    out = counted.union(pages).groupBy("window_start", "file_id", "graph").agg(F.count("line_id").alias("n"))
     log = UpsertLog(dirs.output, ["window_start", "file_id", "graph"])
     return _writer(out, dirs, "update", once).foreachBatch(log.foreach_batch()).start()
 
 
 def hourly_quads_table(spark: SparkSession, dirs: StreamDirs) -> DataFrame:
     state = UpsertLog(dirs.output, ["window_start", "file_id", "graph"]).current(spark, HOURLY_STATE_SCHEMA)
-    per_file = state.groupBy("window_start", "file_id").agg(F.sum("n").alias("n"))
-    files = per_file.groupBy("window_start").agg(
+    files = state.where("graph IS NULL").groupBy("window_start").agg(
         F.count(F.lit(1)).alias("n_files"), F.sum("n").cast("bigint").alias("n_quads"))
-    graphs = state.select("window_start", "graph").distinct().groupBy("window_start").agg(
-        F.count(F.lit(1)).alias("n_graphs"))
+    graphs = state.where("graph IS NOT NULL").groupBy("window_start").agg(F.count(F.lit(1)).alias("n_graphs"))
     return files.join(graphs, "window_start").select("window_start", "n_files", "n_quads", "n_graphs")
 
 

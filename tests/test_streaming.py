@@ -112,6 +112,33 @@ def test_hourly_stream_drops_files_that_land_too_late(spark, scratch_dir):
     assert [r.file_id for r in late_dump_files(manifest).collect()] == [2]
 
 
+def _moved_columns(plan) -> list[set[str]]:
+    """The columns that each exchange of a physical plan moves."""
+    children = [plan.children().apply(i) for i in range(plan.children().size())]
+    own = [{plan.output().apply(i).name() for i in range(plan.output().size())}] if plan.nodeName() == "Exchange" else []
+    return own + [columns for child in children for columns in _moved_columns(child)]
+
+
+def test_hourly_stream_moves_lines_without_their_text(spark, scratch_dir):
+    """Made-up lines in two batches: copies in one batch and in the next, a page in two files, lines that are no statements."""
+    from datetime import datetime, timedelta
+
+    published = datetime(2016, 10, 1, 10, 30)
+    manifest = spark.createDataFrame([(i, published + timedelta(minutes=m), published + timedelta(hours=2)) for i, m in ((1, 0), (2, 20), (3, 40), (4, 45))],
+                                     "file_id bigint, published_at timestamp, landed_at timestamp")
+    batches = [[(1, 1, 1, '_:a <p> "1" <a>   .'), (1, 1, 1, '_:a <p> "1" <a>   .'), (2, 1, 2, '_:a <p> "1" <a>   .'), (3, 4, 1, "broken"), (4, 9, 1, '_:a <p> "1" <z>   .')],
+               [(1, 1, 1, '_:a <p> "1" <a>   .'), (5, 2, 1, '_:b <p> "2" <a>   .'), (6, 2, 2, '_:b <p> "2" <>   .'), (7, 3, 1, '_:b <p> "2" <a>   .'), (8, 3, 2, "<a> .")]]
+    dirs = S.StreamDirs(f"{scratch_dir}/stream")
+    for rows in batches:
+        spark.createDataFrame(rows, S.LINE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/landing")
+        query = S.start_hourly_quads(S.read_line_stream(spark, f"{scratch_dir}/landing"), manifest, dirs, once=True)
+        S._run(query)
+    hour = datetime(2016, 10, 1, 10)
+    assert sorted(map(tuple, S.hourly_quads_table(spark, dirs).collect())) == [(hour, 2, 4, 2), (hour + timedelta(hours=1), 1, 1, 1)]
+    moved = _moved_columns(query._jsq.streamingQuery().lastExecution().executedPlan())
+    assert moved and not any("line" in columns or {"line_id", "graph"} <= columns for columns in moved), moved
+
+
 def test_earlier_statements_follow_once_their_page_qualifies(spark, scratch_dir):
     """Made-up statements in four batches: each is emitted once, as soon as its page has both facts."""
     france, place = '_:a <http://www.w3.org/2006/vcard/ns#country-name> "France"', '_:a <p> "Nantes"'
