page_search_index: spread literals over more tasks before their words are gathered

Symptom: over larger tables the word index spilled to disk while it counted words.
Evidence: with 16.1 million lines (554 MB, 128 MB splits, local run with 6 cores and a heap of 5.4 GB) the tasks that read the lines spilled 1280 MB. Each gathered all pairs of word and page of its file split, about 8 million, in up to 1047 MB.
Fix: literals, which are much smaller than those pairs, are dealt out in blocks of neighbouring lines over all shuffle partitions first. A task then counts the words of few pages, and a very large page is spread over many tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1363 -> 1210 s, shuffle 4.81 -> 4.92 GB, spill 1.52 -> 0.00 GB, read 2.66 -> 2.66 GB, longest task 52 -> 13 s, peak JVM execution memory of a task 711 -> 336 MB; at 6 GB of input CPU 6848 -> 6481 s, shuffle 29.62 -> 30.27 GB, spill 11.47 -> 0.00 GB, read 15.83 -> 15.83 GB, longest task 97 -> 19 s, peak JVM execution memory of a task 1203 -> 671 MB; with hot keys, at 1 GB of input CPU 1437 -> 1428 s, shuffle 4.81 -> 4.92 GB, spill 1.52 -> 0.00 GB, read 2.66 -> 2.66 GB, longest task 63 -> 14 s, peak JVM execution memory of a task 711 -> 336 MB.

@@ -19,6 +19,21 @@ from quadsift.plans.profile import statement_parts
 # Folders that a stored index is dealt over, by a hash of the word.
 FOLDERS = 64
 
+# So many neighbouring lines stay together when literals are dealt out, as they mostly come from the same pages.
+LINES_TOGETHER = 1000
+
+
+def _dealt_out(objects: DataFrame) -> DataFrame:
+    """``graph``, ``object`` of the literals, spread evenly over as many tasks as any shuffle has.
+
+    A literal is much smaller than its words with the name of the page beside each. So literals
+    are spread before their words are gathered: a task then holds the words of few pages, where
+    those of a whole file split may not fit in its memory.
+    """
+    tasks = int(objects.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    literals = objects.where(F.col("object").startswith('"')).select("graph", "object", F.expr(f"line_id div {LINES_TOGETHER}").alias("block"))
+    return literals.repartition(tasks, "block").select("graph", "object")
+
 
 def _literals(objects: DataFrame) -> DataFrame:
     """``graph``, ``text``: the decoded text of each literal, worked out once however often the search for words mentions it."""
@@ -30,11 +45,11 @@ def page_words(lines: DataFrame) -> DataFrame:
     """``word``, ``graph``, ``n_uses``: how often each word occurs in the literals of a page.
 
     Escapes are decoded first; words are in lower case.  A line counts once,
-    however often it was delivered.  Words are counted where the lines are read,
+    however often it was delivered.  Words are counted before they are moved,
     so a word that is everywhere sends one row per page and task.
     """
-    objects = split_triples(unique_quads(lines), "graph", terms=("object",))
-    words = _literals(objects).select("graph", F.explode(words_of("text")).alias("word"))
+    objects = split_triples(unique_quads(lines), "line_id", "graph", terms=("object",))
+    words = _literals(_dealt_out(objects)).select("graph", F.explode(words_of("text")).alias("word"))
     return words.groupBy("word", "graph").agg(F.count(F.lit(1)).alias("n_uses"))
 
 

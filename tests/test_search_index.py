@@ -47,6 +47,22 @@ def test_words(spark):
     assert [r["w"] for r in rows] == [["l", "été", "nantes", "44000", "кафе", "ét市場", "x"], [], None]
 
 
+def _gathered_in_small_parts(words) -> bool:
+    """Whether literals are spread over all tasks of a shuffle before they are taken apart into words."""
+    plan = words._jdf.queryExecution().executedPlan().toString()
+    tasks = words.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    above, _, below = plan.partition("Generate explode(")
+    return bool(below) and bool(regex.search(rf"Exchange hashpartitioning\(block#\d+L, {tasks}\)", below)) and "hashpartitioning(block" not in above
+
+
+def test_words_are_gathered_in_small_parts(spark):
+    # Made-up statements: neighbours and lines far apart on one page, a copy, an empty text, a term that is no literal.
+    rows = [(i, f"_:a <p> {o} <{g}>   .") for i, o, g in ((1, '"Thé vert"', "a"), (2, '"thé"', "a"), (5_000, '"THÉ"@fr', "a"), (2**62, '"thé"', "b"), (7, '""', "b"), (8, "<thé>", "b"))]
+    words = page_words(spark.createDataFrame([*rows, rows[1]], "line_id long, line string"))
+    assert _gathered_in_small_parts(words)
+    assert sorted(map(tuple, words.collect())) == [("thé", "a", 3), ("thé", "b", 1), ("vert", "a", 1)]
+
+
 def test_search(spark, scratch_dir):
     # Made-up statements; line 1 was delivered twice.
     texts = ["Grand Marché de Nantes", "marché, marché et café", "Nantes"]
