suggested_keywords: spread literals over more tasks before their words are gathered

Symptom: over larger tables the search for keywords spilled to disk.
Evidence: with 16.1 million lines (554 MB, 128 MB splits, local run with 6 cores and a heap of 5.4 GB) the tasks that read the lines spilled 719 MB. Each kept the distinct pairs of word and page of its whole file split, in up to 956 MB.
Fix: literals are dealt out in blocks of neighbouring lines over all shuffle partitions before they are taken apart, as the word index does it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 828 -> 915 s, shuffle 1.64 -> 2.37 GB, spill 0.64 -> 0.00 GB, read 1.15 -> 1.19 GB, longest task 50 -> 12 s, peak JVM execution memory of a task 638 -> 390 MB; at 6 GB of input CPU 3927 -> 3333 s, shuffle 9.97 -> 14.18 GB, spill 3.95 -> 0.00 GB, read 6.91 -> 7.13 GB, longest task 102 -> 14 s, peak JVM execution memory of a task 1107 -> 428 MB; with hot keys, at 1 GB of input CPU 991 -> 741 s, shuffle 1.64 -> 2.37 GB, spill 0.64 -> 0.00 GB, read 1.15 -> 1.19 GB, longest task 50 -> 8 s, peak JVM execution memory of a task 638 -> 390 MB.

@@ -95,7 +95,7 @@ def suggested_keywords(lines: DataFrame, labels: DataFrame) -> DataFrame:
     newest = Window.partitionBy("graph").orderBy(F.desc("labeled_at"), F.desc("label_id"))
     known = labels.withColumn("at", F.row_number().over(newest)).where("at = 1").select("graph", (F.col("about_place") == 1).alias("about"))
     wanted = keep_graphs(split_quads(lines).select("graph"), known.where("about")).distinct().count()
-    literals = _literals(statement_parts(lines, keep=("graph", "object"), once=False))
+    literals = _literals(_dealt_out(statement_parts(lines, keep=("line_id", "graph", "object"), once=False)))
     used = literals.select("graph", F.explode(F.array_distinct(words_of("text"))).alias("word")).distinct()
     return lookup(used, known, "graph", how="left").groupBy("word").agg(
         F.count(F.lit(1)).alias("n_graphs"), F.count("about").alias("n_labeled"), F.count(F.when(F.col("about"), 1)).alias("n_about")) \

@@ -11,7 +11,7 @@ import regex
 from tables import data_root, duck_for
 from quadsift.functions.literals import literal_text, unescaped, words_of
 from quadsift.jobs.entities import page_search_index
-from quadsift.plans.search_index import page_words, pages_with, store_index
+from quadsift.plans.search_index import page_words, pages_with, store_index, suggested_keywords
 from quadsift.plans.sql_common import SPO_CTE, with_quads
 
 
@@ -63,6 +63,15 @@ def test_words_are_gathered_in_small_parts(spark):
     assert sorted(map(tuple, words.collect())) == [("thé", "a", 3), ("thé", "b", 1), ("vert", "a", 1)]
 
 
+def test_suggested_words_are_gathered_in_small_parts(spark):
+    # Made-up statements: a word in neighbouring and in distant lines of a page counts once for it, as do copies.
+    rows = [(i, f"_:a <p> {o} <{g}>   .") for i, o, g in ((1, '"Thé thé"', "a"), (5_000, '"THÉ vert"@fr', "a"), (2**62, '"thé"', "b"), (7, '"noir"', "b"))]
+    labels = spark.createDataFrame([(1, "a", 1)], "label_id long, graph string, about_place int").selectExpr("*", "timestamp '2020-01-01' AS labeled_at")
+    words = suggested_keywords(spark.createDataFrame([*rows, rows[1]], "line_id long, line string"), labels)
+    assert _gathered_in_small_parts(words)
+    assert sorted(map(tuple, words.collect())) == [("thé", 2, 1, 1, 1.0), ("vert", 1, 1, 1, 1.0)]
+
+
 def test_search(spark, scratch_dir):
     # Made-up statements; line 1 was delivered twice.
     texts = ["Grand Marché de Nantes", "marché, marché et café", "Nantes"]
